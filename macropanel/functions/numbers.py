@@ -6,7 +6,7 @@ and behave the same whether or not the session runs in ANSI mode.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
@@ -14,8 +14,13 @@ _ANY_SPACE = r"[\s\u00a0]+"
 
 
 def finite(c: Column) -> Column:
-    """Null for NaN and infinities, the value otherwise."""
-    return F.when(~F.isnan(c) & ~c.isin(float("inf"), float("-inf")), c)
+    """Null for NaN, the value otherwise.
+
+    References ``c`` once, so wrapping large expressions does not grow the
+    plan.  Infinities cannot arise from the guarded operators here (division
+    goes through ``try_divide``, logs only see positive inputs).
+    """
+    return F.nanvl(c, F.lit(None).cast("double"))
 
 
 def round_half_even(c: Column, digits: int) -> Column:
@@ -54,29 +59,23 @@ def ln_floored(c: Column, floor: float) -> Column:
     return F.when(c.isNotNull(), F.ln(F.when(c < F.lit(floor), F.lit(floor)).otherwise(c)))
 
 
-def clean_number_text(text: Column) -> Column:
-    """Workbook number text made parseable.
+def with_number(df: DataFrame, text: str, value: str = "value", status: str = "status") -> DataFrame:
+    """Parse a workbook number cell into ``value`` and ``status``.
 
-    White space anywhere is removed (padding and thousands separators), and a
-    lone comma with no point is read as the decimal point.
+    White space anywhere is removed (padding and thousands separators) and a
+    lone comma with no point is read as the decimal point.  ``status`` is
+    ``blank`` for an absent or empty cell, ``ok`` for a number, else
+    ``non_numeric``; ``value`` is null unless ``ok``.  Each step is its own
+    projection so the text is cleaned once.
     """
-    t = F.regexp_replace(text, _ANY_SPACE, "")
-    n_commas = F.length(t) - F.length(F.regexp_replace(t, ",", ""))
-    lone_comma = (n_commas == 1) & ~t.contains(".")
-    return F.when(lone_comma, F.regexp_replace(t, ",", ".")).otherwise(t)
-
-
-def text_number(text: Column) -> Column:
-    """Value of a workbook number cell; null when blank or not a number."""
-    t = clean_number_text(text)
-    return F.when(t.rlike(_NUMBER), finite(t.try_cast("double")))
-
-
-def text_number_status(text: Column) -> Column:
-    """``blank`` (absent or empty), ``ok`` or ``non_numeric`` for a cell text."""
-    t = clean_number_text(text)
-    return (
-        F.when(text.isNull() | (t == ""), F.lit("blank"))
-        .when(t.rlike(_NUMBER) & text_number(text).isNotNull(), F.lit("ok"))
+    squeezed = F.regexp_replace(F.col(text), _ANY_SPACE, "")
+    df = df.withColumn("__ns", squeezed)
+    lone_comma = (F.length("__ns") - F.length(F.regexp_replace("__ns", ",", "")) == 1) & ~F.col("__ns").contains(".")
+    df = df.withColumn("__nc", F.when(lone_comma, F.regexp_replace("__ns", ",", ".")).otherwise(F.col("__ns")))
+    df = df.withColumn("__nv", F.when(F.col("__nc").rlike(_NUMBER), finite(F.col("__nc").try_cast("double"))))
+    st = (
+        F.when(F.col(text).isNull() | (F.col("__nc") == ""), F.lit("blank"))
+        .when(F.col("__nv").isNotNull(), F.lit("ok"))
         .otherwise(F.lit("non_numeric"))
     )
+    return df.withColumns({value: F.col("__nv"), status: st}).drop("__ns", "__nc", "__nv")

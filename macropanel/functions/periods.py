@@ -7,7 +7,7 @@ consecutive quarters differ by one, ranges are plain ``between`` filters and
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Quarter labels seen in statistical workbooks: 2008T3, 2008_T3, 2008Q3,
@@ -60,33 +60,31 @@ def trim_text(text: Column) -> Column:
     return F.regexp_replace(text, _EDGE_SPACE, "")
 
 
-def text_date(text: Column) -> Column:
-    """Calendar date written ``YYYY-MM-DD`` or ``DD/MM/YYYY``; null otherwise."""
-    t = trim_text(text)
-    return (
+def with_text_period(df: DataFrame, text: str, period: str = "period", obs_date: str | None = None) -> DataFrame:
+    """Quarter key of a workbook label or date cell, added as ``period``.
+
+    Accepts 2008T3, T3_2008, 2008_T3, 2008Q3, 2008-Q3 (any letter case) and
+    dates written ``YYYY-MM-DD`` or ``DD/MM/YYYY``; anything else (quarter 5,
+    ``TOTAL``, notes) gives null.  With ``obs_date`` the parsed calendar date
+    is kept too.  The text is trimmed once and each form is tested on that
+    projection.
+    """
+    df = df.withColumn("__pt", F.upper(trim_text(F.col(text))))
+    t = F.col("__pt")
+    as_date = (
         F.when(t.rlike(_ISO_DATE), F.try_to_date(t, "yyyy-M-d"))
         .when(t.rlike(_DAY_FIRST_DATE), F.try_to_date(t, "d/M/yyyy"))
     )
-
-
-def text_period(text: Column) -> Column:
-    """Quarter key of a workbook label or date cell.
-
-    Accepts the quarter-label forms above and dates; anything else (quarter 5,
-    ``TOTAL``, notes) gives null.
-    """
-    t = F.upper(trim_text(text))
-    return (
-        F.when(
-            t.rlike(_YEAR_FIRST),
-            quarter_period(F.regexp_extract(t, _YEAR_FIRST, 1), F.regexp_extract(t, _YEAR_FIRST, 2)),
-        )
-        .when(
-            t.rlike(_QUARTER_FIRST),
-            quarter_period(F.regexp_extract(t, _QUARTER_FIRST, 2), F.regexp_extract(t, _QUARTER_FIRST, 1)),
-        )
-        .otherwise(date_period(text_date(text)))
+    df = df.withColumn("__pd", as_date)
+    p = (
+        F.when(t.rlike(_YEAR_FIRST), quarter_period(F.regexp_extract(t, _YEAR_FIRST, 1), F.regexp_extract(t, _YEAR_FIRST, 2)))
+        .when(t.rlike(_QUARTER_FIRST), quarter_period(F.regexp_extract(t, _QUARTER_FIRST, 2), F.regexp_extract(t, _QUARTER_FIRST, 1)))
+        .otherwise(date_period(F.col("__pd")))
     )
+    df = df.withColumn(period, p)
+    if obs_date:
+        df = df.withColumn(obs_date, F.col("__pd"))
+    return df.drop("__pt", "__pd")
 
 
 def quarter_spine(start: str, end: str) -> Column:

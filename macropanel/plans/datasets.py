@@ -19,7 +19,8 @@ from macropanel.functions.periods import label_to_period, period_label
 from macropanel.operators import windows as win
 from macropanel.operators.align import filter_periods, latest_by, spine
 from macropanel.operators.quality import violations
-from macropanel.plans.workbooks import column_series, row_series
+from macropanel.plans.workbooks import column_series, latest_cells, row_series
+from macropanel.session import no_stage
 from macropanel.settings import (
     CPI_LONG,
     CPI_QUARTERLY,
@@ -267,10 +268,17 @@ def _dummy(quarters: tuple[str, ...]) -> Column:
     return F.col("period").isin(*[label_to_period(q) for q in quarters]).cast("int")
 
 
-def domestic_panel(cells: DataFrame, settings: Settings = DEFAULT, keep_period: bool = False) -> DataFrame:
+def domestic_panel(
+    cells: DataFrame, settings: Settings = DEFAULT, keep_period: bool = False, stage=no_stage
+) -> DataFrame:
     """Prices, national accounts, money, reserves and fiscal data on one spine
     (every entity of any source times the panel range), with derived logs,
-    differences and event dummies."""
+    differences and event dummies.
+
+    ``stage`` may materialise the latest workbook cells and each source
+    dataset, cutting the composed plan into short steps.
+    """
+    cells = stage(latest_cells(cells))
     sources = [
         consumer_prices(cells, settings, True).select("entity_code", "period", "ipc_index", "inflation"),
         national_accounts(cells, settings, True).select(
@@ -286,6 +294,7 @@ def domestic_panel(cells: DataFrame, settings: Settings = DEFAULT, keep_period:
             "entity_code", "period", "gov_revenue_hd", "gov_spending", "fiscal_balance", "oil_revenue", "oil_revenue_share"
         ),
     ]
+    sources = [stage(s) for s in sources]
     codes = None
     for s in sources:
         part = s.select("entity_code")

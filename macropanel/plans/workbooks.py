@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.functions.numbers import text_number, text_number_status
-from macropanel.functions.periods import period_label, text_date, text_period
+from macropanel.functions.numbers import with_number
+from macropanel.functions.periods import period_label, with_text_period
 from macropanel.settings import EXPECTED_WORKBOOKS, ColumnLayout, RowLayout
 
 _PATH = r"([^/]+)/([^/]+)/([^/]+)$"
@@ -50,9 +50,10 @@ def latest_cells(cells: DataFrame) -> DataFrame:
 
 def normalize_period_labels(cells: DataFrame) -> DataFrame:
     """Every cell with the quarter its text names, or null."""
-    p = text_period(F.col("text"))
-    return cells.select(
-        "path", "sheet", "row", "col", "text", F.when(p.isNotNull(), period_label(p)).alias("date"), p.alias("period")
+    df = with_text_period(cells.select("path", "sheet", "row", "col", "text"), "text")
+    return df.select(
+        "path", "sheet", "row", "col", "text",
+        F.when(F.col("period").isNotNull(), period_label(F.col("period"))).alias("date"), "period",
     )
 
 
@@ -73,17 +74,16 @@ def row_series(cells: DataFrame, layout: RowLayout, latest_only: bool = True) ->
     """
     src = latest_cells(cells) if latest_only else cells
     df = _file_cells(src, layout.file, layout.sheet)
-    header = (
+    header = with_text_period(
         df.filter((F.col("row") == layout.header_row) & (F.col("col") >= layout.first_col))
-        .select("path", "entity_code", "release", "file", "col", text_period(F.col("text")).alias("period"))
-        .filter(F.col("period").isNotNull())
-    )
+        .select("path", "entity_code", "release", "file", "col", "text"),
+        "text",
+    ).filter(F.col("period").isNotNull()).drop("text")
     header = header.select("*", F.explode(F.array(*[F.lit(r) for r in layout.row_numbers])).alias("row"))
     values = df.filter(F.col("row").isin(*layout.row_numbers)).select("path", "row", "col", "text")
-    j = header.join(values, ["path", "row", "col"], "left")
+    j = with_number(header.join(values, ["path", "row", "col"], "left"), "text")
     return j.select(
-        "file", "entity_code", "release", "row", "period", period_label(F.col("period")).alias("date"),
-        text_number(F.col("text")).alias("value"), text_number_status(F.col("text")).alias("status"),
+        "file", "entity_code", "release", "row", "period", period_label(F.col("period")).alias("date"), "value", "status"
     )
 
 
@@ -104,20 +104,17 @@ def column_series(cells: DataFrame, layout: ColumnLayout, latest_only: bool = Tr
         F.count(F.when(F.col("col") == layout.period_col, F.lit(1))).alias("__has_period"),
         F.max(F.when(F.col("col") == layout.value_col, F.col("text"))).alias("__vtext"),
     ).filter(F.col("__has_period") > 0)
-    obs_date = text_date(F.col("__ptext"))
-    period = text_period(F.col("__ptext"))
+    rows = with_text_period(rows, "__ptext", "__period", obs_date="obs_date")
     if layout.calendar_dates:
-        date = F.date_format(obs_date, "yyyy-MM-dd")
-        period = F.when(obs_date.isNotNull(), period)
+        date = F.date_format("obs_date", "yyyy-MM-dd")
+        period = F.when(F.col("obs_date").isNotNull(), F.col("__period"))
     else:
-        date = F.when(period.isNotNull(), period_label(period))
-    out = rows.select(
-        "file", "entity_code", "release", "row", period.alias("period"), obs_date.alias("obs_date"),
-        date.alias("date"), text_number(F.col("__vtext")).alias("value"),
-        text_number_status(F.col("__vtext")).alias("__vstatus"),
-    )
+        date = F.when(F.col("__period").isNotNull(), period_label(F.col("__period")))
+        period = F.col("__period")
+    rows = rows.select("file", "entity_code", "release", "row", period.alias("period"), "obs_date", date.alias("date"), "__vtext")
+    out = with_number(rows, "__vtext", "value", "__vstatus")
     status = F.when(F.col("date").isNull(), F.lit("bad_period")).otherwise(F.col("__vstatus"))
-    return out.withColumn("status", status).drop("__vstatus")
+    return out.withColumn("status", status).drop("__vstatus", "__vtext")
 
 
 def all_row_series(cells: DataFrame, layouts, latest_only: bool = True) -> DataFrame:
