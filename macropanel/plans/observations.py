@@ -110,6 +110,19 @@ def unknown_method_series(catalog: DataFrame) -> DataFrame:
     )
 
 
+def exact_mean(col: str) -> F.Column:
+    """Mean of a quarter's values, independent of summation order.
+
+    Values are summed as ``decimal(24,6)`` (exact for feed values, which carry
+    at most six decimals), divided in decimal arithmetic (rounded half up at
+    17 decimals) and converted to the nearest double through its decimal
+    text.  A plain double ``avg`` depends on how partial sums are combined,
+    which can move a mean that sits on a rounding tie to either side.
+    """
+    total = F.sum(F.col(col).cast("decimal(24,6)")).cast("decimal(24,6)")
+    return (total / F.count(F.col(col)).cast("decimal(10,0)")).cast("string").cast("double")
+
+
 def resample_quarterly(current: DataFrame, catalog: DataFrame) -> DataFrame:
     """Quarterly value of each series by its catalog rule.
 
@@ -123,7 +136,7 @@ def resample_quarterly(current: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     q = current.join(rules, "series_code").withColumn("period", date_period(F.col("obs_date")))
     agg = q.groupBy("entity_id", "series_code", "period", "method").agg(
-        F.avg("value").alias("__mean"),
+        exact_mean("value").alias("__mean"),
         F.max_by("value", "obs_date").alias("__last"),
         F.count(F.lit(1)).cast("int").alias("n_obs"),
     )
