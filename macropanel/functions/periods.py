@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Quarter labels seen in statistical workbooks: 2008T3, 2008_T3, 2008Q3,
-# 2008-Q3 (year first) and T3_2008 (quarter first).  Letters are matched
+# Quarter labels seen in statistical workbooks: 2008T3, 2008_T3, 2008Q3 and
+# 2008-Q3 (year first), and T3_2008 (quarter first).  Letters are matched
 # case-insensitively after upper-casing.
-_YEAR_FIRST = r"^(\d{4})[-_]?[TQ]([1-4])$"
-_QUARTER_FIRST = r"^[TQ]([1-4])[-_]?(\d{4})$"
-_ISO_DATE = r"^\d{4}-\d{1,2}-\d{1,2}$"
-_DAY_FIRST_DATE = r"^\d{1,2}/\d{1,2}/\d{4}$"
+_YEAR_FIRST = r"^(\d{4})(?:T|_T|Q|-Q)([1-4])$"
+_QUARTER_FIRST = r"^T([1-4])_(\d{4})$"
+_ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
+_DAY_FIRST_DATE = r"^\d{2}/\d{2}/\d{4}$"
 _EDGE_SPACE = r"^[\s\u00a0]+|[\s\u00a0]+$"
 
 
@@ -63,8 +63,8 @@ def trim_text(text: Column) -> Column:
 def with_text_period(df: DataFrame, text: str, period: str = "period", obs_date: str | None = None) -> DataFrame:
     """Quarter key of a workbook label or date cell, added as ``period``.
 
-    Accepts 2008T3, T3_2008, 2008_T3, 2008Q3, 2008-Q3 (any letter case) and
-    dates written ``YYYY-MM-DD`` or ``DD/MM/YYYY``; anything else (quarter 5,
+    Accepts exactly 2008T3, T3_2008, 2008_T3, 2008Q3, 2008-Q3 (any letter
+    case) and dates written ``YYYY-MM-DD`` or ``DD/MM/YYYY``; anything else (quarter 5,
     ``TOTAL``, notes) gives null.  With ``obs_date`` the parsed calendar date
     is kept too.  The text is trimmed once and each form is tested on that
     projection.
@@ -72,8 +72,8 @@ def with_text_period(df: DataFrame, text: str, period: str = "period", obs_date:
     df = df.withColumn("__pt", F.upper(trim_text(F.col(text))))
     t = F.col("__pt")
     as_date = (
-        F.when(t.rlike(_ISO_DATE), F.try_to_date(t, "yyyy-M-d"))
-        .when(t.rlike(_DAY_FIRST_DATE), F.try_to_date(t, "d/M/yyyy"))
+        F.when(t.rlike(_ISO_DATE), F.try_to_date(t, "yyyy-MM-dd"))
+        .when(t.rlike(_DAY_FIRST_DATE), F.try_to_date(t, "dd/MM/yyyy"))
     )
     df = df.withColumn("__pd", as_date)
     p = (

@@ -7,6 +7,8 @@ import pytest
 from compare import assert_same_rows, duck_connection
 from macropanel import jobs
 from macropanel.plans import composites_sql as CS
+from macropanel.plans import datasets_sql as DS
+from macropanel.plans import workbooks_sql as WS
 from macropanel.plans import feeds_sql as FS
 from macropanel.plans import observations_sql as OS
 from macropanel.plans import panels_sql as PS
@@ -40,6 +42,21 @@ CASES = {
     "zone_weight_audit": (jobs.zone_weight_audit, CS.ZONE_WEIGHT_AUDIT_SQL),
     "zone_inflation_composite": (jobs.zone_inflation_composite, CS.ZONE_INFLATION_COMPOSITE_SQL),
     "external_series": (jobs.external_series, CS.EXTERNAL_SERIES_SQL),
+    "normalize_period_labels": (jobs.normalize_period_labels, WS.NORMALIZE_PERIOD_LABELS_SQL),
+    "workbook_row_series": (jobs.workbook_row_series, WS.WORKBOOK_ROW_SERIES_SQL),
+    "workbook_column_series": (jobs.workbook_column_series, WS.WORKBOOK_COLUMN_SERIES_SQL),
+    "workbook_inventory": (jobs.workbook_inventory, WS.WORKBOOK_INVENTORY_SQL),
+    "workbook_release_revisions": (jobs.workbook_release_revisions, WS.WORKBOOK_RELEASE_REVISIONS_SQL),
+    "national_accounts": (jobs.national_accounts, DS.NATIONAL_ACCOUNTS_SQL),
+    "monetary_survey": (jobs.monetary_survey, DS.MONETARY_SURVEY_SQL),
+    "credit_m2_violations": (jobs.credit_m2_violations, DS.CREDIT_M2_VIOLATIONS_SQL),
+    "fx_reserves": (jobs.fx_reserves, DS.FX_RESERVES_SQL),
+    "reserve_shock_summary": (jobs.reserve_shock_summary, DS.RESERVE_SHOCK_SUMMARY_SQL),
+    "policy_rate_quarterly": (jobs.policy_rate_quarterly, DS.POLICY_RATE_QUARTERLY_SQL),
+    "fiscal_accounts": (jobs.fiscal_accounts, DS.FISCAL_ACCOUNTS_SQL),
+    "consumer_prices": (jobs.consumer_prices, DS.CONSUMER_PRICES_SQL),
+    "domestic_panel": (jobs.domestic_panel, DS.DOMESTIC_PANEL_SQL),
+    "regional_series": (jobs.regional_series, DS.REGIONAL_SERIES_SQL),
 }
 
 # Statistics that amplify last-bit differences of the two engines' sums.
