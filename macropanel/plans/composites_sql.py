@@ -45,12 +45,11 @@ FROM grid g LEFT JOIN agg a USING (zone_code, period)
 """
 )
 
-EXTERNAL_SERIES_SQL = (
-    "WITH "
-    + RESAMPLED_CTE
-    + f""",
-grid AS (SELECT entity_id, unnest(range(2008 * 4, 2024 * 4 + 4)) AS period FROM entities),
-lv AS (
+# Market levels and their changes per entity and quarter (over RESAMPLED_CTE).
+EXTERNAL_CTE = (
+    f"""
+ext_grid AS (SELECT entity_id, unnest(range(2008 * 4, 2024 * 4 + 4)) AS period FROM entities),
+ext_lv AS (
   SELECT g.entity_id, g.period,
     round_even(max(CASE WHEN r.series_code = 'FX_USD' THEN r.value END) * 1e4, 0) / 1e4 + 0.0 AS fx_usd,
     round_even(max(CASE WHEN r.series_code = 'FX_EUR' THEN r.value END) * 1e4, 0) / 1e4 + 0.0 AS fx_eur,
@@ -58,25 +57,36 @@ lv AS (
     round_even(max(CASE WHEN r.series_code = 'VOL_INDEX' THEN r.value END) * 1e4, 0) / 1e4 + 0.0 AS volatility,
     round_even(max(CASE WHEN r.series_code = 'YIELD_10Y' THEN r.value END) * 1e4, 0) / 1e4 + 0.0 AS bond_yield,
     round_even(max(CASE WHEN r.series_code = 'CDS_5Y' THEN r.value END) * 1e4, 0) / 1e4 + 0.0 AS cds_spread
-  FROM grid g LEFT JOIN res r USING (entity_id, period) GROUP BY g.entity_id, g.period
+  FROM ext_grid g LEFT JOIN res r USING (entity_id, period) GROUP BY g.entity_id, g.period
 ),
-padded AS (
+ext_padded AS (
   SELECT *, last_value(fx_eur IGNORE NULLS) OVER run AS p_eur, last_value(oil_price IGNORE NULLS) OVER run AS p_oil
-  FROM lv WINDOW run AS (PARTITION BY entity_id ORDER BY period ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+  FROM ext_lv WINDOW run AS (PARTITION BY entity_id ORDER BY period ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 ),
-derived AS (
+ext_derived AS (
   SELECT *,
     CASE WHEN lag(p_eur, 4) OVER w <> 0 THEN (p_eur / lag(p_eur, 4) OVER w - 1) * 100 END AS eur_g,
     CASE WHEN lag(p_oil, 4) OVER w <> 0 THEN (p_oil / lag(p_oil, 4) OVER w - 1) * 100 END AS oil_g,
     bond_yield - lag(bond_yield) OVER w AS d_bond,
     cds_spread - lag(cds_spread) OVER w AS d_cds
-  FROM padded WINDOW w AS (PARTITION BY entity_id ORDER BY period)
-)
-SELECT entity_id, {LABEL} AS date, fx_usd, fx_eur, oil_price, volatility, bond_yield, cds_spread,
+  FROM ext_padded WINDOW w AS (PARTITION BY entity_id ORDER BY period)
+),
+external_series AS (
+SELECT entity_id, period, fx_usd, fx_eur, oil_price, volatility, bond_yield, cds_spread,
        round_even(eur_g * 1e4, 0) / 1e4 + 0.0 AS fx_eur_yoy,
        round_even(oil_g * 1e4, 0) / 1e4 + 0.0 AS oil_price_yoy,
        round_even(d_bond * 1e4, 0) / 1e4 + 0.0 AS delta_bond_yield,
        round_even(d_cds * 1e4, 0) / 1e4 + 0.0 AS delta_cds
-FROM derived
+FROM ext_derived
+)
 """
 )
+
+EXTERNAL_SERIES_SQL = (
+    "WITH "
+    + RESAMPLED_CTE
+    + ","
+    + EXTERNAL_CTE
+    + f"""SELECT entity_id, {LABEL} AS date, fx_usd, fx_eur, oil_price, volatility, bond_yield, cds_spread,
+       fx_eur_yoy, oil_price_yoy, delta_bond_yield, delta_cds FROM external_series"""
+)

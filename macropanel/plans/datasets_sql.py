@@ -6,8 +6,8 @@ Each dataset is a CTE fragment (named after the dataset, with its integer
 
 from __future__ import annotations
 
-from macropanel.plans.composites_sql import ZONE_INFLATION_COMPOSITE_SQL
-from macropanel.plans.observations_sql import CURRENT_CTE
+from macropanel.plans.composites_sql import EXTERNAL_CTE, ZONE_INFLATION_COMPOSITE_SQL
+from macropanel.plans.observations_sql import CURRENT_CTE, RESAMPLED_CTE
 from macropanel.plans.workbooks_sql import CPI_LONG, POLICY_RATE, RESERVES, ROW_SERIES_CTE, column_series_select
 
 LABEL = "(CAST(period // 4 AS VARCHAR) || '-Q' || CAST(period % 4 + 1 AS VARCHAR))"
@@ -323,3 +323,124 @@ SELECT entity_code, {LABEL} AS date, {rnd("policy_rate", 4)} AS policy_rate,
 FROM rg_logs
 """
 )
+
+
+QUARTER_END_VALUES_SQL = (
+    "WITH "
+    + CURRENT_CTE
+    + f""",
+ends AS (
+  SELECT c.entity_id, c.series_code, c.obs_date, c.value, year(c.obs_date) * 4 + quarter(c.obs_date) - 1 AS period
+  FROM cur c JOIN series_catalog s USING (series_code)
+  WHERE s.frequency = 'M' AND month(c.obs_date) IN (3, 6, 9, 12)
+)
+SELECT entity_id, series_code, {LABEL} AS date, arg_max(value, obs_date) AS value, max(obs_date) AS obs_date
+FROM ends GROUP BY entity_id, series_code, period
+"""
+)
+
+CHECKPOINT_VALIDATION_SQL = (
+    "WITH "
+    + ROW_SERIES_CTE
+    + ","
+    + NATIONAL_ACCOUNTS_CTE
+    + ","
+    + POLICY_RATE_CTE
+    + ","
+    + CONSUMER_PRICES_CTE
+    + ","
+    + RESAMPLED_CTE
+    + ","
+    + EXTERNAL_CTE
+    + f""",
+actuals AS (
+  SELECT e.entity_id, 'policy_rate' AS column_name, {LABEL} AS period_label, policy_rate AS actual
+  FROM policy_rate_quarterly JOIN entities e USING (entity_code)
+  UNION ALL
+  SELECT e.entity_id, 'inflation', {LABEL}, inflation FROM consumer_prices JOIN entities e USING (entity_code)
+  UNION ALL
+  SELECT e.entity_id, 'gdp_growth', {LABEL}, gdp_growth FROM national_accounts JOIN entities e USING (entity_code)
+  UNION ALL
+  SELECT entity_id, 'fx_usd', {LABEL}, fx_usd FROM external_series
+  UNION ALL
+  SELECT entity_id, 'oil_price', {LABEL}, oil_price FROM external_series
+),
+scored AS (
+  SELECT c.check_id, a.actual, c.tolerance,
+    CASE WHEN c.mode = 'abs' THEN abs(a.actual - c.expected)
+         WHEN c.mode = 'rel' AND c.expected <> 0 THEN abs(a.actual - c.expected) / abs(c.expected) * 100 END AS diff
+  FROM checkpoints c JOIN actuals a USING (entity_id, column_name, period_label)
+)
+SELECT check_id, actual, diff,
+       CASE WHEN actual IS NULL THEN 'NULL' WHEN diff <= tolerance THEN 'OK' ELSE 'KO' END AS status
+FROM scored
+"""
+)
+
+_PERSISTENCE_TARGETS = (
+    "('delta_inflation', 0.3), ('gdp_growth', 0.6), ('m2_growth', 0.85), ('dlog_fx_reserves', 0.5), "
+    "('fiscal_balance', 0.3)"
+)
+
+# Domestic panel measures in long form, non-null values only, with the
+# previous non-null value of the same column.
+_DOMESTIC_LONG = f""",
+dp_long AS (
+  SELECT entity_code, period, column_name, v FROM (
+    UNPIVOT domestic_panel ON {", ".join(c for c in _DOMESTIC_DOUBLES if c != "reserves_flag")}
+    INTO NAME column_name VALUE v
+  ) WHERE v IS NOT NULL
+),
+dp_pairs AS (
+  SELECT *, lag(v) OVER (PARTITION BY entity_code, column_name ORDER BY period) AS vlag FROM dp_long
+),
+dp_sums AS (
+  SELECT entity_code, column_name, CAST(count(*) AS INTEGER) AS n, regr_count(v - vlag, vlag) AS m,
+         regr_sxx(v - vlag, vlag) AS sxx, regr_sxy(v - vlag, vlag) AS sxy, regr_syy(v - vlag, vlag) AS syy,
+         regr_sxx(v, vlag) AS axx, regr_syy(v, vlag) AS ayy, regr_sxy(v, vlag) AS axy
+  FROM dp_pairs GROUP BY entity_code, column_name
+)
+"""
+
+DOMESTIC_STATIONARITY_SQL = (
+    "WITH "
+    + ROW_SERIES_CTE
+    + ","
+    + DOMESTIC_CTE
+    + _DOMESTIC_LONG
+    + f""",
+codes AS (SELECT DISTINCT entity_code FROM domestic_panel),
+measures AS (SELECT unnest([{", ".join(repr(c) for c in _DOMESTIC_DOUBLES if c != "reserves_flag")}]) AS column_name),
+st AS (
+  SELECT c.entity_code, m.column_name, coalesce(s.n, 0) AS n_obs,
+    CASE WHEN s.m >= 3 AND s.sxx > 0 AND (s.syy - s.sxy * s.sxy / s.sxx) / s.m / s.sxx > 0
+         THEN (s.sxy / s.sxx) / sqrt((s.syy - s.sxy * s.sxy / s.sxx) / s.m / s.sxx) END AS stat
+  FROM codes c CROSS JOIN measures m
+  LEFT JOIN dp_sums s ON s.entity_code = c.entity_code AND s.column_name = m.column_name
+)
+SELECT entity_code, column_name, n_obs, stat,
+  CASE WHEN stat < -3.51 THEN 'I(0) ***' WHEN stat < -2.90 THEN 'I(0) **' WHEN stat IS NOT NULL THEN 'I(1)?' END
+    AS verdict
+FROM st
+"""
+)
+
+DOMESTIC_PERSISTENCE_CHECK_SQL = (
+    "WITH "
+    + ROW_SERIES_CTE
+    + ","
+    + DOMESTIC_CTE
+    + _DOMESTIC_LONG
+    + f""",
+targets AS (SELECT * FROM (VALUES {_PERSISTENCE_TARGETS}) t(column_name, target)),
+codes AS (SELECT DISTINCT entity_code FROM domestic_panel),
+ac AS (
+  SELECT entity_code, column_name, n,
+         CASE WHEN n >= 3 AND axx > 0 AND ayy > 0 THEN axy / sqrt(axx * ayy) END AS r
+  FROM dp_sums
+)
+SELECT c.entity_code, t.column_name, coalesce(a.n, 0) AS n_obs, a.r, t.target,
+       abs(a.r) <= t.target + 0.2 AS passes
+FROM codes c CROSS JOIN targets t LEFT JOIN ac a ON a.entity_code = c.entity_code AND a.column_name = t.column_name
+"""
+)

@@ -9,6 +9,7 @@ from macropanel import jobs
 from macropanel.plans import composites_sql as CS
 from macropanel.plans import datasets_sql as DS
 from macropanel.plans import workbooks_sql as WS
+from macropanel.sources import annual_sql as AS
 from macropanel.plans import feeds_sql as FS
 from macropanel.plans import observations_sql as OS
 from macropanel.plans import panels_sql as PS
@@ -57,10 +58,20 @@ CASES = {
     "consumer_prices": (jobs.consumer_prices, DS.CONSUMER_PRICES_SQL),
     "domestic_panel": (jobs.domestic_panel, DS.DOMESTIC_PANEL_SQL),
     "regional_series": (jobs.regional_series, DS.REGIONAL_SERIES_SQL),
+    "quarter_end_values": (jobs.quarter_end_values, DS.QUARTER_END_VALUES_SQL),
+    "checkpoint_validation": (jobs.checkpoint_validation, DS.CHECKPOINT_VALIDATION_SQL),
+    "domestic_stationarity": (jobs.domestic_stationarity, DS.DOMESTIC_STATIONARITY_SQL),
+    "domestic_persistence_check": (jobs.domestic_persistence_check, DS.DOMESTIC_PERSISTENCE_CHECK_SQL),
+    "flatten_annual_responses": (jobs.flatten_annual_responses, AS.FLATTEN_ANNUAL_RESPONSES_SQL),
+    "annual_source_status": (jobs.annual_source_status, AS.ANNUAL_SOURCE_STATUS_SQL),
+    "trade_indicators": (jobs.trade_indicators, AS.TRADE_INDICATORS_SQL),
 }
 
 # Statistics that amplify last-bit differences of the two engines' sums.
-LOOSE = {"dickey_fuller_screen", "autocorrelation_screen", "series_diagnostics_report"}
+LOOSE = {
+    "dickey_fuller_screen", "autocorrelation_screen", "series_diagnostics_report",
+    "domestic_stationarity", "domestic_persistence_check",
+}
 
 
 @pytest.fixture(scope="module")
