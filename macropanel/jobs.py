@@ -21,7 +21,9 @@ from macropanel.plans import model as M
 from macropanel.plans import observations as O
 from macropanel.plans import panels as P
 from macropanel.plans import workbooks as WB
-from macropanel.session import stage
+from macropanel.plans import merge as MG
+from macropanel.session import scratch_folder, stage
+from macropanel.streaming import current as ST
 from macropanel.settings import COLUMN_LAYOUTS, ROW_LAYOUTS
 from macropanel.sources import annual as A
 from macropanel.sources import tables as T
@@ -69,6 +71,38 @@ def quarantine_observations(spark: SparkSession, root: str) -> DataFrame:
     return O.quarantine(*_obs_inputs(spark, root))
 
 
+def merge_observation_batches(
+    spark: SparkSession, root: str, state_dir: str | None = None, months_per_commit: int = 12
+) -> DataFrame:
+    """Replay deliveries month by month (by ``loaded_at``) into a stored
+    current table; the result equals the full rebuild of ``ingest_observations``.
+
+    ``state_dir`` holds the table and the ledger of applied months; a rerun
+    with the same folder skips what was applied.  By default a new folder
+    under the session's checkpoint folder is used.
+    """
+    state = state_dir or scratch_folder(spark, "merge_observation_batches")
+    valid = O.valid_observations(*_obs_inputs(spark, root))
+    return MG.merge_batches(spark, valid, state, months_per_commit=months_per_commit)
+
+
+def stream_observations(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Current values kept by a stream over the observation deliveries."""
+    state = state_dir or scratch_folder(spark, "stream_observations")
+    return ST.stream_current_values(
+        spark, T.table_path(root, "observations"), T.series_catalog(spark, root), T.entities(spark, root), state
+    )
+
+
+def stream_quarterly_resample(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Quarterly values kept up to date by a stream; equals ``resample_by_catalog``."""
+    state = state_dir or scratch_folder(spark, "stream_quarterly_resample")
+    out = ST.stream_quarterly_values(
+        spark, T.table_path(root, "observations"), T.series_catalog(spark, root), T.entities(spark, root), state
+    )
+    return O.labelled(out).select("entity_id", "series_code", "date", "value", "n_obs")
+
+
 def resample_by_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Every feed series brought to quarters by its catalog rule."""
     cat = T.series_catalog(spark, root)
