@@ -21,6 +21,7 @@ from macropanel.plans import model as M
 from macropanel.plans import observations as O
 from macropanel.plans import panels as P
 from macropanel.plans import workbooks as WB
+from macropanel.functions.periods import label_period
 from macropanel.plans import merge as MG
 from macropanel.session import scratch_folder, stage
 from macropanel.streaming import current as ST
@@ -433,3 +434,91 @@ def written_datasets(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def dataset_profile(spark: SparkSession, root: str) -> DataFrame:
     return M.dataset_profile(written_datasets(spark, root))
+
+
+# Whole refresh ---------------------------------------------------------------------
+
+
+def write_dataset(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Overwrite the parquet dataset at ``path`` (a folder of part files)."""
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
+REFRESH_STEPS = (
+    # (dataset, required, partition columns), in dependency order.
+    ("current_observations", True, ("series_code",)),
+    ("quarantine_observations", True, ()),
+    ("consumer_prices", True, ()),
+    ("national_accounts", True, ()),
+    ("monetary_survey", True, ()),
+    ("fx_reserves", True, ()),
+    ("fiscal_accounts", True, ()),
+    ("policy_rate_quarterly", True, ()),
+    ("domestic_panel", True, ()),
+    ("regional_series", True, ()),
+    ("external_series", False, ()),
+    ("trade_indicators", False, ()),
+    ("global_panel", True, ()),
+    ("model_features", True, ()),
+    ("bvar_dataset", True, ()),
+    ("hmm_dataset", True, ()),
+    ("nk_dataset", True, ()),
+)
+
+
+def refresh_all_datasets(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild and overwrite every dataset under ``out_dir``, in dependency order.
+
+    The model subsets are cut from the written model features, so the wide
+    feature plan runs once.  A failing required dataset stops the refresh
+    (later ones are reported ``NOT_RUN``); a failing optional source is
+    reported ``SKIPPED`` and the panels are built without it.  Returns one
+    status row per dataset.
+    """
+    out = (out_dir or scratch_folder(spark, "datasets")).rstrip("/")
+
+    def features() -> DataFrame:
+        return spark.read.parquet(f"{out}/model_features").withColumn("period", label_period(F.col("date")))
+
+    def cut(model: str):
+        return lambda: M.model_subset(features(), model)
+
+    builders = {
+        "current_observations": lambda: ingest_observations(spark, root),
+        "quarantine_observations": lambda: quarantine_observations(spark, root),
+        "consumer_prices": lambda: consumer_prices(spark, root),
+        "national_accounts": lambda: national_accounts(spark, root),
+        "monetary_survey": lambda: monetary_survey(spark, root),
+        "fx_reserves": lambda: fx_reserves(spark, root),
+        "fiscal_accounts": lambda: fiscal_accounts(spark, root),
+        "policy_rate_quarterly": lambda: policy_rate_quarterly(spark, root),
+        "domestic_panel": lambda: domestic_panel(spark, root),
+        "regional_series": lambda: regional_series(spark, root),
+        "external_series": lambda: external_series(spark, root),
+        "trade_indicators": lambda: trade_indicators(spark, root),
+        "global_panel": lambda: global_panel(spark, root),
+        "model_features": lambda: model_features(spark, root),
+        "bvar_dataset": cut("bvar"),
+        "hmm_dataset": cut("hmm"),
+        "nk_dataset": cut("nk"),
+    }
+    rows, stopped = [], False
+    for name, required, parts in REFRESH_STEPS:
+        path = f"{out}/{name}"
+        if stopped:
+            rows.append((name, required, "NOT_RUN", None, path, None))
+            continue
+        try:
+            write_dataset(builders[name](), path, parts)
+            n = spark.read.parquet(path).count()
+            rows.append((name, required, "OK", n, path, None))
+        except Exception as err:  # a failed dataset is reported, not hidden
+            log.error("dataset %s failed: %s", name, err)
+            rows.append((name, required, "FAILED" if required else "SKIPPED", None, path, str(err)[:500]))
+            stopped = stopped or required
+    return spark.createDataFrame(
+        rows, "dataset string, required boolean, status string, n_rows bigint, path string, error string"
+    )

@@ -47,7 +47,7 @@ def spark(scratch):
         SparkSession.builder.master("local[8]")
         .appName("macropanel-tests")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
+        .config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", str(scratch / "checkpoints"))
         .getOrCreate()
