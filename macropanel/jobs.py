@@ -21,7 +21,6 @@ from macropanel.plans import model as M
 from macropanel.plans import observations as O
 from macropanel.plans import panels as P
 from macropanel.plans import workbooks as WB
-from macropanel.functions.periods import label_period
 from macropanel.plans import merge as MG
 from macropanel.session import scratch_folder, stage
 from macropanel.streaming import current as ST
@@ -59,6 +58,97 @@ def _require_any(df: DataFrame, predicate, message: str) -> DataFrame:
     return df
 
 
+class Workspace:
+    """Staged intermediates shared by the datasets built in one call.
+
+    Composite datasets (the global panel, model features, a full refresh)
+    need the same latest workbook cells, current observations and source
+    datasets several times; each is computed once and checkpointed, so every
+    later step starts from materialised data instead of recomputing it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+        self._staged: dict[str, DataFrame] = {}
+        self.skipped: set[str] = set()  # optional sources left out of the panels
+
+    def _get(self, key: str, build) -> DataFrame:
+        if key not in self._staged:
+            self._staged[key] = stage(build())
+        return self._staged[key]
+
+    def cells(self) -> DataFrame:
+        return self._get("cells", lambda: WB.latest_cells(T.sheet_cells(self.spark, self.root)))
+
+    def current(self) -> DataFrame:
+        return self._get("current", lambda: O.clean_current(*_obs_inputs(self.spark, self.root)))
+
+    def resampled(self) -> DataFrame:
+        return self._get(
+            "resampled", lambda: O.resample_quarterly(self.current(), T.series_catalog(self.spark, self.root))
+        )
+
+    def dataset(self, name: str) -> DataFrame:
+        """A workbook dataset with its quarter key."""
+        build = {
+            "consumer_prices": D.consumer_prices,
+            "national_accounts": D.national_accounts,
+            "monetary_survey": D.monetary_survey,
+            "fx_reserves": D.fx_reserves,
+            "fiscal_accounts": D.fiscal_accounts,
+            "policy_rate_quarterly": D.policy_rate_quarterly,
+        }[name]
+        return self._get(name, lambda: build(self.cells(), keep_period=True))
+
+    def domestic(self) -> DataFrame:
+        names = ("consumer_prices", "national_accounts", "monetary_survey", "fx_reserves", "fiscal_accounts")
+        return self._get(
+            "domestic", lambda: D.combine_domestic([self.dataset(n) for n in names], keep_period=True)
+        )
+
+    def zone_inflation(self) -> DataFrame:
+        return self._get(
+            "zone_inflation",
+            lambda: C.zone_inflation_composite(self.current(), T.zone_members(self.spark, self.root)),
+        )
+
+    def regional(self) -> DataFrame:
+        return self._get(
+            "regional",
+            lambda: C.regional_series(
+                self.dataset("policy_rate_quarterly"), self.dataset("fx_reserves"), self.zone_inflation(),
+                T.entities(self.spark, self.root), keep_period=True,
+            ),
+        )
+
+    def external(self) -> DataFrame:
+        return self._get(
+            "external", lambda: C.external_series(self.resampled(), T.entities(self.spark, self.root), keep_period=True)
+        )
+
+    def trade(self) -> DataFrame:
+        return self._get(
+            "trade",
+            lambda: C.trade_indicators(
+                A.flatten_annual_responses(T.annual_responses(self.spark, self.root)), keep_period=True
+            ),
+        )
+
+    def global_panel(self) -> DataFrame:
+        return self._get(
+            "global",
+            lambda: M.global_panel(
+                self.domestic(), T.entities(self.spark, self.root), regional=self.regional(),
+                external=None if "external_series" in self.skipped else self.external(),
+                trade=None if "trade_indicators" in self.skipped else self.trade(),
+                keep_period=True,
+            ),
+        )
+
+    def features(self) -> DataFrame:
+        return self._get("features", lambda: M.model_features(self.global_panel(), keep_period=True))
+
+
 # Observations --------------------------------------------------------------------
 
 
@@ -306,7 +396,8 @@ def policy_rate_quarterly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def domestic_panel(spark: SparkSession, root: str, keep_period: bool = False) -> DataFrame:
-    return D.domestic_panel(T.sheet_cells(spark, root), keep_period=keep_period, stage=stage)
+    out = Workspace(spark, root).domestic()
+    return out if keep_period else out.drop("period")
 
 
 def domestic_persistence_check(spark: SparkSession, root: str) -> DataFrame:
@@ -349,32 +440,28 @@ def external_series(spark: SparkSession, root: str, keep_period: bool = False) -
 
 
 def regional_series(spark: SparkSession, root: str, keep_period: bool = False) -> DataFrame:
-    cells = stage(WB.latest_cells(T.sheet_cells(spark, root)))
-    return C.regional_series(
-        stage(D.policy_rate_quarterly(cells, keep_period=True)),
-        stage(D.fx_reserves(cells, keep_period=True)),
-        stage(zone_inflation_composite(spark, root, keep_period=True)),
-        T.entities(spark, root),
-        keep_period=keep_period,
-    )
+    out = Workspace(spark, root).regional()
+    return out if keep_period else out.drop("period")
 
 
 def checkpoint_validation(spark: SparkSession, root: str) -> DataFrame:
     """Published checkpoints against policy rate, inflation, GDP growth (matched
     by entity code) and exchange rate and oil price (by entity id)."""
-    cells = stage(WB.latest_cells(T.sheet_cells(spark, root)))
+    ws = Workspace(spark, root)
     ids = T.entities(spark, root).select("entity_code", "entity_id")
 
     def long(df: DataFrame, col: str, by_code: bool) -> DataFrame:
         if by_code:
             df = df.join(ids, "entity_code")
-        return df.select("entity_id", F.lit(col).alias("column_name"), F.col("date").alias("period_label"), F.col(col).alias("actual"))
+        return df.select(
+            "entity_id", F.lit(col).alias("column_name"), F.col("date").alias("period_label"), F.col(col).alias("actual")
+        )
 
-    ext = stage(external_series(spark, root))
+    ext = ws.external()
     actuals = (
-        long(D.policy_rate_quarterly(cells), "policy_rate", True)
-        .unionByName(long(D.consumer_prices(cells), "inflation", True))
-        .unionByName(long(D.national_accounts(cells), "gdp_growth", True))
+        long(ws.dataset("policy_rate_quarterly"), "policy_rate", True)
+        .unionByName(long(ws.dataset("consumer_prices"), "inflation", True))
+        .unionByName(long(ws.dataset("national_accounts"), "gdp_growth", True))
         .unionByName(long(ext, "fx_usd", False))
         .unionByName(long(ext, "oil_price", False))
     )
@@ -385,51 +472,45 @@ def checkpoint_validation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def global_panel(spark: SparkSession, root: str, keep_period: bool = False) -> DataFrame:
-    return M.global_panel(
-        stage(domestic_panel(spark, root, keep_period=True)),
-        T.entities(spark, root),
-        regional=stage(regional_series(spark, root, keep_period=True)),
-        external=stage(external_series(spark, root, keep_period=True)),
-        trade=stage(trade_indicators(spark, root, keep_period=True)),
-        keep_period=keep_period,
-    )
+    out = Workspace(spark, root).global_panel()
+    return out if keep_period else out.drop("period")
 
 
 def model_features(spark: SparkSession, root: str) -> DataFrame:
-    return M.model_features(stage(global_panel(spark, root, keep_period=True)))
+    return Workspace(spark, root).features().drop("period")
 
 
 def bvar_dataset(spark: SparkSession, root: str) -> DataFrame:
-    return M.model_subset(stage(model_features(spark, root)), "bvar")
+    return M.model_subset(Workspace(spark, root).features(), "bvar")
 
 
 def hmm_dataset(spark: SparkSession, root: str) -> DataFrame:
-    return M.model_subset(stage(model_features(spark, root)), "hmm")
+    return M.model_subset(Workspace(spark, root).features(), "hmm")
 
 
 def nk_dataset(spark: SparkSession, root: str) -> DataFrame:
-    return M.model_subset(stage(model_features(spark, root)), "nk")
+    return M.model_subset(Workspace(spark, root).features(), "nk")
 
 
 def model_readiness(spark: SparkSession, root: str) -> DataFrame:
-    return M.model_readiness(stage(model_features(spark, root)))
+    return M.model_readiness(Workspace(spark, root).features())
 
 
 def written_datasets(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The quarterly datasets the refresh writes, by name, each materialised."""
-    cells = stage(WB.latest_cells(T.sheet_cells(spark, root)))
-    return {
-        "consumer_prices": stage(D.consumer_prices(cells)),
-        "national_accounts": stage(D.national_accounts(cells)),
-        "monetary_survey": stage(D.monetary_survey(cells)),
-        "fx_reserves": stage(D.fx_reserves(cells)),
-        "fiscal_accounts": stage(D.fiscal_accounts(cells)),
-        "policy_rate_quarterly": stage(D.policy_rate_quarterly(cells)),
-        "domestic_panel": stage(D.domestic_panel(cells, stage=stage)),
-        "regional_series": stage(regional_series(spark, root)),
-        "external_series": stage(external_series(spark, root)),
-        "trade_indicators": stage(trade_indicators(spark, root)),
+    ws = Workspace(spark, root)
+    out = {
+        name: ws.dataset(name).drop("period")
+        for name in (
+            "consumer_prices", "national_accounts", "monetary_survey", "fx_reserves", "fiscal_accounts",
+            "policy_rate_quarterly",
+        )
     }
+    out["domestic_panel"] = ws.domestic().drop("period")
+    out["regional_series"] = ws.regional().drop("period")
+    out["external_series"] = ws.external().drop("period")
+    out["trade_indicators"] = ws.trade().drop("period")
+    return out
 
 
 def dataset_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -472,38 +553,37 @@ REFRESH_STEPS = (
 def refresh_all_datasets(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild and overwrite every dataset under ``out_dir``, in dependency order.
 
-    The model subsets are cut from the written model features, so the wide
-    feature plan runs once.  A failing required dataset stops the refresh
+    One workspace serves every step, so shared inputs (latest cells,
+    current observations, source datasets) are computed once.  A failing required dataset stops the refresh
     (later ones are reported ``NOT_RUN``); a failing optional source is
     reported ``SKIPPED`` and the panels are built without it.  Returns one
     status row per dataset.
     """
     out = (out_dir or scratch_folder(spark, "datasets")).rstrip("/")
+    ws = Workspace(spark, root)
 
-    def features() -> DataFrame:
-        return spark.read.parquet(f"{out}/model_features").withColumn("period", label_period(F.col("date")))
-
-    def cut(model: str):
-        return lambda: M.model_subset(features(), model)
+    def keyed(frame):
+        return lambda: frame().drop("period")
 
     builders = {
         "current_observations": lambda: ingest_observations(spark, root),
         "quarantine_observations": lambda: quarantine_observations(spark, root),
-        "consumer_prices": lambda: consumer_prices(spark, root),
-        "national_accounts": lambda: national_accounts(spark, root),
-        "monetary_survey": lambda: monetary_survey(spark, root),
-        "fx_reserves": lambda: fx_reserves(spark, root),
-        "fiscal_accounts": lambda: fiscal_accounts(spark, root),
-        "policy_rate_quarterly": lambda: policy_rate_quarterly(spark, root),
-        "domestic_panel": lambda: domestic_panel(spark, root),
-        "regional_series": lambda: regional_series(spark, root),
-        "external_series": lambda: external_series(spark, root),
-        "trade_indicators": lambda: trade_indicators(spark, root),
-        "global_panel": lambda: global_panel(spark, root),
-        "model_features": lambda: model_features(spark, root),
-        "bvar_dataset": cut("bvar"),
-        "hmm_dataset": cut("hmm"),
-        "nk_dataset": cut("nk"),
+        **{
+            name: keyed(lambda name=name: ws.dataset(name))
+            for name in (
+                "consumer_prices", "national_accounts", "monetary_survey", "fx_reserves", "fiscal_accounts",
+                "policy_rate_quarterly",
+            )
+        },
+        "domestic_panel": keyed(ws.domestic),
+        "regional_series": keyed(ws.regional),
+        "external_series": keyed(ws.external),
+        "trade_indicators": keyed(ws.trade),
+        "global_panel": keyed(ws.global_panel),
+        "model_features": keyed(ws.features),
+        "bvar_dataset": lambda: M.model_subset(ws.features(), "bvar"),
+        "hmm_dataset": lambda: M.model_subset(ws.features(), "hmm"),
+        "nk_dataset": lambda: M.model_subset(ws.features(), "nk"),
     }
     rows, stopped = [], False
     for name, required, parts in REFRESH_STEPS:
@@ -519,6 +599,7 @@ def refresh_all_datasets(spark: SparkSession, root: str, out_dir: str | None = N
             log.error("dataset %s failed: %s", name, err)
             rows.append((name, required, "FAILED" if required else "SKIPPED", None, path, str(err)[:500]))
             stopped = stopped or required
+            ws.skipped.add(name)
     return spark.createDataFrame(
         rows, "dataset string, required boolean, status string, n_rows bigint, path string, error string"
     )

@@ -268,39 +268,39 @@ def _dummy(quarters: tuple[str, ...]) -> Column:
     return F.col("period").isin(*[label_to_period(q) for q in quarters]).cast("int")
 
 
-def domestic_panel(
-    cells: DataFrame, settings: Settings = DEFAULT, keep_period: bool = False, stage=no_stage
-) -> DataFrame:
-    """Prices, national accounts, money, reserves and fiscal data on one spine
-    (every entity of any source times the panel range), with derived logs,
-    differences and event dummies.
+def domestic_sources(cells: DataFrame, settings: Settings = DEFAULT, stage=no_stage) -> list[DataFrame]:
+    """The five source datasets of the domestic panel, with their quarter key."""
+    return [
+        stage(consumer_prices(cells, settings, True)),
+        stage(national_accounts(cells, settings, True)),
+        stage(monetary_survey(cells, settings, True)),
+        stage(fx_reserves(cells, settings, True)),
+        stage(fiscal_accounts(cells, settings, True)),
+    ]
 
-    ``stage`` may materialise the latest workbook cells and each source
-    dataset, cutting the composed plan into short steps.
-    """
-    cells = stage(latest_cells(cells))
-    sources = [
-        consumer_prices(cells, settings, True).select("entity_code", "period", "ipc_index", "inflation"),
-        national_accounts(cells, settings, True).select(
-            "entity_code", "period", "gdp_current", "gdp_real", "gdp_growth", "deflator_yoy"
-        ),
-        monetary_survey(cells, settings, True).select(
+
+def combine_domestic(sources: list[DataFrame], settings: Settings = DEFAULT, keep_period: bool = False) -> DataFrame:
+    """Prices, national accounts, money, reserves and fiscal data (in that
+    order, each with ``period``) on one spine: every entity of any source
+    times the panel range, with derived logs, differences and event dummies."""
+    cpi, na, ms, fx, fi = sources
+    picked = [
+        cpi.select("entity_code", "period", "ipc_index", "inflation"),
+        na.select("entity_code", "period", "gdp_current", "gdp_real", "gdp_growth", "deflator_yoy"),
+        ms.select(
             "entity_code", "period", "m2", "credit", "net_foreign_assets", "m2_growth", "credit_growth", "credit_m2_ratio"
         ),
-        fx_reserves(cells, settings, True).select(
-            "entity_code", "period", "fx_reserves", "fx_reserves_yoy", "fx_reserves_diff", "reserves_flag"
-        ),
-        fiscal_accounts(cells, settings, True).select(
+        fx.select("entity_code", "period", "fx_reserves", "fx_reserves_yoy", "fx_reserves_diff", "reserves_flag"),
+        fi.select(
             "entity_code", "period", "gov_revenue_hd", "gov_spending", "fiscal_balance", "oil_revenue", "oil_revenue_share"
         ),
     ]
-    sources = [stage(s) for s in sources]
     codes = None
-    for s in sources:
+    for s in picked:
         part = s.select("entity_code")
         codes = part if codes is None else codes.unionByName(part)
     df = spine(codes, settings.panel_start, settings.panel_end)
-    for s in sources:
+    for s in picked:
         df = df.join(s, ["entity_code", "period"], "left")
     df = df.withColumns(
         {
@@ -313,3 +313,15 @@ def domestic_panel(
     doubles = [c for c in DOMESTIC_COLUMNS if not c.startswith("dummy_")]
     df = df.withColumns(_rounded({c: 4 for c in doubles}))
     return _finish(df, DOMESTIC_COLUMNS, keep_period=keep_period)
+
+
+def domestic_panel(
+    cells: DataFrame, settings: Settings = DEFAULT, keep_period: bool = False, stage=no_stage
+) -> DataFrame:
+    """The domestic panel from the workbook cells.
+
+    ``stage`` may materialise the latest workbook cells and each source
+    dataset, cutting the composed plan into short steps.
+    """
+    cells = stage(latest_cells(cells))
+    return combine_domestic(domestic_sources(cells, settings, stage), settings, keep_period)
