@@ -48,7 +48,21 @@ def classify(obs: DataFrame, catalog: DataFrame, entities: DataFrame, settings:
 
 
 def valid_observations(obs: DataFrame, catalog: DataFrame, entities: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    return classify(obs, catalog, entities, settings).filter(F.col("reason").isNull()).drop("reason")
+    """Rows passing every check of ``classify``.
+
+    Written as plain conjuncts and semi-joins so the value and date checks
+    reach the parquet scan (row groups outside the span are skipped) and the
+    catalog and entity checks need no extra columns.
+    """
+    kept = obs.filter(
+        F.col("value").isNotNull()
+        & ~F.isnan("value")
+        & F.col("obs_date").between(F.lit(settings.obs_start), F.lit(settings.obs_end))
+    )
+    known_series = F.broadcast(feed_catalog(catalog).select("series_code"))
+    return kept.join(known_series, "series_code", "left_semi").join(
+        entities.select("entity_id"), "entity_id", "left_semi"
+    )
 
 
 def quarantine(obs: DataFrame, catalog: DataFrame, entities: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
