@@ -1,7 +1,7 @@
 """Session-level helpers: the shared checkpoint folder and lineage cuts.
 
 Long compositions (a panel built from a dozen datasets) are cut into stages
-with ``DataFrame.checkpoint``, which writes to the folder the cluster names in
+written as parquet tables under the folder the cluster names in
 ``spark.checkpoint.dir``.  That folder must be shared storage on a cluster;
 the library never picks a machine-local one itself.
 """
@@ -34,13 +34,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def stage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder and cut its lineage.
+    """Materialise ``df`` as a parquet table in the checkpoint folder and
+    continue from that table.
 
     Used between datasets of a long composition so that each step plans and
     recovers from lost executors on its own, without recomputing upstream.
+    A written table runs the plan once (a reliable RDD checkpoint computes it
+    twice unless cached), is compressed and columnar, and gives adaptive
+    execution the real sizes of what follows.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_folder(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def no_stage(df: DataFrame) -> DataFrame:
