@@ -84,3 +84,35 @@ def test_matches_reference_sql(name, spark, tables, duck):
     job, sql = CASES[name]
     rel = 1e-6 if name in LOOSE else 1e-9
     assert_same_rows(job(spark, str(tables)), duck, sql, rel=rel)
+
+
+# Jobs checked again on the small tables with nulls, NaN, repeated rows,
+# repeated keys and revisions.
+ODD_ROWS = [
+    "ingest_observations", "quarantine_observations", "resample_by_catalog", "yoy_growth_panel",
+    "interpolate_quarterly_gaps", "revision_report", "late_observations", "duplicate_deliveries",
+    "zone_weight_audit", "zone_inflation_composite", "flatten_annual_responses", "annual_source_status",
+    "workbook_row_series", "workbook_column_series", "monetary_survey", "credit_m2_violations",
+    "fiscal_accounts", "fx_reserves",
+]
+
+
+@pytest.fixture(scope="module")
+def odd_tables():
+    from conftest import data_root
+
+    folder = data_root() / "odd"
+    if not folder.exists():
+        pytest.skip("no odd-row tables beside the scale folders")
+    return folder
+
+
+@pytest.fixture(scope="module")
+def odd_duck(odd_tables):
+    return duck_connection(odd_tables)
+
+
+@pytest.mark.parametrize("name", ODD_ROWS)
+def test_matches_reference_sql_on_odd_rows(name, spark, odd_tables, odd_duck):
+    job, sql = CASES[name]
+    assert_same_rows(job(spark, str(odd_tables)), odd_duck, sql)
