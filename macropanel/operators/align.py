@@ -77,3 +77,47 @@ def latest_by(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], val
     """
     pick = F.max_by(F.struct(*values), F.struct(*order_cols)).alias("__w")
     return df.groupBy(*keys).agg(pick).select(*keys, *[F.col(f"__w.{v}").alias(v) for v in values])
+
+
+def outer_align(sources: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Full outer joins on the keys: every key found in any source is kept."""
+    out = sources[0]
+    for src in sources[1:]:
+        out = out.join(src, list(keys), "full")
+    return out
+
+
+def select_catalog(
+    df: DataFrame,
+    columns: Sequence[str] | Sequence[tuple[str, str]],
+    missing: str = "raise",
+    extras: bool = False,
+    keys: Sequence[str] = (),
+) -> DataFrame:
+    """Select, rename and order catalogued columns.
+
+    ``columns`` holds names or (source, output) pairs.  An absent column
+    raises (``missing="raise"``), is left out (``"skip"``) or is added as a
+    null double (``"null"``).  With ``extras`` the uncatalogued columns follow,
+    in their current order.  ``keys`` lead the output.
+    """
+    if missing not in ("raise", "skip", "null"):
+        raise ValueError(f"missing must be raise, skip or null, not {missing!r}")
+    pairs = [(c, c) if isinstance(c, str) else tuple(c) for c in columns]
+    absent = [src for src, _ in pairs if src not in df.columns]
+    if absent and missing == "raise":
+        raise ValueError(f"columns {absent} are missing; have {df.columns}")
+    chosen = []
+    for src, out in pairs:
+        if src in df.columns:
+            chosen.append(F.col(src).alias(out))
+        elif missing == "null":
+            chosen.append(F.lit(None).cast("double").alias(out))
+    named = set(keys) | {src for src, _ in pairs}
+    rest = [F.col(c) for c in df.columns if c not in named] if extras else []
+    return df.select(*[F.col(k) for k in keys], *chosen, *rest)
+
+
+def sort_periods(df: DataFrame, keys: Sequence[str], order: str = "period") -> DataFrame:
+    """Entities, then ascending quarters; for export only, as windows sort themselves."""
+    return df.orderBy(*keys, order)
