@@ -533,9 +533,13 @@ REFRESH_STEPS = (
     ("current_observations", True, ("series_code",)),
     ("quarantine_observations", True, ()),
     ("consumer_prices", True, ()),
+    ("consumer_prices_missing_link", False, ()),
     ("national_accounts", True, ()),
+    ("monetary_rejected_cells", False, ()),
+    ("credit_m2_violations", False, ()),
     ("monetary_survey", True, ()),
     ("fx_reserves", True, ()),
+    ("fiscal_rejected_cells", False, ()),
     ("fiscal_accounts", True, ()),
     ("policy_rate_quarterly", True, ()),
     ("domestic_panel", True, ()),
@@ -554,7 +558,11 @@ def refresh_all_datasets(spark: SparkSession, root: str, out_dir: str | None = N
     """Rebuild and overwrite every dataset under ``out_dir``, in dependency order.
 
     One workspace serves every step, so shared inputs (latest cells,
-    current observations, source datasets) are computed once.  A failing required dataset stops the refresh
+    current observations, source datasets) are computed once.  Beside the
+    datasets it writes the reports that explain missing rows: entities
+    without a price link quarter, rejected non-numeric cells and quarters
+    breaking the credit rule (whose entities the monetary dataset withholds).
+    A failing required dataset stops the refresh
     (later ones are reported ``NOT_RUN``); a failing optional source is
     reported ``SKIPPED`` and the panels are built without it.  Returns one
     status row per dataset.
@@ -575,6 +583,10 @@ def refresh_all_datasets(spark: SparkSession, root: str, out_dir: str | None = N
                 "policy_rate_quarterly",
             )
         },
+        "consumer_prices_missing_link": lambda: D.consumer_prices_missing_link(ws.cells()),
+        "monetary_rejected_cells": lambda: D.monetary_rejects(ws.cells()),
+        "credit_m2_violations": lambda: D.credit_m2_violations(ws.cells()),
+        "fiscal_rejected_cells": lambda: D.fiscal_rejects(ws.cells()),
         "domestic_panel": keyed(ws.domestic),
         "regional_series": keyed(ws.regional),
         "external_series": keyed(ws.external),
