@@ -3,25 +3,33 @@
 Long compositions (a panel built from a dozen datasets) are cut into stages
 written as parquet tables under the folder the cluster names in
 ``spark.checkpoint.dir``.  That folder must be shared storage on a cluster;
-the library never picks a machine-local one itself.
+the library picks a temporary one itself only for a local-mode session.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, taken from ``spark.checkpoint.dir``."""
+    """The session's checkpoint folder, taken from ``spark.checkpoint.dir``.
+
+    A session with a local master (one machine is the whole cluster) and no
+    folder configured gets a new temporary folder; any other session must
+    name a shared folder, or this raises.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        configured = tempfile.mkdtemp(prefix="macropanel-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
