@@ -367,6 +367,22 @@ def consumer_prices(spark: SparkSession, root: str) -> DataFrame:
     return D.consumer_prices(cells)
 
 
+def consumer_prices_missing_link(spark: SparkSession, root: str) -> DataFrame:
+    """Entities with price data but no old and new index at the link quarter,
+    so the consumer price dataset has no rows for them."""
+    return D.consumer_prices_missing_link(WB.latest_cells(T.sheet_cells(spark, root)))
+
+
+def monetary_rejected_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Non-numeric monetary survey cells; each rejects its entity whole."""
+    return D.monetary_rejects(T.sheet_cells(spark, root))
+
+
+def fiscal_rejected_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Non-numeric fiscal table cells; each rejects its entity whole."""
+    return D.fiscal_rejects(T.sheet_cells(spark, root))
+
+
 def national_accounts(spark: SparkSession, root: str) -> DataFrame:
     return D.national_accounts(T.sheet_cells(spark, root))
 

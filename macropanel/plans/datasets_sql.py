@@ -444,3 +444,28 @@ SELECT c.entity_code, t.column_name, coalesce(a.n, 0) AS n_obs, a.r, t.target,
 FROM codes c CROSS JOIN targets t LEFT JOIN ac a ON a.entity_code = c.entity_code AND a.column_name = t.column_name
 """
 )
+
+
+def _rejected_cells(file: str) -> str:
+    return (
+        "WITH "
+        + ROW_SERIES_CTE
+        + f"""SELECT entity_code, file, "row", {LABEL} AS date, status FROM row_series
+WHERE file = '{file}' AND status = 'non_numeric'"""
+    )
+
+
+MONETARY_REJECTED_CELLS_SQL = _rejected_cells("monetary_survey.xlsx")
+FISCAL_REJECTED_CELLS_SQL = _rejected_cells("fiscal_table.xlsx")
+
+CONSUMER_PRICES_MISSING_LINK_SQL = (
+    "WITH "
+    + ROW_SERIES_CTE
+    + ","
+    + CONSUMER_PRICES_CTE
+    + """
+SELECT entity_code, 'no old and new index at 2019-Q4' AS reason FROM (
+  SELECT entity_code FROM cpi_old UNION SELECT entity_code FROM cpi_new
+) WHERE entity_code NOT IN (SELECT entity_code FROM cpi_link)
+"""
+)

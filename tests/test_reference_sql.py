@@ -65,6 +65,9 @@ CASES = {
     "flatten_annual_responses": (jobs.flatten_annual_responses, AS.FLATTEN_ANNUAL_RESPONSES_SQL),
     "annual_source_status": (jobs.annual_source_status, AS.ANNUAL_SOURCE_STATUS_SQL),
     "trade_indicators": (jobs.trade_indicators, AS.TRADE_INDICATORS_SQL),
+    "consumer_prices_missing_link": (jobs.consumer_prices_missing_link, DS.CONSUMER_PRICES_MISSING_LINK_SQL),
+    "monetary_rejected_cells": (jobs.monetary_rejected_cells, DS.MONETARY_REJECTED_CELLS_SQL),
+    "fiscal_rejected_cells": (jobs.fiscal_rejected_cells, DS.FISCAL_REJECTED_CELLS_SQL),
 }
 
 # Statistics that amplify last-bit differences of the two engines' sums.
@@ -93,7 +96,8 @@ ODD_ROWS = [
     "interpolate_quarterly_gaps", "revision_report", "late_observations", "duplicate_deliveries",
     "zone_weight_audit", "zone_inflation_composite", "flatten_annual_responses", "annual_source_status",
     "workbook_row_series", "workbook_column_series", "monetary_survey", "credit_m2_violations",
-    "fiscal_accounts", "fx_reserves",
+    "fiscal_accounts", "fx_reserves", "monetary_rejected_cells", "fiscal_rejected_cells",
+    "consumer_prices_missing_link",
 ]
 
 
