@@ -45,3 +45,23 @@ def test_read_series_csv(spark, scratch):
     assert read_series_csv(spark, str(scratch / "absent.csv"), "date string", required=False) is None
     with pytest.raises(Exception):
         read_series_csv(spark, str(scratch / "absent.csv"), "date string")
+
+
+def test_non_numeric_cell_rejects_entity(spark):
+    from macropanel.plans import datasets as D
+
+    # Made-up monetary survey cells for two entities; entity B has one "n.d." cell.
+    rows = []
+    for ent in ("A", "B"):
+        path = f"workbooks/{ent}/2024-01-01/monetary_survey.xlsx"
+        for col, label in enumerate(["2008_T1", "2008_T2 ", "TOTAL"], start=1):
+            rows.append((path, "Monetary survey (qtr avg)", 4, col, label))
+            for r, base in ((7, 500.0), (20, 1000.0), (28, 3000.0)):
+                text = "n.d." if (ent, r, col) == ("B", 20, 2) else f"{base + col:.1f}".replace(".", ",")
+                rows.append((path, "Monetary survey (qtr avg)", r, col, text))
+    cells = spark.createDataFrame(rows, "path string, sheet string, row int, col int, text string")
+    rejects = [tuple(r) for r in D.monetary_rejects(cells).collect()]
+    assert rejects == [("B", "monetary_survey.xlsx", 20, "2008-Q2", "non_numeric")]
+    kept = D.monetary_survey(cells).collect()
+    assert {r.entity_code for r in kept} == {"A"} and len(kept) == 2
+    assert kept[0].m2 == 3.001 or kept[0].m2 == 3.002
