@@ -8,6 +8,7 @@ the library picks a temporary one itself only for a local-mode session.
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 
@@ -41,20 +42,40 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/macropanel/{purpose}/{uuid.uuid4().hex}"
 
 
-def stage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as a parquet table in the checkpoint folder and
-    continue from that table.
-
-    Used between datasets of a long composition so that each step plans and
-    recovers from lost executors on its own, without recomputing upstream.
-    A written table runs the plan once (a reliable RDD checkpoint computes it
-    twice unless cached), is compressed and columnar, and gives adaptive
-    execution the real sizes of what follows.
+class Scratch:
+    """Tables that one run writes under the checkpoint folder and reads again.
+
+    A written table cuts lineage: what follows plans with real sizes and
+    recovers from lost executors without recomputing what came before.
+    ``drop`` removes a table that nothing reads any more; the others, which a
+    returned lazy result may still read, go when the Python process ends.
     """
-    spark = df.sparkSession
-    path = scratch_folder(spark, "stage")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark, self.root = spark, scratch_folder(spark, purpose)
+        atexit.register(self._remove, self.root)
+
+    def _remove(self, path: str) -> None:
+        sc = self.spark.sparkContext
+        if sc._jsc is not None and sc._jsc.sc() is not None and not sc._jsc.sc().isStopped():
+            folder = sc._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(sc._jsc.hadoopConfiguration()).delete(folder, True)
+
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{self.root}/{name}")
+        return self.read(name)
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/{name}")
+
+    def drop(self, *names: str) -> None:
+        for name in names:
+            self._remove(f"{self.root}/{name}")
+
+
+def stage(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as a table in the checkpoint folder and continue from it."""
+    return Scratch(df.sparkSession, "stage").keep(df, "table")
 
 
 def no_stage(df: DataFrame) -> DataFrame:
