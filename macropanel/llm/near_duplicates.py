@@ -210,8 +210,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay when one document of each group is kept: the one with the smallest id."""
-    found = near_duplicates(docs)
-    gone = found.filter("component_id <> doc_id").select("doc_id")
+    gone = Scratch(docs.sparkSession, "distinct").keep(near_duplicates(docs).filter("component_id <> doc_id").select("doc_id"), "gone")
     return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
 
 
