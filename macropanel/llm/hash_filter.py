@@ -9,14 +9,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FILTER_BITS = 28
+FILTER_BITS = 26
 SLICE_BITS = 5
 
 
+def places(hashes: np.ndarray, size: int) -> list[np.ndarray]:
+    """The three bits of each hash within its slice of ``size`` bits."""
+    return [(hashes >> np.uint64(shift)).astype(np.int64) & (size - 1) for shift in (0, 19, 38)]
+
+
 class HashFilter:
-    """One bit per hash prefix.  An absent hash may seem present, never the other way round.
+    """Three bits per hash, all in the slice its first bits name.  An absent hash
+    may seem present, never the other way round.
 
-    The filter always takes 2**bits / 8 bytes (32 MB), however many hashes it
+    The filter always takes 2**bits / 8 bytes (8 MB), however many hashes it
     holds, so it may be sent to every task.  The fuller it is the more rows it
     lets through to the join behind it; results don't depend on it.
     """
@@ -28,12 +34,12 @@ class HashFilter:
         def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             slices: dict[int, np.ndarray] = {}
             for batch in batches:
-                place = batch.column(0).to_numpy().view(np.uint64) >> np.uint64(64 - bits)
-                of = place >> np.uint64(bits - SLICE_BITS)
+                hashes = batch.column(0).to_numpy().view(np.uint64)
+                of = hashes >> np.uint64(64 - SLICE_BITS)
                 for number in np.unique(of).tolist():
-                    within = place[of == number].astype(np.int64) & (8 * width - 1)
                     part = slices.setdefault(number, np.zeros(width, np.uint8))
-                    np.bitwise_or.at(part, within >> 3, np.uint8(1) << (within & 7).astype(np.uint8))
+                    for within in places(hashes[of == number], 8 * width):
+                        np.bitwise_or.at(part, within >> 3, np.uint8(1) << (within & 7).astype(np.uint8))
             for number, part in slices.items():
                 yield pa.RecordBatch.from_pydict({"slice": pa.array([number], pa.int32()), "bits": pa.array([part.tobytes()], pa.binary())})
 
@@ -49,5 +55,9 @@ class HashFilter:
         return {"bits": self.bits, "sent": self.sent}
 
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
-        place = hashes.view(np.uint64) >> np.uint64(64 - self.bits)
-        return (self.sent.value[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+        hashes, size = hashes.view(np.uint64), 1 << self.bits - SLICE_BITS
+        start = (hashes >> np.uint64(64 - SLICE_BITS)).astype(np.int64) * size
+        found = np.ones(len(hashes), bool)
+        for within in places(hashes, size):
+            found &= (self.sent.value[(start + within) >> 3] >> (within & 7).astype(np.uint8)) & 1 == 1
+        return found

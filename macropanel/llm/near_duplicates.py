@@ -13,8 +13,9 @@ n - ceil(8n/9) and n/3.  A missing n-gram of x breaks two neighbour pairs, one
 of y breaks one.
 
 Documents with equal sets count as one.  Each first meets the partner with which
-it shares most signatures; later only candidates between different groups are
-compared, so that groups of thousands of copies don't cost all their pairs.
+it shares most signatures, then twice one of another group.  By then most
+groups are whole, and all candidates between different groups are compared, so
+that groups of thousands of copies don't cost all their pairs.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ SHINGLE = 5
 COUNTER_BITS = 20
 COUNTER_SLICES = 16
 FREQUENT = 4
+#: Rounds of joining groups before all candidates left are compared; it changes the cost, not the result.
+MERGES = 2
 
 
 def shingle_sets(texts: pa.Array, k: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -86,23 +89,73 @@ def signatures(bounds: np.ndarray, hashes: np.ndarray, frequent: np.ndarray) ->
     return of[emit], np.where(pair[0], pair_hash, hashes)[emit], indexes[emit]
 
 
-def _similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The rows of ``pairs`` (a, b) whose sets overlap in at least four fifths of their union."""
+def profiles(bounds: np.ndarray, hashes: np.ndarray) -> list[bytes | None]:
+    """How many n-grams of each set fall into each of about n/4 hash buckets (none if a bucket overflows a byte)."""
+    sizes = np.diff(bounds)
+    buckets = 1 << np.ceil(np.log2(np.maximum(sizes / 4, 1))).astype(np.int64)
+    ends = np.cumsum(buckets)
+    place = np.repeat(ends - buckets, sizes) + (hashes.view(np.int64) & np.repeat(buckets - 1, sizes))
+    counts = np.bincount(place, minlength=int(ends[-1]) if len(ends) else 0)
+    return [None if own.max(initial=0) > 255 else own.astype(np.uint8).tobytes() for own in np.split(counts, ends[:-1])]
+
+
+def _may_be_similar(one: bytes | None, two: bytes | None, total: int) -> bool:
+    """Whether the overlap that two profiles allow at most is enough for sets of ``total`` n-grams together."""
+    if one is None or two is None:
+        return True
+    x, y = (np.frombuffer(side, np.uint8).astype(np.int64) for side in (one, two))
+    few = min(len(x), len(y))
+    common = int(np.minimum(x.reshape(-1, few).sum(0), y.reshape(-1, few).sum(0)).sum())
+    return 100 * common >= 80 * (total - common)
+
+
+def possible_pairs(pairs: DataFrame, profile: DataFrame) -> DataFrame:
+    """Drop the rows of ``pairs`` (a, b, count) that can't be similar by their profiles."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [batch.column(c).to_pylist() for c in ("one", "two", "total")]
+            yield batch.select(["a", "b", "count"]).filter(pa.array([_may_be_similar(*row) for row in zip(*columns)], pa.bool_()))
+
+    return (pairs.join(profile.select(F.col("doc").alias("a"), F.col("profile").alias("one"), F.col("n").alias("n1")), "a")
+            .join(profile.select(F.col("doc").alias("b"), F.col("profile").alias("two"), F.col("n").alias("n2")), "b")
+            .select("a", "b", "count", "one", "two", (F.col("n1") + F.col("n2")).alias("total"))
+            .mapInArrow(compare, "a long, b long, count long"))
+
+
+def similar_pairs(pairs: DataFrame, given: DataFrame, scratch: Scratch, name: str) -> DataFrame:
+    """(a, b, near) for the written table ``pairs``: whether the sets overlap in four fifths of their union.
+
+    Only the documents in ``pairs`` have their sets built and moved.
+    """
+    wanted = HashFilter(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct().select(F.xxhash64("doc")))
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(wanted.may_hold(batch.column("key").to_numpy())))
+            for part in slices(batch):
+                bounds, hashes = shingle_sets(part.column("text"))
+                raw = hashes.astype("<u8").tobytes()
+                grams = [raw[8 * a:8 * b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+                yield pa.RecordBatch.from_arrays([part.column("doc"), pa.array(grams, pa.binary())], ["doc", "grams"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             near = []
             for one, two in zip(batch.column("one"), batch.column("two")):
-                x, y = np.frombuffer(one.as_buffer(), "<u8"), np.frombuffer(two.as_buffer(), "<u8")
-                both = np.concatenate([x, y])
+                both = np.concatenate([np.frombuffer(side.as_buffer(), "<u8") for side in (one, two)])
                 both.sort()
                 common = int((both[1:] == both[:-1]).sum())
                 near.append(100 * common >= 80 * (len(both) - common))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(near, pa.bool_())], ["a", "b", "near"])
 
-    return (pairs.join(sets.select(F.col("doc").alias("a"), F.col("grams").alias("one")), "a")
-            .join(sets.select(F.col("doc").alias("b"), F.col("grams").alias("two")), "b")
-            .select("a", "b", "one", "two").mapInArrow(compare, "a long, b long, near boolean"))
+    sets = scratch.keep(given.mapInArrow(collect, "doc long, grams binary"), f"{name}_sets")
+    compared = (pairs.join(sets.select(F.col("doc").alias("a"), F.col("grams").alias("one")), "a")
+                .join(sets.select(F.col("doc").alias("b"), F.col("grams").alias("two")), "b")
+                .select("a", "b", "one", "two").mapInArrow(compare, "a long, b long, near boolean"))
+    compared = scratch.keep(compared, name)
+    scratch.drop(f"{name}_sets")
+    return compared
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -117,7 +170,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A digest of every set, and at the end how often the task met each counter's n-grams."""
-        schema = pa.schema([("doc", pa.int64()), ("n", pa.int64()), ("d1", pa.int64()), ("d2", pa.int64()), ("slice", pa.int32()), ("counts", pa.binary())])
+        schema = pa.schema([("doc", pa.int64()), ("n", pa.int64()), ("d1", pa.int64()), ("d2", pa.int64()), ("profile", pa.binary()), ("slice", pa.int32()), ("counts", pa.binary())])
         seen = np.zeros(1 << COUNTER_BITS, np.int64)
         for batch in batches:
             for part in slices(batch):
@@ -128,12 +181,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])
                     sums.append(pa.array((total[bounds[1:]] - total[bounds[:-1]]).view(np.int64)))
                 empty = [pa.nulls(part.num_rows, pa.int32()), pa.nulls(part.num_rows, pa.binary())]
-                yield pa.RecordBatch.from_arrays([part.column("doc"), pa.array(np.diff(bounds)), *sums, *empty], schema=schema)
+                yield pa.RecordBatch.from_arrays([part.column("doc"), pa.array(np.diff(bounds)), *sums, pa.array(profiles(bounds, hashes), pa.binary()), *empty], schema=schema)
         if seen.any():
             packed = [{"slice": i, "counts": zlib.compress(x.tobytes(), 1)} for i, x in enumerate(np.split(seen, COUNTER_SLICES))]
             yield pa.RecordBatch.from_pylist(packed, schema)
 
-    summary = scratch.keep(given.mapInArrow(summarise, "doc long, n long, d1 long, d2 long, slice int, counts binary"), "summary")
+    summary = scratch.keep(given.mapInArrow(summarise, "doc long, n long, d1 long, d2 long, profile binary, slice int, counts binary"), "summary")
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
@@ -174,35 +227,33 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
               .filter("before is not null or after is not null").drop("before", "after"))
     shared = scratch.keep(shared, "shared")
     fits = "5 * partner.n >= 4 * n and partner.doc <> doc"
-    sets_of = HashFilter(shared.select(F.xxhash64("doc")))
-
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.filter(pa.array(sets_of.may_hold(batch.column("key").to_numpy())))
-            for part in slices(batch):
-                bounds, hashes = shingle_sets(part.column("text"))
-                raw = hashes.astype("<u8").tobytes()
-                grams = [raw[8 * a:8 * b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
-                yield pa.RecordBatch.from_arrays([part.column("doc"), pa.array(grams, pa.binary())], ["doc", "grams"])
-
-    sets = scratch.keep(given.mapInArrow(collect, "doc long, grams binary"), "sets")
-    best = (shared.filter(fits).groupBy(F.col("doc").alias("a"), F.col("partner.doc").alias("b")).count()
-            .groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
-    compared = scratch.keep(_similar_pairs(best, sets), "compared")
-    groups = connected_components(compared.filter("near"), scratch, "groups")
-
-    grouped = (shared.select("sig", "doc", "n", "indexes").join(groups.withColumnRenamed("node", "doc"), "doc", "left")
-               .withColumn("component", F.coalesce("component", "doc")))
+    profile = summary.filter("slice is null").select("doc", "n", "profile")
+    met = shared.filter(fits).groupBy(F.col("doc").alias("a"), F.col("partner.doc").alias("b")).count()
+    best = possible_pairs(met, profile).groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+    compared = similar_pairs(scratch.keep(best, "best"), given, scratch, "compared")
     of_sig = Window.partitionBy("sig")
-    mixed = (grouped.withColumn("low", F.min("component").over(of_sig)).withColumn("high", F.max("component").over(of_sig))
-             .filter("low < high").drop("low", "high"))
-    mixed = scratch.keep(mixed, "mixed")
+    for turn in range(MERGES + 1):
+        groups = connected_components(compared.filter("near"), scratch, f"groups_{turn}")
+        grouped = (shared.select("sig", "doc", "n", "indexes").join(groups.withColumnRenamed("node", "doc"), "doc", "left")
+                   .withColumn("component", F.coalesce("component", "doc")))
+        member = F.struct("component", F.xxhash64("doc", "sig").alias("at"), "doc")
+        mixed = scratch.keep(grouped.withColumn("low", F.min(member).over(of_sig)).withColumn("high", F.max("component").over(of_sig))
+                             .filter("low.component < high").drop("high"), f"mixed_{turn}")
+        if turn == MERGES:
+            break
+        met = (mixed.filter("component <> low.component").groupBy(F.col("doc").alias("a"), F.col("low.doc").alias("b")).count()
+               .join(compared.select("a", "b"), ["a", "b"], "left_anti"))
+        best = possible_pairs(met, profile).groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+        more = similar_pairs(scratch.keep(best, f"best_{turn}"), given, scratch, f"compared_{turn}")
+        compared = compared.union(more)
+        scratch.drop(f"mixed_{turn}", f"best_{turn}")
+    mixed = mixed.drop("low")
     others = mixed.filter("indexes").select("sig", F.col("doc").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
-    left = (mixed.join(others, "sig").filter("component <> other and m <= n and 5 * m >= 4 * n").select(F.col("doc").alias("a"), "b").distinct()
+    left = (mixed.join(others, "sig").filter("component <> other and m <= n and 5 * m >= 4 * n").groupBy(F.col("doc").alias("a"), "b").count()
             .join(compared.select("a", "b"), ["a", "b"], "left_anti"))
-    later = scratch.keep(_similar_pairs(left, sets), "later")
+    later = similar_pairs(scratch.keep(possible_pairs(left, profile).select("a", "b"), "left"), given, scratch, "later")
     component = connected_components(compared.union(later).filter("near"), scratch)
-    scratch.drop("shared", "sets", "mixed")
+    scratch.drop("shared", f"mixed_{turn}", "left")
     classed = classes.join(component, F.col("class") == F.col("node"), "left").select("n", "d1", "d2", F.coalesce("component", "class").alias("component"))
     return (sized.join(classed, ["n", "d1", "d2"], "left")
             .select(F.col("doc").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id")))
