@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from macropanel.session import Scratch
 
+LINKS_PER_TASK = 250_000
+
 
 def connected_components(links: DataFrame, scratch: Scratch, name: str = "components") -> DataFrame:
     """(node, component) for every node of ``links`` (columns a, b): the smallest node it can reach.
@@ -24,13 +26,14 @@ def connected_components(links: DataFrame, scratch: Scratch, name: str = "compon
         if now == seen or not now[0]:
             break
         seen, step = now, step + 1
+        tasks = 2 + now[0] // LINKS_PER_TASK
         both = links.union(links.select("b", "a"))
-        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        large = both.filter("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
+        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")).coalesce(tasks)
+        large = both.filter("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).coalesce(tasks)
+        lowest = large.groupBy("a").agg(F.min("b").alias("low")).coalesce(tasks)
         small = (large.join(lowest, "a").select(F.explode(F.array(F.struct("a", F.col("low").alias("b")),
                                                                   F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("link"))
-                 .select("link.*").filter("a <> b").distinct())
+                 .select("link.*").filter("a <> b").coalesce(tasks).distinct().coalesce(tasks))
         links = scratch.keep(small, f"{name}_{step}")
         scratch.drop(f"{name}_{step - 1}")
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
