@@ -625,7 +625,7 @@ def refresh_all_datasets(spark: SparkSession, root: str, out_dir: str | None = N
             rows.append((name, required, "OK", n, path, None))
         except Exception as err:  # a failed dataset is reported, not hidden
             log.error("dataset %s failed: %s", name, err)
-            rows.append((name, required, "FAILED" if required else "SKIPPED", None, path, str(err)[:500]))
+            rows.append((name, required, "FAILED" if required else "SKIPPED", None, path, str(err)))
             stopped = stopped or required
             ws.skipped.add(name)
     return spark.createDataFrame(

@@ -24,7 +24,7 @@ from pyspark.sql.utils import AnalysisException
 
 from macropanel.functions.periods import date_period
 from macropanel.plans.observations import KEY, latest_values, resample_quarterly
-from macropanel.session import stage
+from macropanel.session import Scratch, stage
 
 CURRENT_COLUMNS = ("entity_id", "series_code", "obs_date", "value", "loaded_at", "obs_id")
 CURRENT_PARTITIONS = ("series_code", "obs_year")
@@ -130,12 +130,11 @@ def _load_month(c: F.Column) -> F.Column:
     return (F.year(c) * 100 + F.month(c)).cast("int")
 
 
-def stage_deliveries(valid: DataFrame, folder: str) -> None:
-    """Write valid rows partitioned by the calendar month they were loaded,
-    so each batch later reads only its own partition."""
-    valid.select(*CURRENT_COLUMNS).withColumn("load_month", _load_month(F.col("loaded_at"))).repartition(
-        "load_month"
-    ).write.mode("overwrite").partitionBy("load_month").parquet(folder)
+def stage_deliveries(valid: DataFrame) -> DataFrame:
+    """Valid rows with the calendar month they were loaded, written by month so
+    that each batch reads only its own; large months are split over tasks."""
+    monthly = valid.select(*CURRENT_COLUMNS).withColumn("load_month", _load_month(F.col("loaded_at"))).hint("rebalance", "load_month")
+    return Scratch(valid.sparkSession, "deliveries").keep(monthly, "by_month", "load_month")
 
 
 def applied_batches(spark: SparkSession, ledger_path: str) -> set[int]:
@@ -171,10 +170,8 @@ def merge_batches(
     list is one small row per calendar month.
     """
     root = state_dir.rstrip("/")
-    deliveries, current_path, ledger_path = f"{root}/deliveries", f"{root}/current", f"{root}/applied_batches"
-    if read_if_exists(spark, deliveries) is None:
-        stage_deliveries(valid, deliveries)
-    staged = spark.read.parquet(deliveries)
+    current_path, ledger_path = f"{root}/current", f"{root}/applied_batches"
+    staged = stage_deliveries(valid)
     months = order or sorted(r["load_month"] for r in staged.select("load_month").distinct().collect())
     done = applied_batches(spark, ledger_path)
     pending = [m for m in months if m not in done]

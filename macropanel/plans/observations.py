@@ -124,17 +124,15 @@ def unknown_method_series(catalog: DataFrame) -> DataFrame:
     )
 
 
-def exact_mean(col: str) -> F.Column:
-    """Mean of a quarter's values, independent of summation order.
-
-    Values are summed as ``decimal(24,6)`` (exact for feed values, which carry
-    at most six decimals), divided in decimal arithmetic (rounded half up at
-    17 decimals) and converted to the nearest double through its decimal
-    text.  A plain double ``avg`` depends on how partial sums are combined,
-    which can move a mean that sits on a rounding tie to either side.
+def mean_by_date(value: str, obs_date: str) -> F.Column:
+    """Mean of a quarter's values, added up in date order.
+
+    A quarter has at most one value per date, so the list is short, and a fixed
+    order gives the same double whatever the partitioning.
     """
-    total = F.sum(F.col(col).cast("decimal(24,6)")).cast("decimal(24,6)")
-    return (total / F.count(F.col(col)).cast("decimal(10,0)")).cast("string").cast("double")
+    ordered = F.array_sort(F.collect_list(F.struct(obs_date, value)))
+    total = F.aggregate(ordered, F.lit(0.0), lambda done, x: done + F.coalesce(x[value], F.lit(0.0)))
+    return F.try_divide(total, F.count(value))
 
 
 def resample_quarterly(current: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -150,7 +148,7 @@ def resample_quarterly(current: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     q = current.join(rules, "series_code").withColumn("period", date_period(F.col("obs_date")))
     agg = q.groupBy("entity_id", "series_code", "period", "method").agg(
-        exact_mean("value").alias("__mean"),
+        mean_by_date("value", "obs_date").alias("__mean"),
         F.max_by("value", "obs_date").alias("__last"),
         F.count(F.lit(1)).cast("int").alias("n_obs"),
     )

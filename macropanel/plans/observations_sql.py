@@ -28,17 +28,8 @@ ranked AS (
 cur AS (SELECT entity_id, series_code, obs_date, value, loaded_at, obs_id FROM ranked WHERE rn = 1)
 """
 
-# Mean from an exact sum in millionths, rounded half up at 17 decimals and read
-# back as the nearest double.
-_SUM6 = "sum(CAST(CAST(value AS DECIMAL(24, 6)) * 1000000 AS HUGEINT))"
-_Q17 = (
-    f"(CASE WHEN {_SUM6} >= 0 THEN (2 * {_SUM6} * 100000000000 + count(*)) // (2 * count(*)) "
-    f"ELSE -((-2 * {_SUM6} * 100000000000 + count(*)) // (2 * count(*))) END)"
-)
-EXACT_MEAN = (
-    f"CAST((CASE WHEN {_Q17} < 0 THEN '-' ELSE '' END) || CAST(abs({_Q17}) // 100000000000000000 AS VARCHAR)"
-    f" || '.' || lpad(CAST(abs({_Q17}) % 100000000000000000 AS VARCHAR), 17, '0') AS DOUBLE)"
-)
+# Mean of a quarter's values, added up in date order.
+MEAN_BY_DATE = "sum(value ORDER BY obs_date) / count(value)"
 
 # Quarterly value of each series by its catalog rule.
 RESAMPLED_CTE = (
@@ -55,7 +46,7 @@ qobs AS (
 ),
 res AS (
   SELECT entity_id, series_code, period,
-         CASE WHEN any_value(method) = 'mean' THEN {EXACT_MEAN} ELSE arg_max(value, obs_date) END AS value,
+         CASE WHEN any_value(method) = 'mean' THEN {MEAN_BY_DATE} ELSE arg_max(value, obs_date) END AS value,
          CAST(count(*) AS INTEGER) AS n_obs
   FROM qobs GROUP BY entity_id, series_code, period
 )

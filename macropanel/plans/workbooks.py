@@ -76,12 +76,12 @@ def row_series(cells: DataFrame, layout: RowLayout, latest_only: bool = True) ->
     df = _file_cells(src, layout.file, layout.sheet)
     header = with_text_period(
         df.filter((F.col("row") == layout.header_row) & (F.col("col") >= layout.first_col))
-        .select("path", "entity_code", "release", "file", "col", "text"),
+        .select("path", "sheet", "entity_code", "release", "file", "col", "text"),
         "text",
     ).filter(F.col("period").isNotNull()).drop("text")
     header = header.select("*", F.explode(F.array(*[F.lit(r) for r in layout.row_numbers])).alias("row"))
-    values = df.filter(F.col("row").isin(*layout.row_numbers)).select("path", "row", "col", "text")
-    j = with_number(header.join(values, ["path", "row", "col"], "left"), "text")
+    values = df.filter(F.col("row").isin(*layout.row_numbers)).select("path", "sheet", "row", "col", "text")
+    j = with_number(header.join(values, ["path", "sheet", "row", "col"], "left"), "text")
     return j.select(
         "file", "entity_code", "release", "row", "period", period_label(F.col("period")).alias("date"), "value", "status"
     )

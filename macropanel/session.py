@@ -61,8 +61,8 @@ class Scratch:
             folder = sc._jvm.org.apache.hadoop.fs.Path(path)
             folder.getFileSystem(sc._jsc.hadoopConfiguration()).delete(folder, True)
 
-    def keep(self, df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{self.root}/{name}")
+    def keep(self, df: DataFrame, name: str, *partitions: str) -> DataFrame:
+        df.write.partitionBy(*partitions).parquet(f"{self.root}/{name}")
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:

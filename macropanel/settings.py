@@ -38,17 +38,20 @@ class ColumnLayout:
 
 
 # Workbook layouts (zero-based rows and columns).
-NATIONAL_ACCOUNTS = RowLayout("national_accounts.xlsx", 9, 1, ((33, "gdp_real"), (82, "gdp_current")))
+NATIONAL_ACCOUNTS = RowLayout("national_accounts.xlsx", 9, 1, ((33, "gdp_real"), (82, "gdp_current")),
+                             sheet="GDP quarterly (2016 base)")
 MONETARY_SURVEY = RowLayout(
-    "monetary_survey.xlsx", 4, 1, ((7, "net_foreign_assets"), (20, "credit"), (28, "m2"))
+    "monetary_survey.xlsx", 4, 1, ((7, "net_foreign_assets"), (20, "credit"), (28, "m2")),
+    sheet="Monetary survey (qtr avg)",
 )
 FISCAL_TABLE = RowLayout(
     "fiscal_table.xlsx",
     4,
     1,
     ((6, "gov_revenue"), (8, "gov_revenue_hd"), (10, "oil_revenue"), (33, "gov_spending")),
+    sheet="Fiscal quarterly",
 )
-CPI_QUARTERLY = RowLayout("cpi_quarterly.xlsx", 3, 3, ((18, "cpi_new"),))
+CPI_QUARTERLY = RowLayout("cpi_quarterly.xlsx", 3, 3, ((18, "cpi_new"),), sheet="CPI quarterly")
 ROW_LAYOUTS = (NATIONAL_ACCOUNTS, MONETARY_SURVEY, FISCAL_TABLE, CPI_QUARTERLY)
 
 RESERVES = ColumnLayout("reserves.xlsx", 1, 0, 1, sheet="Sheet1")

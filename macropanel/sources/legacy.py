@@ -16,7 +16,8 @@ from pyspark.sql.utils import AnalysisException
 from macropanel.functions.numbers import round_half_even
 from macropanel.functions.periods import date_period, label_to_period, period_label
 
-LEGACY_SCHEMA = "obs_text string, value_text string"
+# An unquoted decimal comma puts the decimals in a column of their own.
+LEGACY_SCHEMA = "obs_text string, value_text string, decimals string, surplus string"
 
 
 def _read_raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,7 +36,7 @@ def read_legacy_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of every legacy CSV under ``folder``: entity_code, obs_date, value.
 
     The first line of each file is discarded; unparsable dates or numbers
-    become null and their rows are dropped.  A folder without files gives an
+    become null and their rows are dropped; ``12,5`` is 12.5, quoted or not.  A folder without files gives an
     empty table.
     """
     try:
@@ -46,7 +47,8 @@ def read_legacy_csv(spark: SparkSession, folder: str) -> DataFrame:
         return spark.createDataFrame([], "entity_code string, obs_date date, value double")
     text_date = F.trim(F.col("obs_text"))
     obs_date = F.coalesce(F.try_to_date(text_date, "yyyy-MM-dd"), F.try_to_date(text_date, "dd/MM/yyyy"))
-    number = F.regexp_replace(F.regexp_replace(F.col("value_text"), r"\s", ""), ",", ".").try_cast("double")
+    text = F.regexp_replace(F.concat_ws(",", "value_text", "decimals", "surplus"), r"[\s\u00A0]", "")
+    number = F.when(text.rlike(r"^[+-]?[0-9]+([.,][0-9]*)?$"), F.regexp_replace(text, ",", ".")).try_cast("double")
     return raw.select(
         F.regexp_extract("__file", r"([^/]+)/[^/]+$", 1).alias("entity_code"),
         obs_date.alias("obs_date"),

@@ -60,7 +60,7 @@ def test_batches_equal_rebuild_any_order_and_resume(spark, inputs, scratch):
     got = MG.merge_batches(spark, valid, state, months_per_commit=5)  # resumes after the stop
     assert rows_of(got) == want
     assert rows_of(MG.merge_batches(spark, valid, state, months_per_commit=5)) == want  # rerun skips all
-    months = sorted(r[0] for r in spark.read.parquet(f"{state}/deliveries").select("load_month").distinct().collect())
+    months = sorted(r[0] for r in MG.stage_deliveries(valid).select("load_month").distinct().collect())
     random.Random(1).shuffle(months)
     other = MG.merge_batches(spark, valid, str(scratch / "merge_b"), months_per_commit=7, order=months)
     assert rows_of(other) == want

@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import date
+
 import pytest
 
+from macropanel.plans.observations import resample_quarterly
+from macropanel.plans.workbooks import row_series
+from macropanel.settings import RowLayout
 from macropanel.operators.align import align_left, outer_align, select_catalog, sort_periods
 from macropanel.sources.csv_files import read_series_csv
 
@@ -65,3 +71,21 @@ def test_non_numeric_cell_rejects_entity(spark):
     kept = D.monetary_survey(cells).collect()
     assert {r.entity_code for r in kept} == {"A"} and len(kept) == 2
     assert kept[0].m2 == 3.001 or kept[0].m2 == 3.002
+
+
+def test_quarterly_means_keep_small_and_large_values(spark):
+    rows = [("A", 2e-7), ("A", 4e-7), ("B", 2e18), ("B", 4e18), ("C", 1.23456789), ("C", 1.23456789)]
+    days = [date(2020, 1, 1 + i) for i in range(len(rows))]
+    current = spark.createDataFrame([(1, c, d, v) for (c, v), d in zip(rows, days)], "entity_id long, series_code string, obs_date date, value double")
+    catalog = spark.createDataFrame([(c, "D", "mean", c, "x", 1.0) for c in "ABC"],
+                                    "series_code string, frequency string, method string, column_name string, unit string, divisor double")
+    got = {r.series_code: r.value for r in resample_quarterly(current.repartition(3), catalog).collect()}
+    assert got == {"A": (2e-7 + 4e-7) / 2, "B": 3e18, "C": 1.23456789}
+
+
+def test_row_series_keeps_sheets_apart(spark):
+    layout = RowLayout("f.xlsx", 0, 1, ((1, "x"),))
+    cells = [("workbooks/E1/2024-01-01/f.xlsx", s, r, 1, t) for s, v in (("one", "5"), ("two", "7")) for r, t in ((0, "2020T1"), (1, v))]
+    df = spark.createDataFrame(cells, "path string, sheet string, row int, col int, text string")
+    assert sorted(r.value for r in row_series(df, layout).collect()) == [5.0, 7.0]
+    assert [r.value for r in row_series(df, replace(layout, sheet="two")).collect()] == [7.0]

@@ -57,12 +57,12 @@ def test_legacy_csv(spark, scratch):
     folder = scratch / "legacy" / "E1"
     folder.mkdir(parents=True)
     # Made-up legacy file: Latin-1 title line, then date,value rows.
-    text = "Réserves (millions)\r\n2008-01-31,10\r\n2008-03-31,12,5\r\n15/02/2008,13\r\nbad,1\r\n2008-05-31,n.d.\r\n"
+    text = "Réserves (millions)\r\n2008-01-31,10\r\n2008-03-31,12,5\r\n2008-06-30,1,2,3\r\n15/02/2008,13\r\nbad,1\r\n2008-05-31,n.d.\r\n"
     (folder / "old.csv").write_bytes(text.encode("latin-1"))
     rows = read_legacy_csv(spark, str(scratch / "legacy"))
     assert rows.count() == 3
     q = {(r.entity_code, r.period): r.value for r in quarter_last(rows).collect()}
-    assert q == {("E1", 2008 * 4): 12.0}
+    assert q == {("E1", 2008 * 4): 12.5}
     assert read_legacy_csv(spark, str(scratch / "no_such_folder")).count() == 0
 
 
