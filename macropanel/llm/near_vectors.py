@@ -191,7 +191,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, id_column: s
     copies = scratch.keep(valid.join(weighted.select("vector", F.col("id").alias("first_id")), "vector").select("id", "first_id"), "copies")
     largest = F.array_max(F.transform("vector", F.abs))
     packed = pack_blocks(weighted.select("id", F.concat(F.transform("vector", lambda x: x / largest), F.array(F.col("weight").cast("double"))).alias("vector"))
-                         .repartition(F.xxhash64("id")), BLOCK_ROWS)
+                         .repartition(F.xxhash64("id")).coalesce(1 + weighted.count() // BLOCK_ROWS), BLOCK_ROWS)
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

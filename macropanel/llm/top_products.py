@@ -79,7 +79,8 @@ def top_products(vectors: DataFrame, is_query, k: int = 5, scale: float = 256.0,
              .select(F.col(id_column).alias("id"), is_query.alias("asks"),
                      F.transform(vector_column, lambda x: F.floor(x.cast("double") * scale).cast("double")).alias("vector")))
     length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    candidates = scratch.keep(pack_blocks(whole.withColumn("length", length).repartitionByRange(F.desc("length")).sortWithinPartitions(F.desc("length")),
+    candidates = scratch.keep(pack_blocks(whole.withColumn("length", length).repartitionByRange(F.desc("length")).sortWithinPartitions(F.desc("length"))
+                                          .coalesce(1 + whole.count() // CANDIDATE_ROWS),
                                           CANDIDATE_ROWS), "candidates")
     queries = scratch.keep(pack_blocks(whole.filter("asks").coalesce(4), QUERY_ROWS), "queries")
 
