@@ -113,9 +113,10 @@ class CoTrained:
 
     @classmethod
     def fit(cls, views: list[np.ndarray], labels: np.ndarray) -> CoTrained:
-        """``labels``: 1 good, 0 bad, -1 unknown.  A fifth of the labelled rows is kept apart for calibration."""
+        """``labels``: 1 good, 0 bad, -1 unknown.  A fifth of each kind is kept apart for calibration."""
         known = np.flatnonzero(labels >= 0)
-        apart, learn = known[::5], np.setdiff1d(known, known[::5])
+        apart = np.concatenate([np.flatnonzero(labels == kind)[::5] for kind in (0, 1)])
+        learn = np.setdiff1d(known, apart)
         if any(len(np.unique(labels[part])) < 2 for part in (apart, learn)):
             return cls()
         pool = np.flatnonzero(labels < 0)
