@@ -124,7 +124,8 @@ def possible_pairs(pairs: DataFrame, profile: DataFrame) -> DataFrame:
 
 
 def similar_pairs(pairs: DataFrame, given: DataFrame, scratch: Scratch, name: str) -> DataFrame:
-    """(a, b, near) for the written table ``pairs``: whether the sets overlap in four fifths of their union.
+    """(a, b, near) for the written table ``pairs``: whether the sets overlap in four fifths of their union,
+    that is in at least 4/9 of their sizes' sum.
 
     Only the documents in ``pairs`` have their sets built and moved.
     """
@@ -135,24 +136,13 @@ def similar_pairs(pairs: DataFrame, given: DataFrame, scratch: Scratch, name: st
             batch = batch.filter(pa.array(wanted.may_hold(batch.column("key").to_numpy())))
             for part in slices(batch):
                 bounds, hashes = shingle_sets(part.column("text"))
-                raw = hashes.astype("<u8").tobytes()
-                grams = [raw[8 * a:8 * b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
-                yield pa.RecordBatch.from_arrays([part.column("doc"), pa.array(grams, pa.binary())], ["doc", "grams"])
+                grams = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(hashes.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([part.column("doc"), grams], ["doc", "grams"])
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            near = []
-            for one, two in zip(batch.column("one"), batch.column("two")):
-                both = np.concatenate([np.frombuffer(side.as_buffer(), "<u8") for side in (one, two)])
-                both.sort()
-                common = int((both[1:] == both[:-1]).sum())
-                near.append(100 * common >= 80 * (len(both) - common))
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(near, pa.bool_())], ["a", "b", "near"])
-
-    sets = scratch.keep(given.mapInArrow(collect, "doc long, grams binary"), f"{name}_sets")
+    sets = scratch.keep(given.mapInArrow(collect, "doc long, grams array<long>"), f"{name}_sets")
     compared = (pairs.join(sets.select(F.col("doc").alias("a"), F.col("grams").alias("one")), "a")
                 .join(sets.select(F.col("doc").alias("b"), F.col("grams").alias("two")), "b")
-                .select("a", "b", "one", "two").mapInArrow(compare, "a long, b long, near boolean"))
+                .select("a", "b", F.expr("9 * size(array_intersect(one, two)) >= 4 * (size(one) + size(two))").alias("near")))
     compared = scratch.keep(compared, name)
     scratch.drop(f"{name}_sets")
     return compared
