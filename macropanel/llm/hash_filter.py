@@ -47,7 +47,7 @@ class HashFilter:
         parts = (hashes.select(column.alias("hash")).filter("hash is not null")
                  .repartition(1 << SLICE_BITS, F.shiftrightunsigned("hash", 64 - SLICE_BITS)).mapInArrow(build, "slice int, bits binary"))
         whole = np.zeros(8 * width << SLICE_BITS - 3, np.uint8)
-        for row in parts.toLocalIterator():
+        for row in parts.collect():
             whole[row.slice * width:(row.slice + 1) * width] |= np.frombuffer(row.bits, np.uint8)
         self.bits, self.sent = bits, hashes.sparkSession.sparkContext.broadcast(whole)
 

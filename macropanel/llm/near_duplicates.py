@@ -188,7 +188,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     seen = np.zeros((COUNTER_SLICES, (1 << COUNTER_BITS) // COUNTER_SLICES), np.int64)
     counted = summary.filter("slice is not null").select("slice", "counts").repartition(COUNTER_SLICES, "slice")
-    for row in counted.mapInArrow(add_up, "slice int, counts binary").toLocalIterator():
+    for row in counted.mapInArrow(add_up, "slice int, counts binary").collect():  # 8 MB, whatever the corpus
         seen[row.slice] = np.frombuffer(row.counts, np.int64)
     # One flag per counter: a fixed 1 MB, whatever the corpus.
     crowded = docs.sparkSession.sparkContext.broadcast(seen.ravel() > FREQUENT * max(seen.mean(), 2))

@@ -22,9 +22,11 @@ def test_components_equal_union_find(spark):
     for a, b in links:
         if a != b:
             parent[max(root(a), root(b))] = min(root(a), root(b))
-    got = connected_components(spark.createDataFrame(links, "a long, b long"), Scratch(spark, "test")).collect()
-    assert len(got) == len({r.node for r in got})
-    assert {r.node: r.component for r in got} == {x: root(x) for x in list(parent)}
+    for links_per_task in (100, 250_000):
+        table = spark.createDataFrame(links, "a long, b long").repartition(7)
+        got = connected_components(table, Scratch(spark, "test"), links_per_task=links_per_task).collect()
+        assert len(got) == len({r.node for r in got})
+        assert {r.node: r.component for r in got} == {x: root(x) for x in list(parent)}
 
 
 def test_no_links(spark):
