@@ -10,12 +10,16 @@ the result, except the few jobs whose contract is to fail on empty input.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macropanel.plans import composites as C
 from macropanel.plans import datasets as D
+from macropanel.plans import estimates as ES
 from macropanel.plans import feeds as FD
 from macropanel.plans import model as M
 from macropanel.plans import observations as O
@@ -30,6 +34,8 @@ from macropanel.sources import tables as T
 
 log = logging.getLogger(__name__)
 
+YEAR_ENDS = tuple(date(year, 12, 31) for year in range(2010, 2025))
+
 
 # Shared inputs -----------------------------------------------------------------
 
@@ -202,6 +208,12 @@ def resample_by_catalog(spark: SparkSession, root: str) -> DataFrame:
     return O.labelled(resampled(spark, root)).select("entity_id", "series_code", "date", "value", "n_obs")
 
 
+def vintage_panel(spark: SparkSession, root: str, vintages: Sequence[date] = YEAR_ENDS) -> DataFrame:
+    """Every quarterly series as it was known at past dates, beside its value today."""
+    obs, cat, ent = _obs_inputs(spark, root)
+    return O.vintage_panel(O.valid_observations(obs, cat, ent), cat, vintages)
+
+
 def quarter_end_values(spark: SparkSession, root: str) -> DataFrame:
     return P.quarter_end_values(current(spark, root), T.series_catalog(spark, root))
 
@@ -512,6 +524,41 @@ def model_readiness(spark: SparkSession, root: str) -> DataFrame:
     return M.model_readiness(Workspace(spark, root).features())
 
 
+def global_panel_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How complete each theme of the global panel is, per entity."""
+    return M.panel_theme_coverage(Workspace(spark, root).global_panel())
+
+
+def output_gap_check(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the output gap that the models read is stationary, per entity."""
+    return M.output_gap_check(Workspace(spark, root).features())
+
+
+def nk_equations(spark: SparkSession, root: str) -> DataFrame:
+    """Demand, price and policy-rate equations estimated for every entity."""
+    return ES.structural_equations(nk_dataset(spark, root))
+
+
+def bvar_coefficients(spark: SparkSession, root: str, tightness: float = 0.2) -> DataFrame:
+    """Bayesian vector autoregression estimated for every entity."""
+    return ES.vector_autoregression(bvar_dataset(spark, root), tightness)
+
+
+def export_model_inputs(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the model datasets as headed CSV, one folder each under ``out_dir``, and return every number the files hold."""
+    out = (out_dir or scratch_folder(spark, "model_inputs")).rstrip("/")
+    features = Workspace(spark, root).features()
+    datasets = {"model_features": features.drop("period")} | {f"{m}_dataset": M.model_subset(features, m) for m in M.MODEL_INPUTS}
+    held = []
+    for name, df in datasets.items():
+        df.write.mode("overwrite").option("header", True).csv(f"{out}/{name}")
+        read = spark.read.schema(df.schema).option("header", True).option("enforceSchema", False).csv(f"{out}/{name}")
+        numbers = [F.col(c).cast("double").alias(c) for c in df.columns if c not in ("entity_code", "date")]
+        held.append(read.select(F.lit(name).alias("dataset"), "entity_code", "date", *numbers)
+                    .unpivot(["dataset", "entity_code", "date"], None, "column_name", "value"))
+    return reduce(DataFrame.unionByName, held)
+
+
 def written_datasets(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The quarterly datasets the refresh writes, by name, each materialised."""
     ws = Workspace(spark, root)

@@ -134,6 +134,52 @@ def model_readiness(features: DataFrame, settings: Settings = DEFAULT) -> DataFr
     return out
 
 
+#: Themes of the global panel in their fixed order, with the columns that count for each.
+PANEL_THEMES = (
+    ("activity", ("gdp_current", "gdp_real", "gdp_growth", "deflator_yoy")),
+    ("prices", ("ipc_index", "inflation", "delta_inflation", "zone_inflation")),
+    ("money", ("m2", "m2_growth", "credit", "credit_growth", "credit_m2_ratio", "net_foreign_assets")),
+    ("public_finance", ("gov_revenue_hd", "gov_spending", "fiscal_balance", "oil_revenue", "oil_revenue_share")),
+    ("reserves", ("fx_reserves", "dlog_fx_reserves", "reserves_scaled", "dlog_reserves_scaled")),
+    ("policy_rate", ("policy_rate", "delta_policy_rate")),
+    ("markets", ("fx_usd", "fx_eur", "oil_price", "volatility", "bond_yield", "cds_spread")),
+    ("dummies", ("dummy_2016q4", "dummy_covid")),
+    ("external_balance", ("current_account_pct_gdp", "delta_current_account", "trade_openness", "log_exports")),
+)
+
+
+def panel_theme_coverage(panel: DataFrame) -> DataFrame:
+    """Per entity and theme: null cells, share of filled cells and a status.  A column that the panel lacks counts as null."""
+    nulls = {
+        theme: sum((F.count_if(F.col(c).isNull()) if c in panel.columns else F.count(F.lit(1)) for c in columns), F.lit(0))
+        for theme, columns in PANEL_THEMES
+    }
+    counted = panel.groupBy("entity_code").agg(F.count(F.lit(1)).alias("n"), *[n.cast("bigint").alias(t) for t, n in nulls.items()])
+    themes = F.array(*[
+        F.struct(F.lit(i).alias("position"), F.lit(t).alias("theme"), F.col(t).alias("null_cells"), (F.col("n") * len(c)).alias("cells"))
+        for i, (t, c) in enumerate(PANEL_THEMES, 1)
+    ])
+    share = (F.col("cells") - F.col("null_cells")) * 100.0 / F.col("cells")
+    status = F.when(share == 0, "ABSENT").when(share >= 90, "OK").when(share >= 50, "PARTIEL").otherwise("INCOMPLET")
+    return counted.select("entity_code", F.inline(themes)).select(
+        "entity_code", "position", "theme", "null_cells", round_half_even(share, 1).alias("share"), status.alias("status")
+    )
+
+
+TURNING_POINTS = ("2016-Q4", "2020-Q2", "2022-Q4")
+
+
+def output_gap_check(features: DataFrame) -> DataFrame:
+    """Unit-root verdict of each entity's output gap, and the gap at known turning points."""
+    gaps = features.select("entity_code", "period", "date", "gdp_gap_hp").withColumn("__prev", diag.previous_known("gdp_gap_hp", E))
+    at = [F.max(F.when(F.col("date") == q, F.col("gdp_gap_hp"))).alias(f"gap_{q.replace('-', '').lower()}") for q in TURNING_POINTS]
+    tested = gaps.groupBy(*E).agg(*diag.pair_aggregates("gdp_gap_hp", "__prev"), *at).withColumn("stat", diag.dickey_fuller_stat())
+    return tested.select(
+        "entity_code", F.col("__n").cast("int").alias("n_obs"), "stat", diag.unit_root_verdict(F.col("stat")).alias("verdict"),
+        *[f"gap_{q.replace('-', '').lower()}" for q in TURNING_POINTS],
+    )
+
+
 def dataset_profile(datasets: Mapping[str, DataFrame]) -> DataFrame:
     """Per dataset: rows, columns, first and last quarter label, null cells in
     its double columns."""

@@ -11,7 +11,10 @@ in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macropanel.functions.periods import date_period, period_label
@@ -161,6 +164,36 @@ def resample_by_catalog(obs: DataFrame, catalog: DataFrame, entities: DataFrame,
     return resample_quarterly(clean_current(obs, catalog, entities, settings), catalog)
 
 
+def vintage_panel(valid: DataFrame, catalog: DataFrame, vintages: Sequence[date]) -> DataFrame:
+    """Quarterly values as they were known at the end of each vintage day, beside today's.
+
+    A value known since one vintage stands until a later delivery replaces it,
+    so a quarter is computed only for the vintages that changed it and then
+    repeated up to the next change.  The one shuffle is by series and quarter.
+    """
+    quarter, days = ["entity_id", "series_code", "period"], sorted(set(vintages))
+    now = len(days)  # stands for all deliveries, however late
+    known = F.array(*[F.lit(d) for d in days])
+    rules = feed_catalog(catalog).filter(F.col("method").isin(*RESAMPLE_METHODS)).select("series_code", "method")
+    since = F.size(F.filter(known, lambda d: d < F.to_date("loaded_at")))
+    dealt = valid.withColumns({"period": date_period(F.col("obs_date")), "since": since}).repartition(*quarter)
+    states = dealt.groupBy(*quarter, "obs_date", "since").agg(_winner()).select(*quarter, "obs_date", "since", F.col("__w.value").alias("value"))
+    until = F.coalesce(F.lead("since").over(Window.partitionBy(*quarter, "obs_date").orderBy("since")), F.lit(now + 1))
+    changes = F.collect_set("since").over(Window.partitionBy(*quarter))
+    states = states.select("*", until.alias("until"), changes.alias("changes"))
+    standing = F.filter("changes", lambda c: (c >= F.col("since")) & (c < F.col("until")))
+    values = states.withColumn("at", F.explode(standing)).groupBy(*quarter, "at").agg(
+        mean_by_date("value", "obs_date").alias("mean"), F.max_by("value", "obs_date").alias("last"), F.count(F.lit(1)).cast("int").alias("n_obs")
+    ).join(rules, "series_code").withColumn("value", F.when(F.col("method") == "mean", F.col("mean")).otherwise(F.col("last")))
+    in_order = Window.partitionBy(*quarter).orderBy("at")
+    final = F.last("value").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    spans = values.select("*", final.alias("final_value"), F.coalesce(F.lead("at").over(in_order), F.lit(now)).alias("next")).filter(F.col("at") < now)
+    return spans.select(
+        F.explode(F.slice(known, F.col("at") + 1, F.col("next") - F.col("at"))).alias("vintage"),
+        "entity_id", "series_code", period_label(F.col("period")).alias("date"), "value", "n_obs", "final_value",
+    )
+
+
 def series_panel(resampled: DataFrame) -> DataFrame:
     """Quarterly series placed on every quarter of their own first..last range.
 
