@@ -31,6 +31,8 @@ from macropanel.streaming import current as ST
 from macropanel.settings import COLUMN_LAYOUTS, ROW_LAYOUTS
 from macropanel.sources import annual as A
 from macropanel.sources import tables as T
+from macropanel.sources.legacy import decode_legacy, splice_legacy_reserves
+from macropanel.sources.workbooks import decode_workbooks
 
 log = logging.getLogger(__name__)
 
@@ -372,6 +374,17 @@ def workbook_release_revisions(spark: SparkSession, root: str) -> DataFrame:
     return WB.release_revisions(T.sheet_cells(spark, root), ROW_LAYOUTS)
 
 
+def ingest_workbook_files(spark: SparkSession, root: str) -> DataFrame:
+    """Cells of all delivered workbooks; an unreadable file gives a row with its error."""
+    return decode_workbooks(T.source_files(spark, root, ".xlsx"))
+
+
+def read_legacy_reserves(spark: SparkSession, root: str) -> DataFrame:
+    """Quarterly reserves from the old monthly files, continued by the workbooks."""
+    legacy = decode_legacy(T.source_files(spark, root, "reserves_monthly.csv"))
+    return splice_legacy_reserves(legacy, D.fx_reserves(T.sheet_cells(spark, root), keep_period=True)).drop("period")
+
+
 def consumer_prices(spark: SparkSession, root: str) -> DataFrame:
     cells = T.sheet_cells(spark, root)
     for row in D.consumer_prices_missing_link(cells).collect():

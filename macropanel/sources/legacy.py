@@ -1,6 +1,6 @@
 """Old monthly reserve files (Latin-1 CSV) spliced before the workbook reserves.
 
-A legacy file has a title line, then ``date,value`` rows; files sit in one
+A legacy file has a heading line, then ``date,value`` rows; files sit in one
 folder per entity (``<folder>/<entity_code>/<file>.csv``).  Monthly values are
 brought to quarters by the last non-null value, kept up to the legacy end
 quarter, and followed by the workbook reserves (scaled and rounded) from
@@ -16,50 +16,39 @@ from pyspark.sql.utils import AnalysisException
 from macropanel.functions.numbers import round_half_even
 from macropanel.functions.periods import date_period, label_to_period, period_label
 
-# An unquoted decimal comma puts the decimals in a column of their own.
-LEGACY_SCHEMA = "obs_text string, value_text string, decimals string, surplus string"
+def decode_legacy(files: DataFrame) -> DataFrame:
+    """Rows of legacy files (path, content): entity_code, obs_date, value, line.
 
-
-def _read_raw(spark: SparkSession, folder: str) -> DataFrame:
-    return (
-        spark.read.option("encoding", "ISO-8859-1")
-        .option("header", "true")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.csv")
-        .schema(LEGACY_SCHEMA)
-        .csv(folder)
-        .select("*", F.col("_metadata.file_path").alias("__file"))
-    )
+    The first line of each file is a heading.  Rows without a date or a number
+    are dropped; ``12,5`` is 12.5, quoted or not.
+    """
+    lines = F.split(F.decode("content", "ISO-8859-1"), "\r\n|\r|\n")
+    rows = files.select(F.regexp_extract("path", r"([^/]+)/[^/]+$", 1).alias("entity_code"), F.posexplode(lines).alias("line", "text")).filter("line > 0")
+    day = F.trim(F.translate(F.substring_index("text", ",", 1), '"', ""))
+    number = F.regexp_replace(F.regexp_extract("text", "^[^,]*,(.*)$", 1), r'[\s\u00A0"]', "")
+    return rows.select(
+        "entity_code",
+        F.coalesce(F.try_to_date(day, "yyyy-MM-dd"), F.try_to_date(day, "dd/MM/yyyy")).alias("obs_date"),
+        F.when(number.rlike(r"^[+-]?[0-9]+([.,][0-9]*)?$"), F.translate(number, ",", ".").try_cast("double")).alias("value"),
+        "line",
+    ).filter("obs_date is not null and value is not null")
 
 
 def read_legacy_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows of every legacy CSV under ``folder``: entity_code, obs_date, value.
-
-    The first line of each file is discarded; unparsable dates or numbers
-    become null and their rows are dropped; ``12,5`` is 12.5, quoted or not.  A folder without files gives an
-    empty table.
-    """
+    """Rows of every legacy CSV under ``folder``; none if there is no such folder."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
     try:
-        raw = _read_raw(spark, folder)
+        return decode_legacy(reader.load(folder))
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
-        return spark.createDataFrame([], "entity_code string, obs_date date, value double")
-    text_date = F.trim(F.col("obs_text"))
-    obs_date = F.coalesce(F.try_to_date(text_date, "yyyy-MM-dd"), F.try_to_date(text_date, "dd/MM/yyyy"))
-    text = F.regexp_replace(F.concat_ws(",", "value_text", "decimals", "surplus"), r"[\s\u00A0]", "")
-    number = F.when(text.rlike(r"^[+-]?[0-9]+([.,][0-9]*)?$"), F.regexp_replace(text, ",", ".")).try_cast("double")
-    return raw.select(
-        F.regexp_extract("__file", r"([^/]+)/[^/]+$", 1).alias("entity_code"),
-        obs_date.alias("obs_date"),
-        F.nanvl(number, F.lit(None).cast("double")).alias("value"),
-    ).filter(F.col("obs_date").isNotNull() & F.col("value").isNotNull())
+        return spark.createDataFrame([], "entity_code string, obs_date date, value double, line int")
 
 
 def quarter_last(monthly: DataFrame) -> DataFrame:
-    """Last non-null value of each entity's quarter (by date)."""
-    q = monthly.filter(F.col("value").isNotNull()).withColumn("period", date_period(F.col("obs_date")))
-    return q.groupBy("entity_code", "period").agg(F.max_by("value", "obs_date").alias("value"))
+    """Last value of each entity's quarter by date; of a month entered twice, the later line."""
+    q = monthly.withColumn("period", date_period(F.col("obs_date")))
+    return q.groupBy("entity_code", "period").agg(F.max_by("value", F.struct("obs_date", "line")).alias("value"))
 
 
 def splice_legacy_reserves(
@@ -67,7 +56,7 @@ def splice_legacy_reserves(
     workbook_reserves: DataFrame,
     legacy_end: str = "2008-Q4",
     workbook_start: str = "2009-Q4",
-    divisor: float = 1000.0,
+    divisor: float = 1.0,
 ) -> DataFrame:
     """Legacy quarters up to ``legacy_end`` then workbook reserves from
     ``workbook_start`` (``fx_reserves / divisor`` rounded to 1 decimal).

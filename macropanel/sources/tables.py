@@ -79,6 +79,13 @@ def sheet_cells(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def source_files(spark: SparkSession, root: str, extension: str) -> DataFrame:
+    """Delivered files (path, content) with this extension, in upper or lower case."""
+    df = read_table(spark, root, "source_files")
+    check_columns(df, ("path", "content"), "source_files")
+    return df.select("path", "content").filter(F.lower("path").endswith(extension))
+
+
 def annual_responses(spark: SparkSession, root: str) -> DataFrame:
     df = read_table(spark, root, "annual_responses")
     check_columns(df, ("response_id", "entity_id", "indicator_code", "fetched_at", "body"), "annual_responses")
