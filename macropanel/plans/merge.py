@@ -6,16 +6,17 @@ batch into the stored table gives the same table as a full rebuild, in any
 order of batches, and re-applying a batch changes nothing.
 
 Stored tables are parquet datasets partitioned by ``series_code`` and the year
-of the key's date.  A batch rewrites only the partitions it touches (dynamic
-partition overwrite): feed deliveries describe recent dates, so a monthly batch
-rewrites a few years of each series, never the whole history.  The merged
-partitions are checkpointed before the overwrite, which cuts their lineage
-from the files being replaced and lets a lost executor recompute from the
-checkpoint rather than from half-replaced files.
+of the key's date.  A batch writes the partitions it touches anew, as the next
+version beside the earlier ones: feed deliveries describe recent dates, so a
+monthly batch rewrites a few years of each series, never the whole history.
+Readers take each partition from its newest complete version.  Nothing is
+replaced in place, so a batch stopped halfway changes nothing and is applied
+again by the next run.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ from pyspark.sql.utils import AnalysisException
 
 from macropanel.functions.periods import date_period
 from macropanel.plans.observations import KEY, latest_values, resample_quarterly
-from macropanel.session import Scratch, stage
+from macropanel.session import Scratch
 
 CURRENT_COLUMNS = ("entity_id", "series_code", "obs_date", "value", "loaded_at", "obs_id")
 CURRENT_PARTITIONS = ("series_code", "obs_year")
@@ -32,26 +33,34 @@ QUARTERLY_COLUMNS = ("entity_id", "series_code", "period", "value", "n_obs")
 QUARTERLY_PARTITIONS = ("series_code", "year")
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The parquet dataset at ``path``, or None when nothing was written yet."""
+def _versions(spark: SparkSession, path: str, complete: bool) -> list[int]:
+    """Numbers of the versions at ``path``: all that were begun, or those written to the end."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/version=*{'/_SUCCESS' if complete else ''}")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    folders = [f.getPath().getParent() if complete else f.getPath() for f in found]
+    return [int(folder.getName().removeprefix("version=")) for folder in folders]
+
+
+def read_newest(spark: SparkSession, path: str, partitions: Iterable[str]) -> DataFrame | None:
+    """The stored table, each partition from its newest complete version; None when nothing was written yet."""
+    complete = [f"{path}/version={n}" for n in _versions(spark, path, complete=True)]
+    if not complete:
+        return None
     try:
-        return spark.read.parquet(path)
+        stored = spark.read.option("basePath", path).parquet(*complete)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+        if "UNABLE_TO_INFER_SCHEMA" in str(err):  # only batches without rows so far
             return None
         raise
+    # At most one row per series and year.
+    newest = stored.groupBy(*partitions).agg(F.max("version").alias("version"))
+    return stored.join(F.broadcast(newest), [*partitions, "version"], "left_semi").drop("version")
 
 
-def overwrite_partitions(df: DataFrame, path: str, partitions: Iterable[str]) -> None:
-    """Replace the partitions present in ``df``; others stay as they are."""
-    cols = list(partitions)
-    (
-        df.repartition(*cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*cols)
-        .parquet(path)
-    )
+def write_version(df: DataFrame, path: str, partitions: Iterable[str]) -> None:
+    """Write the partitions in ``df`` as the next version; others keep theirs."""
+    number = 1 + max(_versions(df.sparkSession, path, complete=False), default=0)
+    df.repartition(*partitions).write.partitionBy(*partitions).parquet(f"{path}/version={number}")
 
 
 def _touched_filter(stored: DataFrame, touched: DataFrame, cols: Iterable[str]) -> DataFrame:
@@ -72,7 +81,7 @@ def upsert_current(spark: SparkSession, current_path: str, delivered: DataFrame)
     the keys it touched.
     """
     batch = latest_values(delivered.select(*CURRENT_COLUMNS)).withColumn("obs_year", F.year("obs_date"))
-    stored = read_if_exists(spark, current_path)
+    stored = read_newest(spark, current_path, CURRENT_PARTITIONS)
     if stored is None:
         merged = batch
     else:
@@ -81,7 +90,7 @@ def upsert_current(spark: SparkSession, current_path: str, delivered: DataFrame)
         merged = latest_values(old.unionByName(batch.select(*CURRENT_COLUMNS))).withColumn(
             "obs_year", F.year("obs_date")
         )
-    overwrite_partitions(stage(merged), current_path, CURRENT_PARTITIONS)
+    write_version(merged, current_path, CURRENT_PARTITIONS)
     return batch
 
 
@@ -97,13 +106,13 @@ def upsert_quarters(
     """
     keys = batch.select("entity_id", "series_code", date_period(F.col("obs_date")).alias("period")).distinct()
     years = batch.select("series_code", "obs_year").distinct()
-    current = _touched_filter(spark.read.parquet(current_path), years, CURRENT_PARTITIONS)
+    current = _touched_filter(read_newest(spark, current_path, CURRENT_PARTITIONS), years, CURRENT_PARTITIONS)
     rows = current.withColumn("period", date_period(F.col("obs_date"))).join(
         keys, ["entity_id", "series_code", "period"], "left_semi"
     )
     fresh = resample_quarterly(rows.select(*CURRENT_COLUMNS), catalog)
     fresh = fresh.withColumn("year", (F.col("period") / 4).cast("int"))
-    stored = read_if_exists(spark, quarterly_path)
+    stored = read_newest(spark, quarterly_path, QUARTERLY_PARTITIONS)
     if stored is None:
         merged = fresh
     else:
@@ -112,15 +121,17 @@ def upsert_quarters(
             keys, ["entity_id", "series_code", "period"], "left_anti"
         )
         merged = old.select(*QUARTERLY_COLUMNS, "year").unionByName(fresh.select(*QUARTERLY_COLUMNS, "year"))
-    overwrite_partitions(stage(merged), quarterly_path, QUARTERLY_PARTITIONS)
+    write_version(merged, quarterly_path, QUARTERLY_PARTITIONS)
 
 
-def read_current(spark: SparkSession, current_path: str) -> DataFrame:
-    return spark.read.parquet(current_path).select(*CURRENT_COLUMNS)
+def read_current(spark: SparkSession, current_path: str) -> DataFrame | None:
+    stored = read_newest(spark, current_path, CURRENT_PARTITIONS)
+    return None if stored is None else stored.select(*CURRENT_COLUMNS)
 
 
-def read_quarterly(spark: SparkSession, quarterly_path: str) -> DataFrame:
-    return spark.read.parquet(quarterly_path).select(*QUARTERLY_COLUMNS)
+def read_quarterly(spark: SparkSession, quarterly_path: str) -> DataFrame | None:
+    stored = read_newest(spark, quarterly_path, QUARTERLY_PARTITIONS)
+    return None if stored is None else stored.select(*QUARTERLY_COLUMNS)
 
 
 # Replaying load-time batches ---------------------------------------------------
@@ -139,10 +150,13 @@ def stage_deliveries(valid: DataFrame) -> DataFrame:
 
 def applied_batches(spark: SparkSession, ledger_path: str) -> set[int]:
     """Batch ids (load months) already merged, from the ledger."""
-    ledger = read_if_exists(spark, ledger_path)
-    if ledger is None:
-        return set()
-    return {r["load_month"] for r in ledger.select("load_month").distinct().collect()}
+    try:
+        ledger = spark.read.schema("load_month int").parquet(ledger_path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return set()
+        raise
+    return {r["load_month"] for r in ledger.distinct().collect()}
 
 
 def record_batches(spark: SparkSession, ledger_path: str, months: list[int]) -> None:
@@ -183,7 +197,7 @@ def merge_batches(
         upsert_current(spark, current_path, staged.filter(F.col("load_month").isin(*group)))
         record_batches(spark, ledger_path, group)
         commits += 1
-    return read_current(spark, current_path) if read_if_exists(spark, current_path) is not None else None
+    return read_current(spark, current_path)
 
 
 __all__ = [

@@ -66,6 +66,20 @@ def test_batches_equal_rebuild_any_order_and_resume(spark, inputs, scratch):
     assert rows_of(other) == want
 
 
+def test_stopped_batch_loses_nothing_and_new_months_arrive(spark, inputs, scratch):
+    obs, cat, ent = inputs
+    valid = O.valid_observations(obs, cat, ent)
+    early, state = valid.filter("loaded_at < '2011-01-01'"), scratch / "merge_c"
+    want = rows_of(O.current_values(early))
+    assert rows_of(MG.merge_batches(spark, early, str(state))) == want
+    # A stop halfway leaves a version without its end mark; these rows are made up.
+    current = str(state / "current")
+    MG.write_version(early.select(*MG.CURRENT_COLUMNS).withColumns({"value": F.lit(-1.0), "obs_year": F.year("obs_date")}), current, MG.CURRENT_PARTITIONS)
+    max(state.glob("current/version=*")).joinpath("_SUCCESS").unlink()
+    assert rows_of(MG.read_current(spark, current)) == want
+    assert rows_of(MG.merge_batches(spark, valid, str(state))) == rows_of(O.current_values(valid))
+
+
 def test_streams_equal_batch_results(spark, inputs, scratch):
     obs, cat, ent = inputs
     landing = str(scratch / "landing")
