@@ -5,13 +5,15 @@ Both start from the labelled documents.  In each round a view labels the
 unlabelled documents it is surest about, and the other view learns from them.
 At the end each view is calibrated on labelled documents kept apart, and a
 last small model weighs the two, so that a view that knows little says little.
-The models are fitted on a bounded sample; every document is scored.
+All unlabelled documents take part in every round: tasks add up what the fits
+need of them, and only these sums reach the driver.  Labelled documents beyond
+a bound are left out of the fits.  Every document is scored.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,10 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macropanel.llm.words import raw_text, slices, split_words
+from macropanel.session import Scratch
 from macropanel.sources.tables import read_table
 
 LABELLED_ROWS = 20_000
-POOL_ROWS = 20_000
 ROUNDS = 4
 SURE = 0.97
 METADATA_BUCKETS = 32
@@ -79,19 +81,30 @@ class Logistic:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> Logistic:
-        mean, scale = x.mean(0), x.std(0) + 1e-6
-        z = np.column_stack([np.clip((x - mean) / scale, -20, 20), np.ones(len(x))])
-        weights, ridge = np.zeros(z.shape[1]), np.full(z.shape[1], penalty)
+    def start(cls, spread: np.ndarray) -> Logistic:
+        """A model without knowledge for rows of this ``spread``."""
+        (*total, count), (*squares, _) = spread
+        mean = np.array(total) / count
+        return cls(mean, np.sqrt(np.maximum(np.array(squares) / count - mean ** 2, 0)) + 1e-6, np.zeros(len(mean) + 1))
+
+    @classmethod
+    def fit(cls, x: np.ndarray, y: np.ndarray) -> Logistic:
+        return fit_together([x], [y])[0]
+
+    def slope(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """Gradient of the log likelihood, and below it the curvature matrix; those of parts of the rows add up."""
+        z = np.column_stack([np.clip((x - self.mean) / self.scale, -20, 20), np.ones(len(x))])
+        p = chance(np.clip(z @ self.weights, -30, 30))
+        return np.vstack([z.T @ (y - p), (z * np.maximum(p * (1 - p), 1e-4)[:, None]).T @ z])
+
+    def climb(self, slope: np.ndarray, penalty: float = 1.0) -> float:
+        """Take one Newton step and return its length."""
+        ridge = np.full(len(self.weights), penalty)
         ridge[-1] = 1e-3
-        for _ in range(30):
-            p = 1 / (1 + np.exp(-np.clip(z @ weights, -30, 30)))
-            curve = (z * np.maximum(p * (1 - p), 1e-4)[:, None]).T @ z + np.diag(ridge)
-            step = np.linalg.solve(curve, z.T @ (y - p) - ridge * weights)
-            weights = weights + step * min(1.0, 5 / max(np.abs(step).max(), 1e-9))
-            if np.abs(step).max() < 1e-6:
-                break
-        return cls(mean, scale, weights)
+        step = np.linalg.solve(slope[1:] + np.diag(ridge), slope[0] - ridge * self.weights)
+        longest = np.abs(step).max()
+        self.weights = self.weights + step * min(1.0, 5 / max(longest, 1e-9))
+        return longest
 
     def odds(self, x: np.ndarray) -> np.ndarray:
         """Log odds of good quality."""
@@ -103,6 +116,31 @@ def chance(odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-odds))
 
 
+def spread(x: np.ndarray) -> np.ndarray:
+    """Sums and sums of squares of the columns, each followed by the number of rows; those of parts of the rows add up."""
+    return np.column_stack([[x.sum(0), (x ** 2).sum(0)], [len(x)] * 2])
+
+
+#: From a view's number, its rows and their labels to sums over the rows.
+Measure = Callable[[int, np.ndarray, np.ndarray], np.ndarray]
+#: Applies a measure to rows held elsewhere and returns their sums for each view.
+Elsewhere = Callable[[Measure], list[np.ndarray]]
+
+
+def fit_together(views: list[np.ndarray], labels: list[np.ndarray], elsewhere: Elsewhere | None = None) -> list[Logistic]:
+    """One model per view, fitted on the rows given and on those held ``elsewhere``."""
+
+    def total(measure: Measure) -> list[np.ndarray]:
+        here = [measure(i, x, y) for i, (x, y) in enumerate(zip(views, labels))]
+        return here if elsewhere is None else [a + b for a, b in zip(here, elsewhere(measure))]
+
+    models = [Logistic.start(s) for s in total(lambda i, x, y: spread(x))]
+    for _ in range(30):
+        if max([m.climb(s) for m, s in zip(models, total(lambda i, x, y: models[i].slope(x, y)))]) < 1e-6:
+            break
+    return models
+
+
 @dataclass
 class CoTrained:
     """Both views, their calibrations and the model that combines them; no views: everything is kept."""
@@ -112,24 +150,19 @@ class CoTrained:
     combined: Logistic | None = None
 
     @classmethod
-    def fit(cls, views: list[np.ndarray], labels: np.ndarray) -> CoTrained:
-        """``labels``: 1 good, 0 bad, -1 unknown.  A fifth of each kind is kept apart for calibration."""
-        known = np.flatnonzero(labels >= 0)
+    def fit(cls, views: list[np.ndarray], labels: np.ndarray, pool: Callable[[list[Logistic]], Elsewhere]) -> CoTrained:
+        """``labels``: 1 good, 0 bad.  A fifth of each kind is kept apart for calibration.
+
+        ``pool`` gives, for two models, the unlabelled rows that each is sure about as the other's rows.
+        """
         apart = np.concatenate([np.flatnonzero(labels == kind)[::5] for kind in (0, 1)])
-        learn = np.setdiff1d(known, apart)
+        learn = np.setdiff1d(np.arange(len(labels)), apart)
         if any(len(np.unique(labels[part])) < 2 for part in (apart, learn)):
             return cls()
-        pool = np.flatnonzero(labels < 0)
-        taught = [labels.copy(), labels.copy()]
-        rows = [learn, learn]
+        known = [x[learn] for x in views], [labels[learn]] * len(views)
+        models = fit_together(*known)
         for _ in range(ROUNDS):
-            models = [Logistic.fit(x[r], y[r]) for x, r, y in zip(views, rows, taught)]
-            for teacher, pupil in ((0, 1), (1, 0)):
-                p = chance(models[teacher].odds(views[teacher][pool]))
-                sure = pool[(p >= SURE) | (p <= 1 - SURE)]
-                taught[pupil][sure] = chance(models[teacher].odds(views[teacher][sure])) >= 0.5
-                rows[pupil] = np.concatenate([learn, sure])
-        models = [Logistic.fit(x[r], y[r]) for x, r, y in zip(views, rows, taught)]
+            models = fit_together(*known, pool(models))
         odds = [m.odds(x[apart])[:, None] for m, x in zip(models, views)]
         scaled = [Logistic.fit(o, labels[apart]) for o in odds]
         both = np.column_stack([s.odds(o) for s, o in zip(scaled, odds)])
@@ -143,31 +176,63 @@ class CoTrained:
         return [*map(chance, odds), chance(self.combined.odds(np.column_stack(odds)))]
 
 
-INPUT = ("doc_id", "text", "source", "lang", "n_chars")
+VIEWS = ("content", "metadata")
+
+
+def _lists(rows: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * rows.shape[1], pa.int32()), pa.array(rows.ravel()))
+
+
+def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    flat = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
+    return flat.flatten().to_numpy(zero_copy_only=False).reshape(len(flat), -1)
+
+
+def taught_rows(pool: DataFrame, teachers: list[Logistic]) -> Elsewhere:
+    """The rows of ``pool`` that one view's teacher is sure about, as rows of the other view."""
+
+    def elsewhere(measure: Measure) -> list[np.ndarray]:
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = None
+            for batch in batches:
+                if not batch.num_rows:
+                    continue
+                views = [_matrix(batch.column(c)) for c in VIEWS]
+                told = [chance(t.odds(x)) for t, x in zip(teachers, views)][::-1]
+                sure = [(p >= SURE) | (p <= 1 - SURE) for p in told]
+                part = [measure(i, x[s], p[s] >= 0.5) for i, (x, s, p) in enumerate(zip(views, sure, told))]
+                sums = part if sums is None else [a + b for a, b in zip(sums, part)]
+            if sums is not None:
+                yield pa.RecordBatch.from_arrays([_lists(s.reshape(1, -1)) for s in sums], list(VIEWS))
+
+        sums = pool.select(*VIEWS).mapInArrow(add, "content array<double>, metadata array<double>").toArrow()
+        return [_matrix(sums.column(c)).sum(0).reshape(-1, len(t.weights)) if sums.num_rows else np.zeros(1) for c, t in zip(VIEWS, teachers)]
+
+    return elsewhere
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS, pool_rows: int = POOL_ROWS) -> CoTrained:
-    """Fit the views on at most ``labelled_rows`` labelled and ``pool_rows`` unlabelled documents, chosen by hash."""
+def train_quality(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS) -> CoTrained:
+    """Fit the views on at most ``labelled_rows`` labelled documents, chosen by hash, and on all unlabelled ones."""
     marked = labels.filter("quality is not null").groupBy("doc_id").agg(F.min("quality").cast("int").alias("label"))
-    by_hash = F.xxhash64("doc_id")
-    chosen = marked.orderBy(by_hash, "doc_id").limit(labelled_rows)
-    pool = docs.select("doc_id").join(labels.select("doc_id"), "doc_id", "left_anti").orderBy(by_hash, "doc_id").limit(pool_rows)
-    sample = chosen.union(pool.select("doc_id", F.lit(-1)))
+    chosen = marked.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled_rows)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("label"),
-                                                  pa.array(list(content_features(part.column("text"))), pa.list_(pa.float64())),
-                                                  pa.array(list(metadata_features(part)), pa.list_(pa.float64()))],
-                                                 ["doc_id", "label", "content", "metadata"])
-
-    # The sample's size is bounded by the two parameters, so it may be sent to every task and its features to the driver.
-    rows = (_typed(docs).join(F.broadcast(sample), "doc_id")
-            .mapInArrow(measure, "doc_id long, label int, content array<double>, metadata array<double>").toArrow().sort_by("doc_id"))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), _lists(content_features(part.column("text"))), _lists(metadata_features(part))],
+                                                 ["doc_id", *VIEWS])
+
+    scratch = Scratch(docs.sparkSession, "quality")
+    measured = _typed(docs).mapInArrow(measure, "doc_id long, content array<double>, metadata array<double>")
+    measured = scratch.keep(measured.join(marked, "doc_id", "left"), "measured")
+    # The sample's size is bounded by the parameter, so it may be sent to every task and its features to the driver.
+    rows = measured.join(F.broadcast(chosen), "doc_id", "left_semi").toArrow().sort_by("doc_id")
     if not rows.num_rows:
         return CoTrained()
-    return CoTrained.fit([np.array(rows.column(c).to_pylist()) for c in ("content", "metadata")], rows.column("label").to_numpy())
+    pool = measured.filter("label is null")
+    model = CoTrained.fit([_matrix(rows.column(c)) for c in VIEWS], rows.column("label").to_numpy(), lambda teachers: taught_rows(pool, teachers))
+    scratch.drop("measured")
+    return model
 
 
 def _typed(docs: DataFrame) -> DataFrame:
