@@ -1,8 +1,9 @@
 """Recognition of known licence texts and notices by canonical digests.
 
-A text's canonical form has no case, punctuation or copyright lines, and one
-spelling per word.  Whole texts, and each of their lines, are looked up by the
-digest of that form in a table of known licences.
+A text's canonical form has no case, punctuation or copyright lines, and
+one spelling per word.  Whole texts, and each of their lines and paragraphs, are
+looked up by the digest of that form in a table of known licences: the standard
+texts in the folder ``licence_texts``, short licences, file headers and notices.
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from importlib.resources import files
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +34,6 @@ SPELLINGS = {
     "whilst": "while", "wilful": "willful", "https": "http",
 }
 WORDS = re.compile(r"[^\W_]+")
-COPYRIGHT = re.compile(r"[\W_]*(?:copyright\b(?!\s+(?:notice|holder|owner|law))|©|\(c\)\s)|[\W_]*all rights reserved[\W_]*$", re.IGNORECASE)
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
 The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
@@ -57,11 +59,50 @@ KNOWN = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."), ("CC-BY-4.0", "Licensed under CC BY 4.0."), ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
 )
 
+APACHE_HEADER = (
+    'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at',
+    "http://www.apache.org/licenses/LICENSE-2.0",
+    'Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License.',
+)
+FOUNDATION_HEADER = (
+    'Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements. See the NOTICE file distributed with this work for additional information regarding copyright ownership. The ASF licenses this file to You under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at',
+    *APACHE_HEADER[1:],
+)
+MPL_HEADER = ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",)
+
+
+def gnu_headers() -> Iterator[tuple[str, tuple[str, ...]]]:
+    """(licence, paragraphs) of the file headers that the GNU licences recommend."""
+    for short, name, versions in (("GPL", "General", ("2", "3")), ("LGPL", "Lesser General", ("2.1", "3"))):
+        for version in versions:
+            for thing in ("program", "library", "file", "software"):
+                for terms in (f"either version {version} of the License, or (at your option) any later version.", f"version {version} of the License.", f"version {version}."):
+                    yield f"{short}-{version if '.' in version else version + '.0'}", (
+                        f"This {thing} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} Public License as published by the Free Software Foundation, {terms}",
+                        f"This {thing} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} Public License for more details.",
+                        f"You should have received a copy of the GNU {name} Public License along with this {thing}. If not, see <https://www.gnu.org/licenses/>.")
+
+
+def known_texts() -> Iterator[tuple[str, str]]:
+    """(licence, text) of everything that is recognised; of headers also their first paragraphs alone."""
+    yield from KNOWN
+    for name, header in (("Apache-2.0", APACHE_HEADER), ("Apache-2.0", FOUNDATION_HEADER), ("MPL-2.0", MPL_HEADER), *gnu_headers()):
+        yield from ((name, " ".join(header[:n])) for n in range(1, len(header) + 1))
+    for file in files("macropanel.llm").joinpath("licence_texts").iterdir():
+        name, text = file.name.removesuffix(".txt").split("_")[0], file.read_text("utf-8")
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        # Line breaks may have become spaces, and what follows the terms is often left out.
+        for part in {text, terms, terms + end}:
+            yield from ((name, part), (name, " ".join(part.split())))
+
+
+COPYRIGHT = re.compile(r"[\W_]*(?:copyright\b(?!\s+(?:notice|holder|owner|law))|©|\(c\)\s)|[\W_]*all rights reserved[\W_]*$", re.IGNORECASE)
+
 
-def canonical_line(line: str) -> str:
-    if COPYRIGHT.match(line):
-        return ""
-    return " ".join([SPELLINGS.get(word, word) for word in WORDS.findall(line.lower())])
+def canonical_parts(line: str) -> list[str]:
+    """The line's canonical form, if it has words and isn't a copyright line."""
+    canonical = "" if COPYRIGHT.match(line) else " ".join([SPELLINGS.get(word, word) for word in WORDS.findall(line.lower())])
+    return [canonical] if canonical else []
 
 
 def digest(canonical: str) -> bytes:
@@ -69,19 +110,21 @@ def digest(canonical: str) -> bytes:
 
 
 def text_digests(text: str) -> tuple[bytes | None, list[bytes]]:
-    """Digest of the whole text's canonical form (none if it has no words) and of each distinct line's."""
-    lines = [x for x in map(canonical_line, text.splitlines()) if x]
-    return digest(" ".join(lines)) if lines else None, list({digest(x): None for x in lines})
+    """Digest of the whole text's canonical form (none if it has no words) and of each distinct line's and paragraph's."""
+    lines = [canonical_parts(line) for line in text.splitlines()]
+    parts = [part for line in lines for part in line]
+    paragraphs = [" ".join(part for line in run for part in line) for filled, run in groupby(lines, bool) if filled]
+    return digest(" ".join(parts)) if parts else None, list({digest(x): None for x in (*parts, *paragraphs)})
 
 
-def known_licences(spark: SparkSession, texts=KNOWN) -> DataFrame:
-    rows = {text_digests(text)[0]: name for name, text in texts}
+def known_licences(spark: SparkSession) -> DataFrame:
+    rows = {text_digests(text)[0]: name for name, text in known_texts()}
     return spark.createDataFrame([(bytearray(d), name) for d, name in rows.items()], "digest binary, licence string")
 
 
 def scan_licences(docs: DataFrame, known: DataFrame | None = None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per input row: id, ``digest`` of the whole text (hex), its ``licence`` if
-    known, and ``notices``: licences whose whole known text is one of its lines.
+    known, and ``notices``: licences whose whole known text is one of its lines or paragraphs.
 
     Null and empty texts, and those of copyright lines only, have no digest and
     match nothing; ids that repeat share their notices; other columns are ignored.

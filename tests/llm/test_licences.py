@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from macropanel.llm.licences import ISC, MIT, scan_licences
+import textwrap
+from importlib.resources import files
+
+from macropanel.llm.licences import APACHE_HEADER, ISC, MIT, scan_licences
 
 
 def test_known_texts_and_notices_are_found(documents):
@@ -20,3 +23,24 @@ def test_repeated_ids_and_empty_table(documents):
     docs = documents(["Licensed under CC BY 4.0.", "other"], ids=[4, 4])
     assert [r.notices for r in scan_licences(docs).collect()] == [["CC-BY-4.0"]] * 2
     assert scan_licences(docs.limit(0)).count() == 0
+
+
+def test_standard_texts_are_found(documents):
+    names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0", "CC-BY-SA-4.0"]
+    texts = [files("macropanel.llm").joinpath("licence_texts", f"{name}.txt").read_text("utf-8") for name in names]
+    got = {r.doc_id: r.licence for r in scan_licences(documents(texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == names
+
+
+def test_file_headers_are_notices(documents):
+    """The files and holders are made up for the test."""
+    apache = "\n#\n".join("\n".join(f"# {line}" for line in textwrap.wrap(part, 70)) for part in APACHE_HEADER)
+    gnu = """/*
+ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version 2 of the License, or
+ * (at your option) any later version.
+ */
+int main;"""
+    got = {r.doc_id: r.notices for r in scan_licences(documents([f"# Copyright 2020 A B\n#\n{apache}\nimport os", gnu])).collect()}
+    assert got == {0: ["Apache-2.0"], 1: ["GPL-2.0"]}
