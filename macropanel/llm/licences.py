@@ -1,6 +1,6 @@
 """Recognition of known licence texts and notices by canonical digests.
 
-A text's canonical form has no case, punctuation or copyright lines, and
+A text's canonical form has no case, punctuation or copyright statements, and
 one spelling per word.  Whole texts, and each of their lines and paragraphs, are
 looked up by the digest of that form in a table of known licences: the standard
 texts in the folder ``licence_texts``, short licences, file headers and notices.
@@ -96,13 +96,23 @@ def known_texts() -> Iterator[tuple[str, str]]:
             yield from ((name, part), (name, " ".join(part.split())))
 
 
-COPYRIGHT = re.compile(r"[\W_]*(?:copyright\b(?!\s+(?:notice|holder|owner|law))|©|\(c\)\s)|[\W_]*all rights reserved[\W_]*$", re.IGNORECASE)
+#: First words of licences and notices: where one begins, a copyright holder's name before it ends.
+STARTS = (*(text for _, text in KNOWN), APACHE_HEADER[0], FOUNDATION_HEADER[0], *MPL_HEADER, *(header[0] for _, header in gnu_headers()), "Everyone is permitted to copy")
+OPENINGS = "|".join(sorted({r"[\W_]+".join(WORDS.findall(text)[:3]) for text in STARTS}))
+#: A copyright mark: at a line's start by itself, inside a line or in small letters only with a year or sign.
+MARK = r"""(?:^[\W_]*(?:(?-i:Copyright|COPYRIGHT)\b(?!\W+(?:also\b|notice|holder|owner|law|licen[sc]e|interest|and\b|or\b|in\b|on\b|to\b|(?-i:the)\b|protection|treaty|permission|statement|disclaimer))
+        |(?-i:copyright)\s+(?=\(c\)|©|by\b|.{0,80}?\b(?:19|20)[0-9]{2}\b)|©|\(c\)\s+(?:[0-9]{4}|(?-i:[A-Z])[\w.'&-]*,?(?:\s+(?-i:[A-Z])[\w.'&-]*,?)*\s*$))
+    |(?:\bcopyright\s*(?:\(c\)|©)?|©|\(c\))\s*[\[{<(]?(?:[0-9]{4}|yyyy|year)\b)"""
+#: Its holder: up to a known text, to a sentence's end that more than a few words follow, or to the line's end.
+HOLDER = rf"""(?:.{{0,200}}?(?:(?=\b(?:{OPENINGS})\b)|(?<!\b[A-Z])(?<!\bInc)(?<!\bLtd)(?<!\bCo)(?<!\bCorp)\.(?=\s+(?:\S+\s+){{7}})|\.(?=\s+(?:\S+\s+){{15}})|$))?"""
+SIGNS = re.compile(r"copyright|©|\(c\)|all rights reserved", re.IGNORECASE)
+COPYRIGHT = re.compile(rf"{MARK}{HOLDER}(?:[\W_]*all\ rights\ reserved\b)?|^[\W_]*all\ rights\ reserved[\W_]*$", re.IGNORECASE | re.VERBOSE)
 
 
 def canonical_parts(line: str) -> list[str]:
-    """The line's canonical form, if it has words and isn't a copyright line."""
-    canonical = "" if COPYRIGHT.match(line) else " ".join([SPELLINGS.get(word, word) for word in WORDS.findall(line.lower())])
-    return [canonical] if canonical else []
+    """Canonical forms of what stands before, between and after a line's copyright statements."""
+    parts = (" ".join([SPELLINGS.get(word, word) for word in WORDS.findall(part.lower())]) for part in (COPYRIGHT.split(line) if SIGNS.search(line) else [line]))
+    return [x for x in parts if x]
 
 
 def digest(canonical: str) -> bytes:
@@ -126,7 +136,7 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None, id_column: st
     """One row per input row: id, ``digest`` of the whole text (hex), its ``licence`` if
     known, and ``notices``: licences whose whole known text is one of its lines or paragraphs.
 
-    Null and empty texts, and those of copyright lines only, have no digest and
+    Null and empty texts, and those of copyright statements only, have no digest and
     match nothing; ids that repeat share their notices; other columns are ignored.
     """
     scratch = Scratch(docs.sparkSession, "licences")
