@@ -1,10 +1,11 @@
 """Personal data in texts, and the words that give a person away, in DataFrame operations only.
 
 Addresses and numbers are found by their form.  Other words can reveal the same
-person: a name that mostly appears next to one mail address stands for it.  The
-corpus tells which: for every word near a found value, the share of the word's
-documents that hold the value is compared with the value's share of all
-documents.  Words over both disclosure thresholds are removed as well.
+person: a name that mostly appears in texts with one mail address stands for it.
+The corpus tells which: for every word in a text with a found value, the share of
+the word's documents that hold the value is compared with the value's share of
+all documents.  Words over the disclosure thresholds are removed as well, unless
+they are common words, which are mostly written in small letters.
 """
 
 from __future__ import annotations
@@ -101,28 +102,45 @@ def base_spans(text: Column) -> Column:
 def revealing_terms(docs: DataFrame, scratch: Scratch, contexts: int = CONTEXTS, share: float = SHARE, bits: float = BITS) -> DataFrame:
     """(term): words over the disclosure thresholds for some found value; ``docs`` has doc, text and spans.
 
-    A word counts for a value if it stands near it in at least ``contexts``
-    different surroundings (copies of a text are one), if at least ``share`` of
-    the word's documents hold the value there, and if that is 2**``bits``
-    times the value's share of all documents.
+    A word counts for a value if their common texts show the value in at least
+    ``contexts`` different surroundings (copies of a text are one), and if at
+    least ``share`` of the word's documents hold the value.  It must make
+    the value 2**``bits`` times as likely.  Words mostly in
+    small letters count only if they stand near the value and disclose ``bits``.
     """
+    letters = lambda text: F.array_distinct(F.split(text, r"[^\p{L}]++"))
     values = docs.select("doc", "text", F.explode_outer("spans").alias("span")).filter("span is not null")
     before = F.substring("text", F.greatest(F.col("span.start") - CONTEXT, F.lit(0)) + 1, F.least(F.col("span.start"), F.lit(CONTEXT)))
     near = F.concat(F.regexp_replace(before, r"^\S*+", ""), F.lit(" "),
                     F.regexp_replace(F.substring("text", F.col("span.end") + 1, F.lit(CONTEXT)), r"\S*$", ""))
     values = scratch.keep(values.select("doc", F.substring("text", F.col("span.start") + 1, F.col("span.end") - F.col("span.start")).alias("value"),
-                                        F.lower(near).alias("near")), "values")
-    held = values.groupBy("value").agg(F.count_distinct("doc").alias("value_docs"))
-    terms = (values.select("doc", "value", F.xxhash64("near").alias("context"), F.explode(F.array_distinct(F.regexp_extract_all("near", F.lit(r"\p{L}{3,}+"), F.lit(0)))).alias("term"))
-             .groupBy("value", "term").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("doc").alias("near_docs"))
-             .filter(F.col("contexts") >= contexts).join(held, "value"))
-    terms = scratch.keep(terms, "terms")
-    words = docs.select("doc", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]++"))).alias("term"))
-    spread = words.join(terms.select("term").distinct(), "term").groupBy("term").agg(F.count("*").alias("term_docs"))
-    rows = docs.agg(F.count("*").alias("rows")).first().rows
-    told = F.col("near_docs") / F.col("term_docs")
-    revealing = (terms.join(spread, "term").filter((told >= share) & (F.log2(told / (F.col("value_docs") / F.lit(max(rows, 1)))) >= bits))
-                 .select("term").distinct())
+                                        F.lower(near).alias("near")).distinct(), "values")
+    held = values.groupBy("value").agg(F.count_distinct("doc").alias("value_docs"), F.count_distinct("near").alias("contexts"))
+    values = scratch.keep(values.join(held.filter(F.col("contexts") >= contexts).drop("contexts"), "value"), "held")
+    # Copies of a text are one document here, so that the joins by document don't pair them with each other.
+    texts = docs.select("doc", "text").join(values.select("doc").distinct(), "doc", "left_semi").groupBy("doc").agg(F.first("text").alias("text"))
+    words = scratch.keep(texts.select("doc", F.explode(letters(F.lower("text"))).alias("term")).filter(F.length("term") >= 3), "words")
+
+    def spread(terms: DataFrame, found: Column, name: str) -> DataFrame:
+        return (docs.select("doc", F.explode(found).alias("term")).join(terms.select("term").distinct(), "term")
+                .groupBy("term").agg(F.count_distinct("doc").alias(name)))
+
+    # Words in too many documents for a value's share are dropped before pairs are counted.
+    counted = words.join(spread(words, letters(F.lower("text")), "term_docs"), "term")
+    beside = F.array_contains(F.split("near", r"[^\p{L}]++"), F.col("term"))
+    pairs = (counted.join(values, "doc").filter(F.col("term_docs") * share <= F.col("value_docs"))
+             .groupBy("value", "term", "value_docs", "term_docs")
+             .agg(F.count_distinct("near").alias("contexts"), F.count_distinct("doc").alias("both_docs"),
+                  F.count_distinct(F.when(beside, F.col("near"))).alias("near_contexts"), F.count_distinct(F.when(beside, F.col("doc"))).alias("near_docs"))
+             .filter((F.col("contexts") >= contexts) & (F.col("both_docs") >= share * F.col("term_docs"))))
+    pairs = scratch.keep(pairs, "pairs")
+    rows = docs.agg(F.count_distinct("doc").alias("rows")).first().rows
+    own = F.log2(F.lit(float(max(rows, 1))) / F.col("value_docs"))
+    told = lambda both: own + F.log2(F.col(both) / F.col("term_docs"))
+    small = spread(pairs, F.array_intersect(letters(F.col("text")), letters(F.lower("text"))), "small_docs")
+    name = F.coalesce("small_docs", F.lit(0)) * 2 < F.col("term_docs")
+    beside = (F.col("near_contexts") >= contexts) & (F.col("near_docs") >= share * F.col("term_docs")) & (told("near_docs") >= bits)
+    revealing = pairs.join(small, "term", "left").filter((name & (told("both_docs") >= bits)) | beside).select("term").distinct()
     return scratch.keep(revealing, "revealing")
 
 

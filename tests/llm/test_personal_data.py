@@ -56,3 +56,13 @@ def test_a_name_that_stands_for_an_address_goes(documents):
     assert rows[6] == "Nobody but [term] knows the report"
     assert all(rows[i] == texts[i] for i in range(8, 8 + 480))
     assert rows[len(texts) - 1] == "A copied note by Quimby [email] stays"
+
+
+def test_a_name_far_from_the_address_goes(documents):
+    fill = ["report", "meeting", "budget", "harvest", "garden", "window"]
+    far = " and then the plain text went on" * 4
+    texts = [f"Zorblat wrote{far} of the {w} to kim@corp.example.com about the {w} again" for w in fill]
+    texts += [f"the plain {w} number {i} went on and then wrote of text to about again" for i, w in enumerate(fill * 80)]
+    rows = {r.doc_id: r.text for r in without_personal_data(documents(texts)).collect()}
+    assert rows[0] == texts[0].replace("Zorblat", "[term]").replace("kim@corp.example.com", "[email]")
+    assert all(rows[i] == texts[i] for i in range(6, len(texts)))
