@@ -30,6 +30,8 @@ CONTEXT = 48
 CONTEXTS = 3
 SHARE = 0.5
 BITS = 5.0
+PART = 0.5
+REGULAR = 0.1
 
 
 def _digits(match: Column) -> Column:
@@ -104,8 +106,10 @@ def revealing_terms(docs: DataFrame, scratch: Scratch, contexts: int = CONTEXTS,
 
     A word counts for a value if their common texts show the value in at least
     ``contexts`` different surroundings (copies of a text are one), and if at
-    least ``share`` of the word's documents hold the value.  It must make
-    the value 2**``bits`` times as likely.  Words mostly in
+    least ``share`` of the word's documents hold the value.  It must disclose
+    ``PART`` of the information that the value itself carries.  So that chance
+    doesn't pick rare words, it must also stand in ``REGULAR`` of the value's
+    documents or make the value 2**``bits`` times as likely.  Words mostly in
     small letters count only if they stand near the value and disclose ``bits``.
     """
     letters = lambda text: F.array_distinct(F.split(text, r"[^\p{L}]++"))
@@ -139,8 +143,9 @@ def revealing_terms(docs: DataFrame, scratch: Scratch, contexts: int = CONTEXTS,
     told = lambda both: own + F.log2(F.col(both) / F.col("term_docs"))
     small = spread(pairs, F.array_intersect(letters(F.col("text")), letters(F.lower("text"))), "small_docs")
     name = F.coalesce("small_docs", F.lit(0)) * 2 < F.col("term_docs")
+    regular = (F.col("both_docs") >= REGULAR * F.col("value_docs")) | (told("both_docs") >= bits)
     beside = (F.col("near_contexts") >= contexts) & (F.col("near_docs") >= share * F.col("term_docs")) & (told("near_docs") >= bits)
-    revealing = pairs.join(small, "term", "left").filter((name & (told("both_docs") >= bits)) | beside).select("term").distinct()
+    revealing = pairs.join(small, "term", "left").filter((name & regular & (told("both_docs") >= PART * own)) | beside).select("term").distinct()
     return scratch.keep(revealing, "revealing")
 
 

@@ -66,3 +66,13 @@ def test_a_name_far_from_the_address_goes(documents):
     rows = {r.doc_id: r.text for r in without_personal_data(documents(texts)).collect()}
     assert rows[0] == texts[0].replace("Zorblat", "[term]").replace("kim@corp.example.com", "[email]")
     assert all(rows[i] == texts[i] for i in range(6, len(texts)))
+
+
+def test_a_name_beside_a_frequent_address_goes_in_tables_of_any_size(documents):
+    fill = ["report", "meeting", "budget", "harvest", "garden", "window"]
+    for times in (1, 20):
+        texts = [f"The {w} {'x' * i} was sent by Zorblat kim@corp.example.com after the {w} closed" for i, w in enumerate(fill * times)]
+        texts += [f"The plain {w} {'y' * i} was sent after" for i, w in enumerate(fill * 2 * times)]
+        rows = {r.doc_id: r.text for r in without_personal_data(documents(texts)).collect()}
+        assert rows[0] == "The report  was sent by [term] [email] after the report closed"
+        assert all(rows[i] == texts[i] for i in range(6 * times, len(texts)))
