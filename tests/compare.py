@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from pathlib import Path
 
 import duckdb
+import pytest
 
 INPUT_TABLES = (
     "observations",
@@ -19,6 +21,13 @@ INPUT_TABLES = (
 )
 
 
+def data_root() -> Path:
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        raise pytest.UsageError("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
+    return Path(root)
+
+
 def duck_connection(folder: Path) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

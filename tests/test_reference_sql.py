@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from compare import assert_same_rows, duck_connection
+from compare import assert_same_rows, data_root, duck_connection
 from macropanel import jobs
 from macropanel.plans import composites_sql as CS
 from macropanel.plans import datasets_sql as DS
@@ -103,8 +103,6 @@ ODD_ROWS = [
 
 @pytest.fixture(scope="module")
 def odd_tables():
-    from conftest import data_root
-
     folder = data_root() / "odd"
     if not folder.exists():
         pytest.skip("no odd-row tables beside the scale folders")
