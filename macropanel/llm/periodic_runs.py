@@ -199,5 +199,5 @@ def collapse_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     by_place = F.array_sort("runs", lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["period"] - b["period"]))
     result = f"id {given.schema['id'].dataType.simpleString()}, runs {RUNS}, kept_text string"
     joined = solved.select("id", "key", "text").join(runs, "key", "left").select("id", "text", by_place.alias("runs")).mapInArrow(_collapse, result)
-    left = given.mapInArrow(_plain, f"{schema}, runs {RUNS}").select("id", "text", "runs").mapInArrow(_collapse, result)
+    left = given.mapInArrow(lambda batches: _collapse(_plain(batches)), result)  # one Python process for both
     return joined.union(left).select(F.col("id").alias(id_column), F.coalesce("runs", F.lit([]).cast(RUNS)).alias("runs"), "kept_text")
