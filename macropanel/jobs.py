@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macropanel.plans import benchmarks as BM
 from macropanel.plans import composites as C
 from macropanel.plans import datasets as D
 from macropanel.plans import estimates as ES
@@ -24,6 +25,7 @@ from macropanel.plans import feeds as FD
 from macropanel.plans import model as M
 from macropanel.plans import observations as O
 from macropanel.plans import panels as P
+from macropanel.plans import regimes as RG
 from macropanel.plans import workbooks as WB
 from macropanel.plans import merge as MG
 from macropanel.session import scratch_folder, stage
@@ -337,6 +339,11 @@ def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
     return FD.duplicate_deliveries(T.observations(spark, root))
 
 
+def rates_as_of_day(spark: SparkSession, root: str) -> DataFrame:
+    """The policy rate in force on the day beside every daily market observation."""
+    return FD.rates_as_of_day(current(spark, root), T.series_catalog(spark, root))
+
+
 def approx_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return FD.approx_value_quantiles(current(spark, root))
 
@@ -374,6 +381,14 @@ def workbook_release_revisions(spark: SparkSession, root: str) -> DataFrame:
     return WB.release_revisions(T.sheet_cells(spark, root), ROW_LAYOUTS)
 
 
+def moved_workbook_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Row labels that moved, changed, came or went between each workbook's last two releases.
+
+    The datasets read fixed row numbers, so a moved row would feed them wrong figures.
+    """
+    return WB.moved_rows(T.sheet_cells(spark, root), ROW_LAYOUTS)
+
+
 def ingest_workbook_files(spark: SparkSession, root: str) -> DataFrame:
     """Cells of all delivered workbooks; an unreadable file gives a row with its error."""
     return decode_workbooks(T.source_files(spark, root, ".xlsx"))
@@ -467,6 +482,11 @@ def trade_indicators(spark: SparkSession, root: str, keep_period: bool = False)
     return C.trade_indicators(flatten_annual_responses(spark, root), keep_period=keep_period)
 
 
+def benchmarked_quarters(spark: SparkSession, root: str) -> DataFrame:
+    """Annual indicators as smooth quarters that agree with every published year."""
+    return BM.benchmarked_quarters(flatten_annual_responses(spark, root), T.series_catalog(spark, root))
+
+
 def zone_weight_audit(spark: SparkSession, root: str) -> DataFrame:
     return C.zone_weight_audit(T.zone_members(spark, root))
 
@@ -542,6 +562,16 @@ def global_panel_coverage(spark: SparkSession, root: str) -> DataFrame:
     return M.panel_theme_coverage(Workspace(spark, root).global_panel())
 
 
+def regime_detection(spark: SparkSession, root: str) -> DataFrame:
+    """Crisis, adjustment and expansion regimes of every entity, with their probabilities."""
+    return RG.regimes(hmm_dataset(spark, root))
+
+
+def regime_short_entities(spark: SparkSession, root: str) -> DataFrame:
+    """Entities with too few complete quarters for regimes, which ``regime_detection`` leaves out."""
+    return RG.short_entities(hmm_dataset(spark, root))
+
+
 def output_gap_check(spark: SparkSession, root: str) -> DataFrame:
     """Whether the output gap that the models read is stationary, per entity."""
     return M.output_gap_check(Workspace(spark, root).features())

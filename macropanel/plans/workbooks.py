@@ -11,11 +11,11 @@ when their runtime size allows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macropanel.functions.numbers import with_number
-from macropanel.functions.periods import period_label, with_text_period
+from macropanel.functions.periods import period_label, trim_text, with_text_period
 from macropanel.settings import EXPECTED_WORKBOOKS, ColumnLayout, RowLayout
 
 _PATH = r"([^/]+)/([^/]+)/([^/]+)$"
@@ -147,21 +147,19 @@ def workbook_inventory(cells: DataFrame, expected=EXPECTED_WORKBOOKS) -> DataFra
     )
 
 
+def last_two_releases(cells: DataFrame) -> DataFrame:
+    """entity_code, old_release and new_release of the entities with two releases or more."""
+    releases = workbook_files(cells).groupBy("entity_code").agg(F.sort_array(F.collect_set("release"), asc=False).alias("__r"))
+    return releases.filter(F.size("__r") >= 2).select("entity_code", F.get("__r", F.lit(1)).alias("old_release"), F.get("__r", F.lit(0)).alias("new_release"))
+
+
 def release_revisions(cells: DataFrame, layouts) -> DataFrame:
     """Latest release against the one before it, per entity, cell by cell.
 
     Only values numeric in both releases are compared; quarters in only one
     release are absent.
     """
-    files = workbook_files(cells)
-    releases = files.select("entity_code", "release").distinct()
-    ranked = releases.groupBy("entity_code").agg(
-        F.max("release").alias("new_release"), F.count(F.lit(1)).alias("__n")
-    ).filter(F.col("__n") >= 2)
-    prior = releases.join(ranked.select("entity_code", "new_release"), "entity_code").filter(
-        F.col("release") < F.col("new_release")
-    ).groupBy("entity_code").agg(F.max("release").alias("old_release"))
-    pairs = ranked.join(prior, "entity_code").select("entity_code", "old_release", "new_release")
+    pairs = last_two_releases(cells)
     series = all_row_series(cells, layouts, latest_only=False).filter(F.col("status") == "ok")
     new = series.join(pairs, ["entity_code"]).filter(F.col("release") == F.col("new_release"))
     old = series.select(
@@ -172,3 +170,33 @@ def release_revisions(cells: DataFrame, layouts) -> DataFrame:
         "entity_code", "file", "row", "date", "old_release", "new_release", "old_value",
         F.col("value").alias("new_value"), (F.col("value") - F.col("old_value")).alias("revision"),
     )
+
+
+def moved_rows(cells: DataFrame, layouts) -> DataFrame:
+    """Labelled rows of each sheet's last two releases, paired by label.
+
+    A label that both releases hold equally often pairs its rows in order:
+    ``same`` or ``moved``.  Unequal counts leave its rows ``doubtful``.  A label
+    of one release only is ``dropped`` or ``added``, or ``renamed`` when the row
+    number has one of each.  Every labelled row appears exactly once.
+    """
+    sheet = ["entity_code", "file", "sheet", "old_release", "new_release"]
+    rows = (path_parts(cells).filter(F.col("file").isin(*[layout.file for layout in layouts])).join(last_two_releases(cells), "entity_code")
+            .filter(F.col("release").isin(F.col("old_release"), F.col("new_release"))).withColumn("new", F.col("release") == F.col("new_release")))
+    in_both = rows.groupBy(*sheet).agg(F.count_distinct("new").alias("n")).filter("n = 2").drop("n")
+    label = F.lower(trim_text(F.regexp_replace("text", r"[\s\u00a0]+", " ")))
+    labelled = rows.filter("col = 0").select(*sheet, "new", "row", "text", label.alias("label")).filter("label != ''").join(in_both, sheet, "left_semi")
+    alike, n_old, n_new = Window.partitionBy(*sheet, "label"), F.count_if(~F.col("new")), F.count_if(F.col("new"))
+    counted = labelled.select("*", n_old.over(alike).alias("n_old"), n_new.over(alike).alias("n_new"),
+                              F.row_number().over(Window.partitionBy(*sheet, "label", "new").orderBy("row")).alias("k"))
+    paired, alone = F.col("n_old") == F.col("n_new"), (F.col("n_old") == 0) | (F.col("n_new") == 0)
+    # Rows that belong together share a slot: the label's k-th rows, or the row number that one label left and another took.
+    slot = F.when(paired, F.struct("label", F.col("k").alias("at"), F.lit(False).alias("new"))).when(
+        alone, F.struct(F.lit(None).cast("string").alias("label"), F.col("row").alias("at"), F.lit(False).alias("new"))).otherwise(
+        F.struct("label", F.col("row").alias("at"), "new"))
+    side = lambda column, new: F.max(F.when(F.col("new") == new, F.col(column)))
+    pairs = counted.select("*", slot.alias("slot"), F.when(paired, "paired").when(alone, "alone").otherwise("doubtful").alias("kind")).groupBy(*sheet, "kind", "slot").agg(
+        side("row", False).alias("old_row"), side("row", True).alias("new_row"), side("text", False).alias("old_label"), side("text", True).alias("new_label"))
+    status = (F.when(F.col("kind") == "doubtful", "doubtful").when(F.col("old_row").isNull(), "added").when(F.col("new_row").isNull(), "dropped")
+              .when(F.col("kind") == "alone", "renamed").when(F.col("old_row") == F.col("new_row"), "same").otherwise("moved"))
+    return pairs.select(*sheet, "old_row", "new_row", "old_label", "new_label", status.alias("status"))
