@@ -26,6 +26,8 @@ from macropanel.plans import model as M
 from macropanel.plans import observations as O
 from macropanel.plans import panels as P
 from macropanel.plans import regimes as RG
+from macropanel.plans import shapes as SH
+from macropanel.plans import summaries as SM
 from macropanel.plans import workbooks as WB
 from macropanel.plans import merge as MG
 from macropanel.session import scratch_folder, stage
@@ -339,6 +341,30 @@ def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
     return FD.duplicate_deliveries(T.observations(spark, root))
 
 
+def smoothed_gaps(spark: SparkSession, root: str, stiffness: float = 1600.0) -> DataFrame:
+    """Missing quarters of every series estimated from its smooth trend, with an error band."""
+    return SH.smoothed_gaps(resampled(spark, root), stiffness)
+
+
+def structural_breaks(spark: SparkSession, root: str, least: int = 8) -> DataFrame:
+    """Lasting shifts in level or trend, which a unit-root screen mistakes for non-stationarity."""
+    return SH.structural_breaks(resampled(spark, root), least)
+
+
+def outlier_screen(spark: SparkSession, root: str, reach: int = 10, limit: float = 3.0) -> DataFrame:
+    """Values far from their neighbours, such as wrong signs and misplaced decimal points."""
+    return SH.outlier_screen(current(spark, root), reach, limit)
+
+
+def value_sketches_by_month(spark: SparkSession, root: str, state_dir: str | None = None, months: int = 12) -> DataFrame:
+    """How each series is distributed across entities, month by month, from stored summaries.
+
+    ``state_dir`` keeps the summaries for the next run, which renews only the months that changed.
+    """
+    state = (state_dir or scratch_folder(spark, "value_sketches_by_month")).rstrip("/")
+    return SM.rolling_quantiles(SM.update_summaries(spark, current(spark, root), f"{state}/summaries"), months)
+
+
 def rates_as_of_day(spark: SparkSession, root: str) -> DataFrame:
     """The policy rate in force on the day beside every daily market observation."""
     return FD.rates_as_of_day(current(spark, root), T.series_catalog(spark, root))
