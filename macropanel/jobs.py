@@ -12,7 +12,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +50,10 @@ def _obs_inputs(spark: SparkSession, root: str):
     return T.observations(spark, root), T.series_catalog(spark, root), T.entities(spark, root)
 
 
+def _books(spark: SparkSession, root: str) -> WB.Workbooks:
+    return WB.Workbooks(T.sheet_cells(spark, root))
+
+
 def current(spark: SparkSession, root: str) -> DataFrame:
     return O.clean_current(*_obs_inputs(spark, root))
 
@@ -89,8 +93,9 @@ class Workspace:
             self._staged[key] = stage(build())
         return self._staged[key]
 
-    def cells(self) -> DataFrame:
-        return self._get("cells", lambda: WB.latest_cells(T.sheet_cells(self.spark, self.root)))
+    @cached_property
+    def books(self) -> WB.Workbooks:
+        return WB.Workbooks(T.sheet_cells(self.spark, self.root), stage)
 
     def current(self) -> DataFrame:
         return self._get("current", lambda: O.clean_current(*_obs_inputs(self.spark, self.root)))
@@ -110,7 +115,7 @@ class Workspace:
             "fiscal_accounts": D.fiscal_accounts,
             "policy_rate_quarterly": D.policy_rate_quarterly,
         }[name]
-        return self._get(name, lambda: build(self.cells(), keep_period=True))
+        return self._get(name, lambda: build(self.books, keep_period=True))
 
     def domestic(self) -> DataFrame:
         names = ("consumer_prices", "national_accounts", "monetary_survey", "fx_reserves", "fiscal_accounts")
@@ -391,12 +396,8 @@ def workbook_row_series(spark: SparkSession, root: str) -> DataFrame:
 
 
 def workbook_column_series(spark: SparkSession, root: str) -> DataFrame:
-    cells = T.sheet_cells(spark, root)
-    out = None
-    for layout in COLUMN_LAYOUTS:
-        part = WB.column_series(cells, layout).select("file", "entity_code", "row", "date", "value", "status")
-        out = part if out is None else out.unionByName(part)
-    return out
+    out = WB.all_column_series(T.sheet_cells(spark, root), COLUMN_LAYOUTS)
+    return out.select("file", "entity_code", "row", "date", "value", "status")
 
 
 def workbook_inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -423,58 +424,56 @@ def ingest_workbook_files(spark: SparkSession, root: str) -> DataFrame:
 def read_legacy_reserves(spark: SparkSession, root: str) -> DataFrame:
     """Quarterly reserves from the old monthly files, continued by the workbooks."""
     legacy = decode_legacy(T.source_files(spark, root, "reserves_monthly.csv"))
-    return splice_legacy_reserves(legacy, D.fx_reserves(T.sheet_cells(spark, root), keep_period=True)).drop("period")
+    return splice_legacy_reserves(legacy, D.fx_reserves(_books(spark, root), keep_period=True)).drop("period")
 
 
 def consumer_prices(spark: SparkSession, root: str) -> DataFrame:
-    cells = T.sheet_cells(spark, root)
-    for row in D.consumer_prices_missing_link(cells).collect():
-        log.warning("entity %s has no link quarter; no consumer price rows", row["entity_code"])
-    return D.consumer_prices(cells)
+    """Spliced consumer price index; ``consumer_prices_missing_link`` lists the entities that it leaves out."""
+    return D.consumer_prices(_books(spark, root))
 
 
 def consumer_prices_missing_link(spark: SparkSession, root: str) -> DataFrame:
     """Entities with price data but no old and new index at the link quarter,
     so the consumer price dataset has no rows for them."""
-    return D.consumer_prices_missing_link(WB.latest_cells(T.sheet_cells(spark, root)))
+    return D.consumer_prices_missing_link(_books(spark, root))
 
 
 def monetary_rejected_cells(spark: SparkSession, root: str) -> DataFrame:
     """Non-numeric monetary survey cells; each rejects its entity whole."""
-    return D.monetary_rejects(T.sheet_cells(spark, root))
+    return D.monetary_rejects(_books(spark, root))
 
 
 def fiscal_rejected_cells(spark: SparkSession, root: str) -> DataFrame:
     """Non-numeric fiscal table cells; each rejects its entity whole."""
-    return D.fiscal_rejects(T.sheet_cells(spark, root))
+    return D.fiscal_rejects(_books(spark, root))
 
 
 def national_accounts(spark: SparkSession, root: str) -> DataFrame:
-    return D.national_accounts(T.sheet_cells(spark, root))
+    return D.national_accounts(_books(spark, root))
 
 
 def monetary_survey(spark: SparkSession, root: str) -> DataFrame:
-    return D.monetary_survey(T.sheet_cells(spark, root))
+    return D.monetary_survey(_books(spark, root))
 
 
 def credit_m2_violations(spark: SparkSession, root: str) -> DataFrame:
-    return D.credit_m2_violations(T.sheet_cells(spark, root))
+    return D.credit_m2_violations(_books(spark, root))
 
 
 def fx_reserves(spark: SparkSession, root: str) -> DataFrame:
-    return D.fx_reserves(T.sheet_cells(spark, root))
+    return D.fx_reserves(_books(spark, root))
 
 
 def reserve_shock_summary(spark: SparkSession, root: str) -> DataFrame:
-    return D.reserve_shock_summary(D.fx_reserves(T.sheet_cells(spark, root), keep_period=True))
+    return D.reserve_shock_summary(D.fx_reserves(_books(spark, root), keep_period=True))
 
 
 def fiscal_accounts(spark: SparkSession, root: str) -> DataFrame:
-    return D.fiscal_accounts(T.sheet_cells(spark, root))
+    return D.fiscal_accounts(_books(spark, root))
 
 
 def policy_rate_quarterly(spark: SparkSession, root: str) -> DataFrame:
-    return D.policy_rate_quarterly(T.sheet_cells(spark, root))
+    return D.policy_rate_quarterly(_books(spark, root))
 
 
 def domestic_panel(spark: SparkSession, root: str, keep_period: bool = False) -> DataFrame:
@@ -715,10 +714,10 @@ def refresh_all_datasets(spark: SparkSession, root: str, out_dir: str | None = N
                 "policy_rate_quarterly",
             )
         },
-        "consumer_prices_missing_link": lambda: D.consumer_prices_missing_link(ws.cells()),
-        "monetary_rejected_cells": lambda: D.monetary_rejects(ws.cells()),
-        "credit_m2_violations": lambda: D.credit_m2_violations(ws.cells()),
-        "fiscal_rejected_cells": lambda: D.fiscal_rejects(ws.cells()),
+        "consumer_prices_missing_link": lambda: D.consumer_prices_missing_link(ws.books),
+        "monetary_rejected_cells": lambda: D.monetary_rejects(ws.books),
+        "credit_m2_violations": lambda: D.credit_m2_violations(ws.books),
+        "fiscal_rejected_cells": lambda: D.fiscal_rejects(ws.books),
         "domestic_panel": keyed(ws.domestic),
         "regional_series": keyed(ws.regional),
         "external_series": keyed(ws.external),

@@ -11,7 +11,7 @@ also keep the integer quarter key for further joins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macropanel.functions.numbers import ln_positive, percent_ratio, round_half_even
@@ -19,8 +19,7 @@ from macropanel.functions.periods import label_to_period, period_label
 from macropanel.operators import windows as win
 from macropanel.operators.align import filter_periods, latest_by, spine
 from macropanel.operators.quality import violations
-from macropanel.plans.workbooks import column_series, latest_cells, row_series
-from macropanel.session import no_stage
+from macropanel.plans.workbooks import Workbooks
 from macropanel.settings import (
     CPI_LONG,
     CPI_QUARTERLY,
@@ -62,74 +61,56 @@ def _rows_wide(series: DataFrame, names: dict[int, str], divisor: float = 1.0) -
 
 def rejected_entities(series: DataFrame) -> DataFrame:
     """Cells that are not numbers; an entity with any of them is rejected whole."""
-    return series.filter(F.col("status") == "non_numeric").select("entity_code", "file", "row", "date", "status")
+    return series.filter(F.col("status") == "non_numeric").select("entity_code", "file", "row", "col", "date", "text", "status")
+
+
+def _without(rows: DataFrame, bad: Column) -> DataFrame:
+    """Rows of the entities that have no ``bad`` row; an entity's rows are its quarters, so its window is short."""
+    return rows.withColumn("__bad", F.bool_or(bad).over(Window.partitionBy(*E))).filter("not __bad").drop("__bad")
 
 
 def _accept(series: DataFrame) -> DataFrame:
-    bad = series.filter(F.col("status") == "non_numeric").select("entity_code")
-    return series.join(bad, "entity_code", "left_anti")
+    return _without(series, F.col("status") == "non_numeric")
 
 
 # Consumer prices ----------------------------------------------------------
 
 
-def _cpi_parts(cells: DataFrame, settings: Settings):
-    old = column_series(cells, CPI_LONG).filter(F.col("status") == "ok")
-    old_q = old.groupBy("entity_code", "period").agg(F.avg("value").alias("old"))
-    new = row_series(cells, CPI_QUARTERLY).filter(F.col("value").isNotNull())
-    new_q = latest_by(new, ["entity_code", "period"], ["row"], ["value"]).withColumnRenamed("value", "new")
-    link = label_to_period(settings.link_quarter)
-    links = (
-        old_q.filter(F.col("period") == link).select("entity_code", F.col("old").alias("__old_link"))
-        .join(new_q.filter(F.col("period") == link).select("entity_code", F.col("new").alias("__new_link")), "entity_code")
-        .withColumn("coef", F.try_divide(F.col("__new_link"), F.col("__old_link")))
-        .filter(F.col("coef").isNotNull())
-        .select("entity_code", "coef")
-    )
-    return old_q, new_q, links
+def _price_indices(books: Workbooks, settings: Settings) -> DataFrame:
+    """Old and new index per entity and quarter, with ``coef``, their ratio at the link quarter."""
+    old = books.column(CPI_LONG).filter(F.col("status") == "ok").groupBy("entity_code", "period").agg(F.avg("value").alias("old"))
+    new = latest_by(books.rows(CPI_QUARTERLY).filter(F.col("value").isNotNull()), ["entity_code", "period"], ["row"], ["value"])
+    at_link = F.when(F.col("period") == label_to_period(settings.link_quarter), F.try_divide("new", "old"))
+    return old.join(new.withColumnRenamed("value", "new"), ["entity_code", "period"], "full").withColumn("coef", F.max(at_link).over(Window.partitionBy(*E)))
 
 
-def consumer_prices_missing_link(cells: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def consumer_prices_missing_link(books: Workbooks, settings: Settings = DEFAULT) -> DataFrame:
     """Entities lacking the old or the new index at the link quarter (no rows for them)."""
-    old_q, new_q, links = _cpi_parts(cells, settings)
-    seen = old_q.select("entity_code").unionByName(new_q.select("entity_code")).distinct()
-    return seen.join(links, "entity_code", "left_anti").withColumn(
+    return _price_indices(books, settings).filter("coef is null").select("entity_code").distinct().withColumn(
         "reason", F.lit(f"no old and new index at {settings.link_quarter}")
     )
 
 
-def consumer_prices(cells: DataFrame, settings: Settings = DEFAULT, keep_period: bool = False) -> DataFrame:
+def consumer_prices(books: Workbooks, settings: Settings = DEFAULT, keep_period: bool = False) -> DataFrame:
     """Old monthly index averaged to quarters and rebased onto the new index at
     the link quarter; new index afterwards; year-on-year inflation."""
-    old_q, new_q, links = _cpi_parts(cells, settings)
-    link = label_to_period(settings.link_quarter)
-    old_part = filter_periods(old_q, label_to_period(settings.cut_start), link).join(links, "entity_code").select(
-        "entity_code", "period", round_half_even(F.col("old") * F.col("coef"), 4).alias("ipc_index")
-    )
-    new_part = filter_periods(
-        new_q, label_to_period(settings.new_index_start), label_to_period(settings.cut_end)
-    ).join(links, "entity_code", "left_semi").select("entity_code", "period", F.col("new").alias("ipc_index"))
-    df = old_part.unionByName(new_part).withColumn("inflation", win.yoy_growth("ipc_index", E))
-    df = df.withColumns(_rounded({"ipc_index": 4, "inflation": 4}))
+    link, new_start = label_to_period(settings.link_quarter), label_to_period(settings.new_index_start)
+    index = F.when(F.col("period") <= link, round_half_even(F.col("old") * F.col("coef"), 4)).when(F.col("period") >= new_start, F.col("new"))
+    df = _cut(_price_indices(books, settings).filter("coef is not null"), settings).select("entity_code", "period", index.alias("ipc_index")).filter("ipc_index is not null")
+    df = df.withColumn("inflation", win.yoy_growth("ipc_index", E)).withColumns(_rounded({"ipc_index": 4, "inflation": 4}))
     return _finish(df, ["ipc_index", "inflation"], keep_period=keep_period)
 
 
 # National accounts -----------------------------------------------------------
 
 
-def national_accounts(cells: DataFrame, settings: Settings = DEFAULT, keep_period: bool = False) -> DataFrame:
+def national_accounts(books: Workbooks, settings: Settings = DEFAULT, keep_period: bool = False) -> DataFrame:
     """Nominal and real GDP, real growth, deflator and its growth.
 
     Growth uses the rows before the cut, so the first kept year has growth.
     """
-    rs = row_series(cells, NATIONAL_ACCOUNTS)
-
-    def level(row: int, name: str) -> DataFrame:
-        part = rs.filter((F.col("row") == row) & (F.col("value") > 0))
-        part = latest_by(part, ["entity_code", "period"], ["row"], ["value"])
-        return part.select("entity_code", "period", round_half_even(F.col("value"), 4).alias(name))
-
-    df = level(33, "gdp_real").join(level(82, "gdp_current"), ["entity_code", "period"], "full")
+    levels = books.rows(NATIONAL_ACCOUNTS).filter(F.col("value") > 0)
+    df = _rows_wide(levels, dict(NATIONAL_ACCOUNTS.rows)).withColumns(_rounded({"gdp_real": 4, "gdp_current": 4}))
     df = df.withColumns(
         {
             "gdp_growth": win.yoy_growth("gdp_real", E),
@@ -147,8 +128,8 @@ def national_accounts(cells: DataFrame, settings: Settings = DEFAULT, keep_perio
 MONETARY_COLUMNS = ["m2", "m2_growth", "credit", "credit_growth", "net_foreign_assets", "credit_m2_ratio"]
 
 
-def _monetary_rows(cells: DataFrame, settings: Settings) -> DataFrame:
-    rs = _accept(row_series(cells, MONETARY_SURVEY))
+def _monetary_rows(books: Workbooks, settings: Settings) -> DataFrame:
+    rs = _accept(books.rows(MONETARY_SURVEY))
     df = _rows_wide(rs, dict(MONETARY_SURVEY.rows), divisor=1000.0)
     df = df.withColumns(
         {
@@ -161,13 +142,13 @@ def _monetary_rows(cells: DataFrame, settings: Settings) -> DataFrame:
     return df.withColumns(_rounded({c: 4 for c in ("m2", "m2_growth", "credit", "credit_growth", "net_foreign_assets")}))
 
 
-def monetary_rejects(cells: DataFrame) -> DataFrame:
-    return rejected_entities(row_series(cells, MONETARY_SURVEY))
+def monetary_rejects(books: Workbooks) -> DataFrame:
+    return rejected_entities(books.rows(MONETARY_SURVEY))
 
 
-def credit_m2_violations(cells: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def credit_m2_violations(books: Workbooks, settings: Settings = DEFAULT) -> DataFrame:
     """Quarters breaking ``credit < m2``; a null on either side is a violation."""
-    rows = violations(_monetary_rows(cells, settings), F.col("credit") < F.col("m2"))
+    rows = violations(_monetary_rows(books, settings), F.col("credit") < F.col("m2"))
     reason = (
         F.when(F.col("credit").isNull(), F.lit("null_credit"))
         .when(F.col("m2").isNull(), F.lit("null_m2"))
@@ -178,28 +159,25 @@ def credit_m2_violations(cells: DataFrame, settings: Settings = DEFAULT) -> Data
     )
 
 
-def monetary_survey(cells: DataFrame, settings: Settings = DEFAULT, keep_period: bool = False) -> DataFrame:
+def monetary_survey(books: Workbooks, settings: Settings = DEFAULT, keep_period: bool = False) -> DataFrame:
     """Money, credit and net foreign assets in billions with growth and the
     credit-to-money ratio; entities breaking the credit rule are withheld."""
-    rows = _monetary_rows(cells, settings)
-    broken = violations(rows, F.col("credit") < F.col("m2")).select("entity_code")
-    kept = rows.join(broken, "entity_code", "left_anti")
-    return _finish(kept, MONETARY_COLUMNS, keep_period=keep_period)
+    rows = _monetary_rows(books, settings)
+    return _finish(_without(rows, ~F.coalesce(F.col("credit") < F.col("m2"), F.lit(False))), MONETARY_COLUMNS, keep_period=keep_period)
 
 
 # Reserves and policy rate -------------------------------------------------------
 
 
-def _dated_column_series(cells: DataFrame, layout) -> DataFrame:
+def _by_quarter(series: DataFrame) -> DataFrame:
     """Column-layout series with a quarter; a repeated quarter keeps the row
     further down the sheet."""
-    cs = column_series(cells, layout).filter(F.col("period").isNotNull())
-    return latest_by(cs, ["entity_code", "period"], ["row"], ["value"])
+    return latest_by(series.filter(F.col("period").isNotNull()), ["entity_code", "period"], ["row"], ["value"])
 
 
-def fx_reserves(cells: DataFrame, settings: Settings = DEFAULT, keep_period: bool = False) -> DataFrame:
+def fx_reserves(books: Workbooks, settings: Settings = DEFAULT, keep_period: bool = False) -> DataFrame:
     """Reserves with year-on-year growth, quarterly change and a shock flag."""
-    df = _dated_column_series(cells, RESERVES).withColumnRenamed("value", "fx_reserves")
+    df = _by_quarter(books.column(RESERVES).filter(F.col("obs_date").isNotNull())).withColumnRenamed("value", "fx_reserves")
     df = df.withColumns(
         {
             "fx_reserves_yoy": win.yoy_growth("fx_reserves", E),
@@ -222,9 +200,9 @@ def reserve_shock_summary(reserves: DataFrame) -> DataFrame:
     )
 
 
-def policy_rate_quarterly(cells: DataFrame, settings: Settings = DEFAULT, keep_period: bool = False) -> DataFrame:
+def policy_rate_quarterly(books: Workbooks, settings: Settings = DEFAULT, keep_period: bool = False) -> DataFrame:
     """Policy rate per quarter and its change from the previous kept quarter."""
-    df = _cut(_dated_column_series(cells, POLICY_RATE).withColumnRenamed("value", "policy_rate"), settings)
+    df = _cut(_by_quarter(books.column(POLICY_RATE)).withColumnRenamed("value", "policy_rate"), settings)
     df = df.withColumn("delta_policy_rate", win.difference("policy_rate", E))
     df = df.withColumns(_rounded({"policy_rate": 4, "delta_policy_rate": 4}))
     return _finish(df, ["policy_rate", "delta_policy_rate"], keep_period=keep_period)
@@ -235,14 +213,14 @@ def policy_rate_quarterly(cells: DataFrame, settings: Settings = DEFAULT, keep_p
 FISCAL_COLUMNS = ["gov_revenue", "gov_revenue_hd", "gov_spending", "oil_revenue", "fiscal_balance", "oil_revenue_share"]
 
 
-def fiscal_rejects(cells: DataFrame) -> DataFrame:
-    return rejected_entities(row_series(cells, FISCAL_TABLE))
+def fiscal_rejects(books: Workbooks) -> DataFrame:
+    return rejected_entities(books.rows(FISCAL_TABLE))
 
 
-def fiscal_accounts(cells: DataFrame, settings: Settings = DEFAULT, keep_period: bool = False) -> DataFrame:
+def fiscal_accounts(books: Workbooks, settings: Settings = DEFAULT, keep_period: bool = False) -> DataFrame:
     """Revenue, spending, oil revenue; balance on revenue excluding grants and
     the oil share of that same revenue."""
-    rs = _accept(row_series(cells, FISCAL_TABLE))
+    rs = _accept(books.rows(FISCAL_TABLE))
     df = _rows_wide(rs, dict(FISCAL_TABLE.rows)).withColumns(
         {
             "fiscal_balance": F.col("gov_revenue_hd") - F.col("gov_spending"),
@@ -268,17 +246,6 @@ def _dummy(quarters: tuple[str, ...]) -> Column:
     return F.col("period").isin(*[label_to_period(q) for q in quarters]).cast("int")
 
 
-def domestic_sources(cells: DataFrame, settings: Settings = DEFAULT, stage=no_stage) -> list[DataFrame]:
-    """The five source datasets of the domestic panel, with their quarter key."""
-    return [
-        stage(consumer_prices(cells, settings, True)),
-        stage(national_accounts(cells, settings, True)),
-        stage(monetary_survey(cells, settings, True)),
-        stage(fx_reserves(cells, settings, True)),
-        stage(fiscal_accounts(cells, settings, True)),
-    ]
-
-
 def combine_domestic(sources: list[DataFrame], settings: Settings = DEFAULT, keep_period: bool = False) -> DataFrame:
     """Prices, national accounts, money, reserves and fiscal data (in that
     order, each with ``period``) on one spine: every entity of any source
@@ -313,15 +280,3 @@ def combine_domestic(sources: list[DataFrame], settings: Settings = DEFAULT, kee
     doubles = [c for c in DOMESTIC_COLUMNS if not c.startswith("dummy_")]
     df = df.withColumns(_rounded({c: 4 for c in doubles}))
     return _finish(df, DOMESTIC_COLUMNS, keep_period=keep_period)
-
-
-def domestic_panel(
-    cells: DataFrame, settings: Settings = DEFAULT, keep_period: bool = False, stage=no_stage
-) -> DataFrame:
-    """The domestic panel from the workbook cells.
-
-    ``stage`` may materialise the latest workbook cells and each source
-    dataset, cutting the composed plan into short steps.
-    """
-    cells = stage(latest_cells(cells))
-    return combine_domestic(domestic_sources(cells, settings, stage), settings, keep_period)

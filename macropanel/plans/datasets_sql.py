@@ -94,7 +94,7 @@ fx_cells AS ({column_series_select(RESERVES)}),
 fx_one AS (
   SELECT entity_code, period, value AS fx_reserves FROM (
     SELECT *, row_number() OVER (PARTITION BY entity_code, period ORDER BY "row" DESC) AS rn
-    FROM fx_cells WHERE period IS NOT NULL
+    FROM fx_cells WHERE obs_date IS NOT NULL
   ) WHERE rn = 1
 ),
 fx_pad AS (SELECT *, {pad("fx_reserves")} FROM fx_one),
@@ -450,7 +450,7 @@ def _rejected_cells(file: str) -> str:
     return (
         "WITH "
         + ROW_SERIES_CTE
-        + f"""SELECT entity_code, file, "row", {LABEL} AS date, status FROM row_series
+        + f"""SELECT entity_code, file, "row", col, {LABEL} AS date, text, status FROM row_series
 WHERE file = '{file}' AND status = 'non_numeric'"""
     )
 

@@ -2,8 +2,8 @@
 
 Cells are ``(path, sheet, row, col, text)`` with paths
 ``workbooks/<entity_code>/<release>/<file>``.  Layouts are data (see
-``settings``), so one plan serves every entity and file at once: header cells
-are joined to value cells on (path, col) instead of reading sheets one by one.
+``settings``), so one plan serves every entity and file at once: the header
+and value cells of a column meet in one aggregate.
 Release selection works on the distinct paths (one row per file), which are
 small and are joined back as a semi-join that adaptive execution broadcasts
 when their runtime size allows.
@@ -11,12 +11,14 @@ when their runtime size allows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macropanel.functions.numbers import with_number
 from macropanel.functions.periods import period_label, trim_text, with_text_period
-from macropanel.settings import EXPECTED_WORKBOOKS, ColumnLayout, RowLayout
+from macropanel.settings import COLUMN_LAYOUTS, EXPECTED_WORKBOOKS, ROW_LAYOUTS, ColumnLayout, RowLayout
 
 _PATH = r"([^/]+)/([^/]+)/([^/]+)$"
 
@@ -57,72 +59,92 @@ def normalize_period_labels(cells: DataFrame) -> DataFrame:
     )
 
 
-def _file_cells(cells: DataFrame, file: str, sheet: str | None) -> DataFrame:
-    df = path_parts(cells).filter(F.col("file") == file)
-    if sheet is not None:
-        df = df.filter(F.col("sheet") == sheet)
-    return df
+def _layout_of(layouts: Sequence[RowLayout | ColumnLayout], *figures: str) -> Column:
+    """The layout of a cell's file and sheet as a struct of ``figures``; null elsewhere."""
+    def literal(value):
+        return F.array(*[F.lit(v) for v in value]) if isinstance(value, tuple) else F.lit(value)
 
+    return F.coalesce(*[
+        F.when((F.col("file") == layout.file) & (F.lit(layout.sheet is None) | (F.col("sheet") == layout.sheet)), F.struct(*[literal(getattr(layout, f)).alias(f) for f in figures]))
+        for layout in layouts
+    ])
 
-def row_series(cells: DataFrame, layout: RowLayout, latest_only: bool = True) -> DataFrame:
-    """Series laid out across a sheet: one row per entity, value row and labelled column.
+
+def all_row_series(cells: DataFrame, layouts: Sequence[RowLayout], latest_only: bool = True) -> DataFrame:
+    """Series laid out across sheets: one row per entity, value row and labelled column.
 
     Header cells at or right of ``first_col`` that name a quarter give the
-    columns; value cells of the chosen rows are left-joined to them, so a
-    blank or absent cell gives a null value with status ``blank``.
-    Output: file, entity_code, release, row, period, date, value, status.
+    columns; a blank or absent value cell gives a null value with status
+    ``blank``.  The cells of a column meet in one aggregate, whatever the number
+    of layouts.  Output: file, entity_code, release, row, col, period, date,
+    text, value, status.
     """
-    src = latest_cells(cells) if latest_only else cells
-    df = _file_cells(src, layout.file, layout.sheet)
-    header = with_text_period(
-        df.filter((F.col("row") == layout.header_row) & (F.col("col") >= layout.first_col))
-        .select("path", "sheet", "entity_code", "release", "file", "col", "text"),
-        "text",
-    ).filter(F.col("period").isNotNull()).drop("text")
-    header = header.select("*", F.explode(F.array(*[F.lit(r) for r in layout.row_numbers])).alias("row"))
-    values = df.filter(F.col("row").isin(*layout.row_numbers)).select("path", "sheet", "row", "col", "text")
-    j = with_number(header.join(values, ["path", "sheet", "row", "col"], "left"), "text")
-    return j.select(
-        "file", "entity_code", "release", "row", "period", period_label(F.col("period")).alias("date"), "value", "status"
+    rows = sorted({r for layout in layouts for r in layout.row_numbers})
+    layout = _layout_of(layouts, "header_row", "first_col", "row_numbers")
+    in_header = (F.col("row") == F.col("layout.header_row")) & (F.col("col") >= F.col("layout.first_col"))
+    src = (latest_cells(cells) if latest_only else cells).filter(F.col("row").isin(*rows, *[layout.header_row for layout in layouts]))
+    used = path_parts(src).withColumn("layout", layout).filter("layout is not null")
+    columns = used.groupBy("path", "sheet", "entity_code", "release", "file", "col").agg(
+        F.max(F.when(in_header, F.col("text"))).alias("label"),
+        F.create_map(*[x for r in rows for x in (F.lit(r), F.max(F.when(F.col("row") == r, F.col("text"))))]).alias("texts"))
+    labelled = with_text_period(columns.filter("label is not null"), "label").filter("period is not null")
+    long = labelled.select("*", F.explode(layout["row_numbers"]).alias("row")).select("*", F.try_element_at("texts", F.col("row")).alias("text"))
+    return with_number(long, "text").select(
+        "file", "entity_code", "release", "row", "col", "period", period_label(F.col("period")).alias("date"), "text", "value", "status"
     )
 
 
-def column_series(cells: DataFrame, layout: ColumnLayout, latest_only: bool = True) -> DataFrame:
-    """Series laid out down a sheet: one row per entity and sheet row with a period cell.
+def row_series(cells: DataFrame, layout: RowLayout, latest_only: bool = True) -> DataFrame:
+    return all_row_series(cells, (layout,), latest_only)
+
+
+def all_column_series(cells: DataFrame, layouts: Sequence[ColumnLayout], latest_only: bool = True) -> DataFrame:
+    """Series laid out down sheets: one row per entity and sheet row with a period cell.
 
     ``date`` is the quarter label (or, for calendar-date layouts, the cell's
     date as ``YYYY-MM-DD``); ``status`` is ``bad_period`` when the period
     cell names no quarter, else the value's ``ok``/``blank``/``non_numeric``.
     Output: file, entity_code, release, row, period, obs_date, date, value, status.
     """
-    src = latest_cells(cells) if latest_only else cells
-    df = _file_cells(src, layout.file, layout.sheet).filter(
-        (F.col("row") >= layout.first_row) & F.col("col").isin(layout.period_col, layout.value_col)
-    )
-    rows = df.groupBy("file", "entity_code", "release", "row").agg(
-        F.max(F.when(F.col("col") == layout.period_col, F.col("text"))).alias("__ptext"),
-        F.count(F.when(F.col("col") == layout.period_col, F.lit(1))).alias("__has_period"),
-        F.max(F.when(F.col("col") == layout.value_col, F.col("text"))).alias("__vtext"),
-    ).filter(F.col("__has_period") > 0)
+    layout = _layout_of(layouts, "first_row", "period_col", "value_col", "calendar_dates")
+    in_period, in_value = (F.col("col") == F.col(f"layout.{c}") for c in ("period_col", "value_col"))
+    src = (latest_cells(cells) if latest_only else cells).filter(F.col("col").isin(*{c for x in layouts for c in (x.period_col, x.value_col)}))
+    used = path_parts(src).withColumn("layout", layout).filter((F.col("row") >= F.col("layout.first_row")) & (in_period | in_value))
+    rows = used.groupBy("file", "entity_code", "release", "row").agg(
+        F.max(F.when(in_period, F.col("text"))).alias("__ptext"),
+        F.count_if(in_period).alias("__has_period"),
+        F.max(F.when(in_value, F.col("text"))).alias("__vtext"),
+        F.bool_or("layout.calendar_dates").alias("__days"),
+    ).filter("__has_period > 0")
     rows = with_text_period(rows, "__ptext", "__period", obs_date="obs_date")
-    if layout.calendar_dates:
-        date = F.date_format("obs_date", "yyyy-MM-dd")
-        period = F.when(F.col("obs_date").isNotNull(), F.col("__period"))
-    else:
-        date = F.when(F.col("__period").isNotNull(), period_label(F.col("__period")))
-        period = F.col("__period")
+    by_day = F.when(F.col("obs_date").isNotNull(), F.date_format("obs_date", "yyyy-MM-dd"))
+    date = F.when(F.col("__days"), by_day).otherwise(F.when(F.col("__period").isNotNull(), period_label(F.col("__period"))))
+    period = F.when(~F.col("__days") | F.col("obs_date").isNotNull(), F.col("__period"))
     rows = rows.select("file", "entity_code", "release", "row", period.alias("period"), "obs_date", date.alias("date"), "__vtext")
     out = with_number(rows, "__vtext", "value", "__vstatus")
     status = F.when(F.col("date").isNull(), F.lit("bad_period")).otherwise(F.col("__vstatus"))
     return out.withColumn("status", status).drop("__vstatus", "__vtext")
 
 
-def all_row_series(cells: DataFrame, layouts, latest_only: bool = True) -> DataFrame:
-    out = None
-    for layout in layouts:
-        part = row_series(cells, layout, latest_only)
-        out = part if out is None else out.unionByName(part)
-    return out
+class Workbooks:
+    """The series of each entity's latest workbooks, one layout at a time.
+
+    With ``stage`` the series of all layouts are written once, for jobs that
+    build several datasets from them.
+    """
+
+    def __init__(self, cells: DataFrame, stage: Callable[[DataFrame], DataFrame] | None = None):
+        self.cells, self.rows_kept, self.columns_kept = cells, None, None
+        if stage:
+            latest = stage(latest_cells(cells))
+            self.rows_kept = stage(all_row_series(latest, ROW_LAYOUTS, latest_only=False))
+            self.columns_kept = stage(all_column_series(latest, COLUMN_LAYOUTS, latest_only=False))
+
+    def rows(self, layout: RowLayout) -> DataFrame:
+        return row_series(self.cells, layout) if self.rows_kept is None else self.rows_kept.filter(F.col("file") == layout.file)
+
+    def column(self, layout: ColumnLayout) -> DataFrame:
+        return all_column_series(self.cells, (layout,)) if self.columns_kept is None else self.columns_kept.filter(F.col("file") == layout.file)
 
 
 def workbook_inventory(cells: DataFrame, expected=EXPECTED_WORKBOOKS) -> DataFrame:

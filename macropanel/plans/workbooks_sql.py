@@ -65,7 +65,7 @@ def row_series_select(layout: RowLayout, source: str = "latest") -> str:
     """Long rows of one row layout: file, entity_code, release, row, period, value, status."""
     rows = ", ".join(str(r) for r in layout.row_numbers)
     return f"""
-SELECT h.file, h.entity_code, h.release, CAST(r.rn AS INTEGER) AS "row", h.period,
+SELECT h.file, h.entity_code, h.release, CAST(r.rn AS INTEGER) AS "row", CAST(h.col AS INTEGER) AS col, h.period, v.text,
        {number_of('v.text')} AS value, {status_of('v.text')} AS status
 FROM (
   SELECT path, file, entity_code, release, col, {period_of('text')} AS period FROM {source}
@@ -87,7 +87,7 @@ def column_series_select(layout: ColumnLayout, source: str = "latest") -> str:
         period = period_of("ptext")
         date = f"CASE WHEN {period_of('ptext')} IS NOT NULL THEN (CAST(({period_of('ptext')}) // 4 AS VARCHAR) || '-Q' || CAST(({period_of('ptext')}) % 4 + 1 AS VARCHAR)) END"
     return f"""
-SELECT file, entity_code, CAST("row" AS INTEGER) AS "row", {period} AS period, {date} AS date,
+SELECT file, entity_code, CAST("row" AS INTEGER) AS "row", {period} AS period, {date_of('ptext')} AS obs_date, {date} AS date,
        {number_of('vtext')} AS value,
        CASE WHEN ({date}) IS NULL THEN 'bad_period' ELSE {status_of('vtext')} END AS status
 FROM (

@@ -8,7 +8,7 @@ from datetime import date
 import pytest
 
 from macropanel.plans.observations import resample_quarterly
-from macropanel.plans.workbooks import row_series
+from macropanel.plans.workbooks import Workbooks, row_series
 from macropanel.settings import RowLayout
 from macropanel.operators.align import align_left, outer_align, select_catalog, sort_periods
 from macropanel.sources.csv_files import read_series_csv
@@ -65,9 +65,9 @@ def test_non_numeric_cell_rejects_entity(spark):
             for r, base in ((7, 500.0), (20, 1000.0), (28, 3000.0)):
                 text = "n.d." if (ent, r, col) == ("B", 20, 2) else f"{base + col:.1f}".replace(".", ",")
                 rows.append((path, "Monetary survey (qtr avg)", r, col, text))
-    cells = spark.createDataFrame(rows, "path string, sheet string, row int, col int, text string")
+    cells = Workbooks(spark.createDataFrame(rows, "path string, sheet string, row int, col int, text string"))
     rejects = [tuple(r) for r in D.monetary_rejects(cells).collect()]
-    assert rejects == [("B", "monetary_survey.xlsx", 20, "2008-Q2", "non_numeric")]
+    assert rejects == [("B", "monetary_survey.xlsx", 20, 2, "2008-Q2", "n.d.", "non_numeric")]
     kept = D.monetary_survey(cells).collect()
     assert {r.entity_code for r in kept} == {"A"} and len(kept) == 2
     assert kept[0].m2 == 3.001 or kept[0].m2 == 3.002
