@@ -78,9 +78,9 @@ class Workspace:
     """Staged intermediates shared by the datasets built in one call.
 
     Composite datasets (the global panel, model features, a full refresh)
-    need the same latest workbook cells, current observations and source
-    datasets several times; each is computed once and checkpointed, so every
-    later step starts from materialised data instead of recomputing it.
+    need the same workbook series, quarterly observations and source datasets
+    several times; each is computed once and written, so every later step
+    starts from stored quarters.  Raw cells and observations are never copied.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -97,13 +97,8 @@ class Workspace:
     def books(self) -> WB.Workbooks:
         return WB.Workbooks(T.sheet_cells(self.spark, self.root), stage)
 
-    def current(self) -> DataFrame:
-        return self._get("current", lambda: O.clean_current(*_obs_inputs(self.spark, self.root)))
-
     def resampled(self) -> DataFrame:
-        return self._get(
-            "resampled", lambda: O.resample_quarterly(self.current(), T.series_catalog(self.spark, self.root))
-        )
+        return self._get("resampled", lambda: resampled(self.spark, self.root))
 
     def dataset(self, name: str) -> DataFrame:
         """A workbook dataset with its quarter key."""
@@ -126,7 +121,7 @@ class Workspace:
     def zone_inflation(self) -> DataFrame:
         return self._get(
             "zone_inflation",
-            lambda: C.zone_inflation_composite(self.current(), T.zone_members(self.spark, self.root)),
+            lambda: C.zone_inflation_composite(current(self.spark, self.root), T.zone_members(self.spark, self.root)),
         )
 
     def regional(self) -> DataFrame:
@@ -735,7 +730,9 @@ def refresh_all_datasets(spark: SparkSession, root: str, out_dir: str | None = N
             rows.append((name, required, "NOT_RUN", None, path, None))
             continue
         try:
-            write_dataset(builders[name](), path, parts)
+            df = builders[name]()
+            # A written result replaces yesterday's; a dataset that can't be computed leaves it.  The observations are too many to write twice.
+            write_dataset(df if parts else stage(df), path, parts)
             n = spark.read.parquet(path).count()
             rows.append((name, required, "OK", n, path, None))
         except Exception as err:  # a failed dataset is reported, not hidden

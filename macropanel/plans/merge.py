@@ -19,7 +19,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -148,21 +148,26 @@ def stage_deliveries(valid: DataFrame) -> DataFrame:
     return Scratch(valid.sparkSession, "deliveries").keep(monthly, "by_month", "load_month")
 
 
-def applied_batches(spark: SparkSession, ledger_path: str) -> set[int]:
-    """Batch ids (load months) already merged, from the ledger."""
+BATCH = "load_month int, n long, content long"
+
+
+def batch_contents(staged: DataFrame) -> list[Row]:
+    """Each batch's month, number of rows and digest of them: one small row per calendar month."""
+    return staged.groupBy("load_month").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*CURRENT_COLUMNS)).alias("content")).orderBy("load_month").collect()
+
+
+def applied_batches(spark: SparkSession, ledger_path: str) -> set[Row]:
+    """Batches already merged, as they were then, from the ledger."""
     try:
-        ledger = spark.read.schema("load_month int").parquet(ledger_path)
+        return set(spark.read.schema(BATCH).parquet(ledger_path).distinct().collect())
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err):
             return set()
         raise
-    return {r["load_month"] for r in ledger.distinct().collect()}
 
 
-def record_batches(spark: SparkSession, ledger_path: str, months: list[int]) -> None:
-    spark.createDataFrame([(m,) for m in months], "load_month int").coalesce(1).write.mode("append").parquet(
-        ledger_path
-    )
+def record_batches(spark: SparkSession, ledger_path: str, batches: list[Row]) -> None:
+    spark.createDataFrame(batches, BATCH).coalesce(1).write.mode("append").parquet(ledger_path)
 
 
 def merge_batches(
@@ -176,25 +181,25 @@ def merge_batches(
     """Apply valid observations batch by batch (calendar month of loading) to
     the current table under ``state_dir``.
 
-    Months already in the ledger are skipped, so a rerun resumes after the
-    last committed batch.  ``months_per_commit`` consecutive batches share one
+    Months that the ledger holds with the same rows are skipped, so a rerun
+    resumes after the last committed batch, and a month that went on filling is
+    merged again.  ``months_per_commit`` consecutive batches share one
     commit (their union merged at once, which the winner rule makes
     equivalent to merging them one by one).  ``max_commits`` stops early, as a
-    stopped job would; ``order`` applies batches in another order.  The month
-    list is one small row per calendar month.
+    stopped job would; ``order`` applies batches in another order.
     """
     root = state_dir.rstrip("/")
     current_path, ledger_path = f"{root}/current", f"{root}/applied_batches"
     staged = stage_deliveries(valid)
-    months = order or sorted(r["load_month"] for r in staged.select("load_month").distinct().collect())
+    batches = {b["load_month"]: b for b in batch_contents(staged)}
     done = applied_batches(spark, ledger_path)
-    pending = [m for m in months if m not in done]
+    pending = [batches[m] for m in order or batches if batches[m] not in done]
     commits = 0
     for i in range(0, len(pending), max(1, months_per_commit)):
         if max_commits is not None and commits >= max_commits:
             break
         group = pending[i : i + max(1, months_per_commit)]
-        upsert_current(spark, current_path, staged.filter(F.col("load_month").isin(*group)))
+        upsert_current(spark, current_path, staged.filter(F.col("load_month").isin(*[b["load_month"] for b in group])))
         record_batches(spark, ledger_path, group)
         commits += 1
     return read_current(spark, current_path)

@@ -18,13 +18,29 @@ from macropanel.functions.numbers import round_half_even
 from macropanel.functions.periods import label_period, label_to_period, period_label
 from macropanel.operators import diagnostics as diag
 from macropanel.operators import windows as win
-from macropanel.operators.align import align_left, filter_periods
+from macropanel.operators.align import align_left, filter_periods, select_catalog
 from macropanel.settings import DEFAULT, PERSISTENCE_TARGETS, Settings
 
 E = ("entity_code",)
 KEYS = ("entity_code", "entity_id")
 
 
+#: Column order of the global panel; columns that aren't listed follow in their own order.
+PANEL_COLUMNS = (
+    "gdp_current", "gdp_real", "gdp_growth", "deflator_yoy",
+    "ipc_index", "inflation", "delta_inflation", "zone_inflation",
+    "m2", "m2_growth", "credit", "credit_growth", "credit_m2_ratio", "net_foreign_assets",
+    "gov_revenue_hd", "gov_spending", "fiscal_balance", "oil_revenue", "oil_revenue_share",
+    "fx_reserves", "fx_reserves_yoy", "fx_reserves_diff", "log_fx_reserves", "dlog_fx_reserves", "reserves_flag",
+    "reserves_scaled", "log_reserves_scaled", "dlog_reserves_scaled",
+    "policy_rate", "delta_policy_rate",
+    "fx_usd", "fx_eur", "oil_price", "volatility", "bond_yield", "cds_spread", "fx_eur_yoy", "oil_price_yoy", "delta_bond_yield", "delta_cds",
+    "dummy_2016q4", "dummy_covid",
+    "current_account_pct_gdp", "delta_current_account", "trade_openness", "exports_usd", "imports_usd", "log_exports",
+    "current_account_pct_gdp_annual", "trade_openness_annual",
+)
+
+
 def global_panel(
     domestic: DataFrame, entities: DataFrame, regional: DataFrame | None = None,
     external: DataFrame | None = None, trade: DataFrame | None = None,
@@ -32,7 +48,8 @@ def global_panel(
 ) -> DataFrame:
     """The domestic panel enriched with the optional regional, external and
     trade datasets (all carrying ``period``).  On a name clash the earlier
-    column wins whole; values are never coalesced."""
+    column wins whole; values are never coalesced.  Columns come in the order of
+    ``PANEL_COLUMNS``."""
     ids = entities.select("entity_code", "entity_id")
     base = domestic.join(ids, "entity_code", "left")
     sources = []
@@ -48,9 +65,8 @@ def global_panel(
     out = filter_periods(out, label_to_period(settings.panel_start), label_to_period(settings.panel_end))
     measures = [c for c, t in out.dtypes if t == "double"]
     out = out.withColumns({c: round_half_even(F.col(c), 4) for c in measures})
-    rest = [c for c in out.columns if c not in ("entity_code", "entity_id", "period")]
-    extra = ["period"] if keep_period else []
-    return out.select(*KEYS, period_label(F.col("period")).alias("date"), *rest, *extra)
+    out = select_catalog(out.withColumn("date", period_label(F.col("period"))), PANEL_COLUMNS, missing="skip", extras=True, keys=(*KEYS, "date", "period"))
+    return out.select(*[c for c in out.columns if c != "period"], "period") if keep_period else out.drop("period")
 
 
 RESERVE_LEVELS = ("fx_reserves", "log_fx_reserves", "reserves_scaled", "log_reserves_scaled")
@@ -59,8 +75,12 @@ STANDARDIZED = ("inflation", "log_fx_reserves", "gdp_growth", "oil_revenue_share
 
 def model_features(panel: DataFrame, settings: Settings = DEFAULT, keep_period: bool = False) -> DataFrame:
     """Global panel (with ``period``) plus imputed reserves, output gap,
-    inflation gap and z-scores; rounded to six decimals."""
+    inflation gap and z-scores; rounded to six decimals.
+
+    Quarters whose reserves are imputed have ``reserves_flag`` 1."""
     df = panel
+    if "reserves_flag" in df.columns and "fx_reserves" in df.columns:
+        df = df.withColumn("reserves_flag", F.when(F.col("fx_reserves").isNull(), 1.0).otherwise(F.col("reserves_flag")))
     for c in RESERVE_LEVELS:
         if c in df.columns:
             df = win.interpolate_linear(df, c, c, E)
@@ -107,6 +127,14 @@ MODEL_INPUTS = {
 }
 
 
+#: Columns without which a model has no use for a quarter.
+KEY_INPUTS = {
+    "bvar": ("delta_inflation", "gdp_growth", "m2_growth", "dlog_fx_reserves", "fiscal_balance", "dummy_2016q4", "dummy_covid"),
+    "hmm": ("inflation_std", "log_fx_reserves_std", "gdp_growth_std", "oil_revenue_share_std"),
+    "nk": ("delta_inflation", "gdp_growth", "policy_rate", "delta_policy_rate"),
+}
+
+
 def model_subset(features: DataFrame, model: str, settings: Settings = DEFAULT) -> DataFrame:
     """A model's input columns from its first quarter on; absent optional
     columns are skipped, null rows are kept."""
@@ -117,9 +145,9 @@ def model_subset(features: DataFrame, model: str, settings: Settings = DEFAULT)
 
 
 def model_readiness(features: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Per model: rows in its range, null cells in its columns, complete rows."""
+    """Per model: rows in its range, null cells in its key columns, rows complete in them."""
     out = None
-    for model, (_, cols) in MODEL_INPUTS.items():
+    for model, cols in KEY_INPUTS.items():
         sub = model_subset(features, model, settings)
         present = [c for c in cols if c in sub.columns]
         nulls = sum((F.col(c).isNull().cast("int") for c in present), F.lit(0))

@@ -136,9 +136,7 @@ class Workbooks:
     def __init__(self, cells: DataFrame, stage: Callable[[DataFrame], DataFrame] | None = None):
         self.cells, self.rows_kept, self.columns_kept = cells, None, None
         if stage:
-            latest = stage(latest_cells(cells))
-            self.rows_kept = stage(all_row_series(latest, ROW_LAYOUTS, latest_only=False))
-            self.columns_kept = stage(all_column_series(latest, COLUMN_LAYOUTS, latest_only=False))
+            self.rows_kept, self.columns_kept = stage(all_row_series(cells, ROW_LAYOUTS)), stage(all_column_series(cells, COLUMN_LAYOUTS))
 
     def rows(self, layout: RowLayout) -> DataFrame:
         return row_series(self.cells, layout) if self.rows_kept is None else self.rows_kept.filter(F.col("file") == layout.file)

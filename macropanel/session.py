@@ -63,7 +63,7 @@ class Scratch:
 
     def keep(self, df: DataFrame, name: str, *partitions: str) -> DataFrame:
         df.write.partitionBy(*partitions).parquet(f"{self.root}/{name}")
-        return self.read(name)
+        return self.spark.read.schema(df.schema).parquet(f"{self.root}/{name}")  # an empty partitioned table has no file to tell it
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{name}")

@@ -80,6 +80,13 @@ def test_stopped_batch_loses_nothing_and_new_months_arrive(spark, inputs, scratc
     assert rows_of(MG.merge_batches(spark, valid, str(state))) == rows_of(O.current_values(valid))
 
 
+def test_month_that_goes_on_filling_is_completed(spark, inputs, scratch):
+    obs, cat, ent = inputs
+    valid, state = O.valid_observations(obs, cat, ent).filter("loaded_at < '2011-01-01'"), str(scratch / "merge_d")
+    MG.merge_batches(spark, valid.filter("obs_id % 2 = 0"), state)
+    assert rows_of(MG.merge_batches(spark, valid, state)) == rows_of(O.current_values(valid))
+
+
 def test_streams_equal_batch_results(spark, inputs, scratch):
     obs, cat, ent = inputs
     landing = str(scratch / "landing")
