@@ -30,11 +30,12 @@ LABELLED_ROWS = 20_000
 ROUNDS = 4
 SURE = 0.97
 METADATA_BUCKETS = 32
+KINDS = 7  # of bytes: control characters, capitals, small letters, digits, punctuation, white space, others
 PUNCTUATION = [*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]
 
 
 def content_features(texts: pa.Array) -> np.ndarray:
-    """Shares of character kinds, of repeated words and lines, and mean word length, per text."""
+    """Shares of character kinds, of each kind after each other kind, of repeated words and lines, and mean word length, per text."""
     data, offsets = raw_text(texts)
     size = np.maximum(np.diff(offsets), 1)
 
@@ -56,8 +57,11 @@ def content_features(texts: pa.Array) -> np.ndarray:
     new = np.ones(len(of), bool)
     new[1:] = (words.hashes[order][1:] != words.hashes[order][:-1]) | (of[order][1:] != of[order][:-1])
     per_text = lambda hit: np.bincount(of, hit, len(texts)) / counts
+    pair = np.repeat(np.arange(len(texts)) * KINDS ** 2, np.diff(offsets))
+    pair[1:] += kinds[:-1] * np.int64(KINDS) + kinds[1:]
+    pairs = np.bincount(pair, minlength=len(texts) * KINDS ** 2).reshape(len(texts), -1) / size[:, None]
     return np.column_stack([*(share(kinds == code) for code in range(1, 7)), share(twice), share(data == 10), per_text(same), per_text(new),
-                            np.minimum(size / counts, 50) / 10, np.log1p(counts), words.counts == 0])
+                            np.minimum(size / counts, 50) / 10, np.log1p(counts), words.counts == 0, pairs])
 
 
 def metadata_features(rows: pa.RecordBatch) -> np.ndarray:
