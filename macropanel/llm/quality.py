@@ -30,12 +30,12 @@ LABELLED_ROWS = 20_000
 ROUNDS = 4
 SURE = 0.97
 METADATA_BUCKETS = 32
-KINDS = 7  # of bytes: control characters, capitals, small letters, digits, punctuation, white space, others
+BESIDE = ((2, 4), (4, 4), (4, 5), (5, 4))  # punctuation after a small letter, after its like, before a space, after one
 PUNCTUATION = [*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]
 
 
 def content_features(texts: pa.Array) -> np.ndarray:
-    """Shares of character kinds, of each kind after each other kind, of repeated words and lines, and mean word length, per text."""
+    """Shares of character kinds, of punctuation beside other kinds, of repeated words and lines, and mean word length, per text."""
     data, offsets = raw_text(texts)
     size = np.maximum(np.diff(offsets), 1)
 
@@ -46,8 +46,12 @@ def content_features(texts: pa.Array) -> np.ndarray:
     for code, members in enumerate((range(65, 91), range(97, 123), range(48, 58), PUNCTUATION, (9, 10, 13, 32), range(128, 256)), 1):
         kind[list(members)] = code
     kinds = kind[data]
+    before = np.zeros_like(kinds)
+    before[1:] = kinds[:-1]
+    before[offsets[:-1][np.diff(offsets) > 0]] = 0  # a text's first character follows none
     twice = np.zeros(len(data), bool)
-    twice[1:] = (data[1:] == data[:-1]) & (kinds[1:] == 4)
+    twice[1:] = (data[1:] == data[:-1]) & (kinds[1:] == 4) & (before[1:] == 4)
+    beside = [share((before == one) & (kinds == two)) for one, two in BESIDE]
     words = split_words(texts)
     counts = np.maximum(words.counts, 1)
     of = np.repeat(np.arange(len(texts)), words.counts)
@@ -57,11 +61,8 @@ def content_features(texts: pa.Array) -> np.ndarray:
     new = np.ones(len(of), bool)
     new[1:] = (words.hashes[order][1:] != words.hashes[order][:-1]) | (of[order][1:] != of[order][:-1])
     per_text = lambda hit: np.bincount(of, hit, len(texts)) / counts
-    pair = np.repeat(np.arange(len(texts)) * KINDS ** 2, np.diff(offsets))
-    pair[1:] += kinds[:-1] * np.int64(KINDS) + kinds[1:]
-    pairs = np.bincount(pair, minlength=len(texts) * KINDS ** 2).reshape(len(texts), -1) / size[:, None]
     return np.column_stack([*(share(kinds == code) for code in range(1, 7)), share(twice), share(data == 10), per_text(same), per_text(new),
-                            np.minimum(size / counts, 50) / 10, np.log1p(counts), words.counts == 0, pairs])
+                            np.minimum(size / counts, 50) / 10, np.log1p(counts), words.counts == 0, *beside])
 
 
 def metadata_features(rows: pa.RecordBatch) -> np.ndarray:
