@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macropanel.plans import benchmarks as BM
+from macropanel.plans import chained as CH
 from macropanel.plans import composites as C
 from macropanel.plans import datasets as D
 from macropanel.plans import estimates as ES
@@ -32,6 +33,7 @@ from macropanel.plans import workbooks as WB
 from macropanel.plans import merge as MG
 from macropanel.session import scratch_folder, stage
 from macropanel.streaming import current as ST
+from macropanel.streaming import overdue as OV
 from macropanel.settings import COLUMN_LAYOUTS, ROW_LAYOUTS
 from macropanel.sources import annual as A
 from macropanel.sources import tables as T
@@ -206,6 +208,24 @@ def stream_quarterly_resample(spark: SparkSession, root: str, state_dir: str | N
     return O.labelled(out).select("entity_id", "series_code", "date", "value", "n_obs")
 
 
+def overdue_series(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Series whose next new figure came late or not at all, from a stream over the deliveries."""
+    state = state_dir or scratch_folder(spark, "overdue_series")
+    return OV.watch_overdue_series(
+        spark, T.table_path(root, "observations"), T.series_catalog(spark, root), T.entities(spark, root), state
+    )
+
+
+def chained_zone_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly consumer price index of every zone, chained over changing members."""
+    return CH.chained_zone_prices(current(spark, root), T.zone_members(spark, root))
+
+
+def zone_price_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Months in which a zone's price chain breaks and starts anew."""
+    return CH.chain_breaks(chained_zone_prices(spark, root))
+
+
 def resample_by_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Every feed series brought to quarters by its catalog rule."""
     cat = T.series_catalog(spark, root)

@@ -45,6 +45,34 @@ FROM grid g LEFT JOIN agg a USING (zone_code, period)
 """
 )
 
+CHAINED_ZONE_PRICES_SQL = (
+    "WITH "
+    + CURRENT_CTE
+    + """,
+price AS (
+  SELECT entity_id, date_trunc('month', obs_date)::DATE AS month, max_by(value, obs_date) AS price
+  FROM cur WHERE series_code = 'CPI_ALL' AND value > 0 GROUP BY ALL
+),
+member AS (
+  SELECT p.entity_id, p.month, p.price, m.zone_code, m.weight
+  FROM price p JOIN zone_members m ON m.entity_id = p.entity_id AND m.valid_from <= p.month AND m.weight > 0 AND NOT isnan(m.weight)
+  QUALIFY row_number() OVER (PARTITION BY m.zone_code, p.entity_id, p.month ORDER BY m.valid_from DESC, m.member_id DESC) = 1
+),
+link AS (
+  SELECT a.zone_code, a.month, sum(a.weight * a.price / b.price) / sum(CASE WHEN b.price IS NOT NULL THEN a.weight END) AS link,
+         CAST(count(b.price) AS INTEGER) AS members_used
+  FROM member a LEFT JOIN member b ON b.zone_code = a.zone_code AND b.entity_id = a.entity_id AND b.month = a.month - INTERVAL 1 MONTH
+  GROUP BY ALL
+),
+chained AS (
+  SELECT *, CAST(count(*) FILTER (link IS NULL) OVER (PARTITION BY zone_code ORDER BY month) AS INTEGER) AS chain FROM link
+)
+SELECT zone_code, strftime(month, '%Y-%m') AS month, link, members_used, chain,
+       product(coalesce(link, 100)) OVER (PARTITION BY zone_code, chain ORDER BY month) AS price_index
+FROM chained
+"""
+)
+
 # Market levels and their changes per entity and quarter (over RESAMPLED_CTE).
 EXTERNAL_CTE = (
     f"""

@@ -73,3 +73,22 @@ FROM cur GROUP BY series_code, year(obs_date)
 SERIES_VALUE_LISTS_SQL = (
     "WITH " + CURRENT_CTE + "SELECT series_code, count(*) AS n, list(value ORDER BY value) AS vals FROM cur GROUP BY ALL"
 )
+
+OVERDUE_SERIES_SQL = (
+    "WITH "
+    + CURRENT_CTE
+    + """,
+loads AS (SELECT entity_id, series_code, loaded_at, max(obs_date) AS obs_date FROM valid GROUP BY ALL),
+news AS (
+  SELECT * FROM loads QUALIFY obs_date > coalesce(max(obs_date) OVER (
+    PARTITION BY entity_id, series_code ORDER BY loaded_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), DATE '0001-01-01')
+),
+due AS (
+  SELECT n.*, n.loaded_at + to_days(CASE c.frequency WHEN 'D' THEN 7 WHEN 'M' THEN 70 ELSE 160 END) AS due_at,
+         lead(n.loaded_at) OVER (PARTITION BY entity_id, series_code ORDER BY n.loaded_at) AS next_at
+  FROM news n JOIN series_catalog c USING (series_code)
+)
+SELECT entity_id, series_code, loaded_at AS last_loaded_at, obs_date AS last_obs_date, due_at
+FROM due WHERE due_at < (SELECT max(loaded_at) FROM valid) AND (next_at IS NULL OR next_at > due_at)
+"""
+)

@@ -42,6 +42,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/macropanel/{purpose}/{uuid.uuid4().hex}"
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run wrote."""
+    sc = spark.sparkContext
+    if sc._jsc is not None and sc._jsc.sc() is not None and not sc._jsc.sc().isStopped():
+        folder = sc._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(sc._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 class Scratch:
     """Tables that one run writes under the checkpoint folder and reads again.
 
@@ -53,13 +61,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession, purpose: str):
         self.spark, self.root = spark, scratch_folder(spark, purpose)
-        atexit.register(self._remove, self.root)
-
-    def _remove(self, path: str) -> None:
-        sc = self.spark.sparkContext
-        if sc._jsc is not None and sc._jsc.sc() is not None and not sc._jsc.sc().isStopped():
-            folder = sc._jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(sc._jsc.hadoopConfiguration()).delete(folder, True)
+        atexit.register(remove_folder, spark, self.root)
 
     def keep(self, df: DataFrame, name: str, *partitions: str) -> DataFrame:
         df.write.partitionBy(*partitions).parquet(f"{self.root}/{name}")
@@ -70,7 +72,7 @@ class Scratch:
 
     def drop(self, *names: str) -> None:
         for name in names:
-            self._remove(f"{self.root}/{name}")
+            remove_folder(self.spark, f"{self.root}/{name}")
 
 
 def stage(df: DataFrame) -> DataFrame:

@@ -68,6 +68,8 @@ CASES = {
     "consumer_prices_missing_link": (jobs.consumer_prices_missing_link, DS.CONSUMER_PRICES_MISSING_LINK_SQL),
     "monetary_rejected_cells": (jobs.monetary_rejected_cells, DS.MONETARY_REJECTED_CELLS_SQL),
     "fiscal_rejected_cells": (jobs.fiscal_rejected_cells, DS.FISCAL_REJECTED_CELLS_SQL),
+    "overdue_series": (jobs.overdue_series, FS.OVERDUE_SERIES_SQL),
+    "chained_zone_prices": (jobs.chained_zone_prices, CS.CHAINED_ZONE_PRICES_SQL),
 }
 
 # Statistics that amplify last-bit differences of the two engines' sums.
@@ -97,7 +99,7 @@ ODD_ROWS = [
     "zone_weight_audit", "zone_inflation_composite", "flatten_annual_responses", "annual_source_status",
     "workbook_row_series", "workbook_column_series", "monetary_survey", "credit_m2_violations",
     "fiscal_accounts", "fx_reserves", "monetary_rejected_cells", "fiscal_rejected_cells",
-    "consumer_prices_missing_link",
+    "consumer_prices_missing_link", "overdue_series", "chained_zone_prices",
 ]
 
 
