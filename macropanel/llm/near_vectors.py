@@ -182,13 +182,14 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, id_column: s
     Two vectors of one dimension link at a cosine of at least ``cosine``.
     ``component_id`` is the smallest id reachable over links.  Vectors that are
     null, zero or hold null or non-finite components link with nothing; equal
-    vectors link with each other; an empty table gives no rows.
+    vectors link with each other, also where rows repeat; other columns are
+    ignored; an empty table gives no rows.
     """
     scratch = Scratch(vectors.sparkSession, "near-vectors")
     given = vectors.select(F.col(id_column).alias("id"), F.transform(vector_column, lambda x: x.cast("double")).alias("vector"))
     valid = given.filter(usable("vector") & F.exists("vector", lambda x: x != 0))
     weighted = scratch.keep(valid.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("weight")), "distinct")
-    copies = scratch.keep(valid.join(weighted.select("vector", F.col("id").alias("first_id")), "vector").select("id", "first_id"), "copies")
+    firsts = weighted.select("vector", F.col("id").alias("first_id"))
     largest = F.array_max(F.transform("vector", F.abs))
     packed = pack_blocks(weighted.select("id", F.concat(F.transform("vector", lambda x: x / largest), F.array(F.col("weight").cast("double"))).alias("vector"))
                          .repartition(F.xxhash64("id")).coalesce(1 + weighted.count() // BLOCK_ROWS), BLOCK_ROWS)
@@ -234,9 +235,11 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, id_column: s
     found = scratch.keep(pairs.mapInArrow(compare, "a long, b long, linked long"), "links")
     component = connected_components(found.filter("a <> b"), scratch)
     linked = found.groupBy(F.col("a").alias("first_id")).agg(F.sum("linked").alias("linked"))
-    per_row = (copies.join(linked, "first_id", "left").join(component.withColumnRenamed("node", "first_id"), "first_id", "left")
-               .select("id", F.col("linked"), F.coalesce("component", "first_id").alias("component")))
-    return (given.select("id").join(per_row, "id", "left")
+    # Rows find their results by vector, not by id, so that repeated rows stay as many as they are.
+    per_row = (given.join(firsts, "vector", "left").join(linked, "first_id", "left")
+               .join(component.withColumnRenamed("node", "first_id"), "first_id", "left")
+               .select("id", "linked", F.coalesce("component", "first_id").alias("component")))
+    return (per_row
             .select(F.col("id").alias(id_column), F.coalesce(F.col("linked") - 1, F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce("component", "id").alias("component_id"))
             .withColumn("kept", F.col(id_column) == F.col("component_id")))

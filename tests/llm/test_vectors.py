@@ -53,6 +53,14 @@ def test_top_products_equal_brute_force(spark):
         assert got[i] == {k: (j, -s) for k, (s, j) in enumerate(best, 1)}
 
 
+def test_repeated_rows_each_get_their_result(spark):
+    _, vectors = table(spark, n=20)
+    want = sorted((r.vec_id, r.component_id) for r in near_duplicate_vectors(vectors).collect())
+    rows = near_duplicate_vectors(vectors.union(vectors)).collect()
+    assert sorted((r.vec_id, r.component_id) for r in rows) == sorted(want * 2)
+    assert all(r.n_links % 2 == 1 or r.n_links == 0 for r in rows)
+
+
 def test_empty_tables(spark):
     _, vectors = table(spark, n=20)
     assert near_duplicate_vectors(vectors.limit(0)).count() == 0
