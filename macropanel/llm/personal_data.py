@@ -121,22 +121,28 @@ def revealing_terms(docs: DataFrame, scratch: Scratch, contexts: int = CONTEXTS,
                                         F.lower(near).alias("near")).distinct(), "values")
     held = values.groupBy("value").agg(F.count_distinct("doc").alias("value_docs"), F.count_distinct("near").alias("contexts"))
     values = scratch.keep(values.join(held.filter(F.col("contexts") >= contexts).drop("contexts"), "value"), "held")
-    # Copies of a text are one document here, so that the joins by document don't pair them with each other.
-    texts = docs.select("doc", "text").join(values.select("doc").distinct(), "doc", "left_semi").groupBy("doc").agg(F.first("text").alias("text"))
-    words = scratch.keep(texts.select("doc", F.explode(letters(F.lower("text"))).alias("term")).filter(F.length("term") >= 3), "words")
+    # Copies of a text are one document: counts by term can then combine in the tasks that read the texts.
+    copied = scratch.keep(docs.groupBy("doc").count().filter("count > 1").select("doc"), "copied")
+    one = scratch.keep(docs.select("doc", "text").join(copied, "doc", "left_semi").groupBy("doc").agg(F.first("text").alias("text")), "one")
+    texts = docs.select("doc", "text").join(copied, "doc", "left_anti").unionByName(one)
+    held_texts = texts.join(values.select("doc").distinct(), "doc", "left_semi")
+    words = scratch.keep(held_texts.select("doc", F.explode(letters(F.lower("text"))).alias("term")).filter(F.length("term") >= 3), "words")
 
     def spread(terms: DataFrame, found: Column, name: str) -> DataFrame:
-        return (docs.select("doc", F.explode(found).alias("term")).join(terms.select("term").distinct(), "term")
-                .groupBy("term").agg(F.count_distinct("doc").alias(name)))
-
-    # Words in too many documents for a value's share are dropped before pairs are counted.
-    counted = words.join(spread(words, letters(F.lower("text")), "term_docs"), "term")
+        return (texts.select(F.explode(found).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias(name))
+                .join(terms.select("term").distinct(), "term", "left_semi"))
+
+    # Words in too many documents for a value's share are dropped before pairs are counted, and pairs without the share before their surroundings are.
+    counted = scratch.keep(words.join(spread(words, letters(F.lower("text")), "term_docs"), "term"), "counted")
+    pair = ["value", "term", "value_docs", "term_docs"]
+    shared = (counted.join(values.select("doc", "value", "value_docs").distinct(), "doc").filter(F.col("term_docs") * share <= F.col("value_docs"))
+              .groupBy(*pair).agg(F.count(F.lit(1)).alias("both_docs")).filter(F.col("both_docs") >= share * F.col("term_docs")))
     beside = F.array_contains(F.split("near", r"[^\p{L}]++"), F.col("term"))
-    pairs = (counted.join(values, "doc").filter(F.col("term_docs") * share <= F.col("value_docs"))
-             .groupBy("value", "term", "value_docs", "term_docs")
-             .agg(F.count_distinct("near").alias("contexts"), F.count_distinct("doc").alias("both_docs"),
+    pairs = (counted.select("doc", "term").join(values.select("doc", "value", "near"), "doc").join(shared, ["value", "term"])
+             .groupBy(*pair, "both_docs")
+             .agg(F.count_distinct("near").alias("contexts"),
                   F.count_distinct(F.when(beside, F.col("near"))).alias("near_contexts"), F.count_distinct(F.when(beside, F.col("doc"))).alias("near_docs"))
-             .filter((F.col("contexts") >= contexts) & (F.col("both_docs") >= share * F.col("term_docs"))))
+             .filter(F.col("contexts") >= contexts))
     pairs = scratch.keep(pairs, "pairs")
     rows = docs.agg(F.count_distinct("doc").alias("rows")).first().rows
     own = F.log2(F.lit(float(max(rows, 1))) / F.col("value_docs"))
