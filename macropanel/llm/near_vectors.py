@@ -28,6 +28,7 @@ BLOCK_ROWS = 4096
 RADII = (1.0, 0.5, 0.25, 0.125)
 SLACK = 1e-7
 PAIRS = 1 << 16
+MOST_EDGES = 1 << 20
 NODE = np.dtype([("centre", "<i4"), ("low", "<i4"), ("high", "<i4"), ("first", "<i4"), ("last", "<i4"), ("reach", "<f8")])
 
 
@@ -157,23 +158,33 @@ class Links:
                 np.add.at(self.weight[1], q, self.a["weights"][p])
                 self.edges.append(np.stack([self.a["ids"][p], self.b["ids"][q]], 1))
 
-    def forest(self) -> np.ndarray:
-        """At most one link per row, to the smallest id that it reaches within the two blocks."""
-        edges = np.concatenate(self.edges) if self.edges else np.zeros((0, 2), np.int64)
-        ids, flat = np.unique(edges, return_inverse=True)
-        flat = flat.reshape(-1, 2)
-        root = np.arange(len(ids))
-        while len(flat):
-            low = np.minimum(root[flat[:, 0]], root[flat[:, 1]])
-            before = root.copy()
-            for side in (0, 1):
-                np.minimum.at(root, flat[:, side], low)
-                np.minimum.at(root, before[flat[:, side]], low)
-            root = root[root]
-            if (root == before).all():
-                break
-        moved = root != np.arange(len(ids))
-        return np.stack([ids[moved], ids[root[moved]]], 1)
+
+def forest(edges: list[np.ndarray]) -> np.ndarray:
+    """At most one link per id, to the smallest one that it reaches over ``edges``."""
+    ids, flat = np.unique(np.concatenate([np.zeros((0, 2), np.int64), *edges]), return_inverse=True)
+    flat = flat.reshape(-1, 2)
+    root = np.arange(len(ids))
+    while len(flat):
+        low = np.minimum(root[flat[:, 0]], root[flat[:, 1]])
+        before = root.copy()
+        for side in (0, 1):
+            np.minimum.at(root, flat[:, side], low)
+            np.minimum.at(root, before[flat[:, side]], low)
+        root = root[root]
+        if (root == before).all():
+            break
+    moved = root != np.arange(len(ids))
+    return np.stack([ids[moved], ids[root[moved]]], 1)
+
+
+def block_pairs(trees: DataFrame) -> DataFrame:
+    """Every pair of trees of one dimension (``one``, ``two``), each with itself too.
+
+    There are many more pairs than trees, so tasks read the written trees they
+    need; a shuffle would copy each tree once per partner.
+    """
+    one, two = trees.select(F.struct("*").alias("one")), trees.select(F.struct("*").alias("two"))
+    return one.join(two.hint("shuffle_replicate_nl"), F.expr("one.dim = two.dim and one.block <= two.block"))
 
 
 def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
@@ -213,26 +224,29 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, id_column: s
                 "nodes": np.frombuffer(tree["nodes"], NODE), "vectors": np.frombuffer(tree["vectors"], "<f8").reshape(-1, tree["dim"])}
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights: dict[int, np.ndarray] = {}
+        members: dict[int, np.ndarray] = {}
+        edges: list[np.ndarray] = []
         for batch in batches:
             for at in range(batch.num_rows):
                 row = batch.slice(at, 1).to_pylist()[0]
                 links = Links(unpack(row["one"]), unpack(row["two"]), cosine)
                 links.walk()
-                sides = (0,) if row["one"]["block"] == row["two"]["block"] else (0, 1)
-                for side in sides:
-                    found = np.flatnonzero(links.weight[side])
-                    ids = (links.a, links.b)[side]["ids"][found]
-                    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids), pa.array(links.weight[side][found].astype(np.int64))], ["a", "b", "linked"])
-                tree = links.forest()
-                yield pa.RecordBatch.from_arrays([pa.array(tree[:, 0]), pa.array(tree[:, 1]), pa.array(np.zeros(len(tree), np.int64))], ["a", "b", "linked"])
-
-    others = trees.groupBy("dim").agg(F.collect_list("block").alias("blocks"))
-    partner = F.explode(F.filter("blocks", lambda other: other >= F.col("block"))).alias("other")
-    pairs = (trees.select("block", "dim").join(others, "dim").select("block", partner)
-             .join(trees.select(F.col("block"), F.struct("*").alias("one")), "block")
-             .join(trees.select(F.col("block").alias("other"), F.struct("*").alias("two")), "other")
-             .repartition("block", "other").select("one", "two"))
-    found = scratch.keep(pairs.mapInArrow(compare, "a long, b long, linked long"), "links")
+                numbers = row["one"]["block"], row["two"]["block"]
+                for side in range(len(set(numbers))):
+                    members.setdefault(numbers[side], (links.a, links.b)[side]["ids"])
+                    weights[numbers[side]] = weights.get(numbers[side], 0) + links.weight[side]
+                edges.append(forest(links.edges))
+                if sum(map(len, edges)) > MOST_EDGES:
+                    edges = [forest(edges)]
+        for number, weight in weights.items():
+            found = np.flatnonzero(weight)
+            ids = members[number][found]
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids), pa.array(weight[found].astype(np.int64))], ["a", "b", "linked"])
+        tree = forest(edges)
+        yield pa.RecordBatch.from_arrays([pa.array(tree[:, 0]), pa.array(tree[:, 1]), pa.array(np.zeros(len(tree), np.int64))], ["a", "b", "linked"])
+
+    found = scratch.keep(block_pairs(trees).mapInArrow(compare, "a long, b long, linked long"), "links")
     component = connected_components(found.filter("a <> b"), scratch)
     linked = found.groupBy(F.col("a").alias("first_id")).agg(F.sum("linked").alias("linked"))
     # Rows find their results by vector, not by id, so that repeated rows stay as many as they are.

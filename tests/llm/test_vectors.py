@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from macropanel.llm.near_vectors import near_duplicate_vectors
+from macropanel.llm.near_vectors import block_pairs, near_duplicate_vectors
 from macropanel.llm.top_products import top_products
 
 
@@ -65,3 +65,13 @@ def test_empty_tables(spark):
     _, vectors = table(spark, n=20)
     assert near_duplicate_vectors(vectors.limit(0)).count() == 0
     assert top_products(vectors.limit(0), F.lit(True)).count() == 0
+
+
+def test_pairs_of_blocks_are_read_in_place(spark):
+    trees = spark.createDataFrame([(n, n % 2, bytes(8)) for n in range(9)], "block long, dim int, vectors binary").repartition(3)
+    pairs = block_pairs(trees)
+    want = {(a, b) for a in range(9) for b in range(a, 9) if (b - a) % 2 == 0}
+    found = [(r.one.block, r.two.block) for r in pairs.collect()]
+    assert len(found) == len(want) and set(found) == want
+    plan = pairs._jdf.queryExecution().sparkPlan().toString()
+    assert "CartesianProduct" in plan and "SortMergeJoin" not in plan  # a keyed join would copy each tree once per partner
