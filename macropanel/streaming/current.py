@@ -17,14 +17,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from macropanel.plans.merge import read_current, read_quarterly, upsert_current, upsert_quarters
 from macropanel.plans.observations import valid_observations
-from macropanel.sources.tables import OBSERVATIONS_SCHEMA, stream_location
+from macropanel.sources.tables import OBSERVATIONS_SCHEMA, stored_bytes, stream_location
 
+#: Deliveries are merged by this many bytes at least, and a larger backlog in this many batches.
+BATCH_BYTES = 256 << 20
+BACKLOG_BATCHES = 4
 
-def observation_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
+
+def observation_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Deliveries at ``source``: a folder where parquet files land, or one
-    parquet file (streamed from its folder, filtered by name)."""
+    parquet file (streamed from its folder, filtered by name).
+
+    Each batch has fixed costs and may revise everything stored before it, so
+    batches are sized by bytes, and their number doesn't grow with the folder.
+    ``max_files_per_trigger`` sizes them by files instead.
+    """
     folder, name = stream_location(spark, source)
-    reader = spark.readStream.schema(OBSERVATIONS_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(OBSERVATIONS_SCHEMA)
+    if max_files_per_trigger is None:
+        reader = reader.option("maxBytesPerTrigger", max(BATCH_BYTES, -(-stored_bytes(spark, source) // BACKLOG_BATCHES)))
+    else:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if name is not None:
         reader = reader.option("pathGlobFilter", name)
     return reader.parquet(folder)
@@ -44,7 +57,7 @@ def stream_current_values(
     catalog: DataFrame,
     entities: DataFrame,
     state_dir: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     once: bool = True,
 ) -> DataFrame | None:
     """Keep the current-value table under ``state_dir`` up to date from a stream.

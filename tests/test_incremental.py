@@ -101,3 +101,12 @@ def test_streams_equal_batch_results(spark, inputs, scratch):
     # A restarted stream with nothing new changes nothing.
     again = ST.stream_current_values(spark, landing, cat, ent, str(scratch / "stream_a"), max_files_per_trigger=2)
     assert rows_of(again) == rows_of(current)
+
+
+def test_many_small_files_share_a_batch(spark, inputs, scratch):
+    obs, cat, ent = inputs
+    landing, state = str(scratch / "landing_small"), scratch / "stream_small"
+    obs.repartition(12).write.parquet(landing)
+    current = ST.stream_current_values(spark, landing, cat, ent, str(state))
+    assert rows_of(current) == rows_of(O.current_values(O.valid_observations(obs, cat, ent)))
+    assert len(list(state.glob("current/version=*"))) == 1
