@@ -110,3 +110,11 @@ def test_many_small_files_share_a_batch(spark, inputs, scratch):
     current = ST.stream_current_values(spark, landing, cat, ent, str(state))
     assert rows_of(current) == rows_of(O.current_values(O.valid_observations(obs, cat, ent)))
     assert len(list(state.glob("current/version=*"))) == 1
+
+
+def test_quarters_are_revised_once_for_many_small_files(spark, inputs, scratch):
+    obs, cat, ent = inputs
+    landing, state = str(scratch / "landing_quarters"), scratch / "stream_quarters"
+    obs.repartition(5).write.parquet(landing)
+    ST.stream_quarterly_values(spark, landing, cat, ent, str(state))
+    assert len(list(state.glob("quarterly/version=*"))) == 1
