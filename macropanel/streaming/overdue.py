@@ -132,7 +132,7 @@ def _names(schema: str) -> list[str]:
 
 def watch_overdue_series(
     spark: SparkSession, source: str, catalog: DataFrame, entities: DataFrame, state_dir: str,
-    due_days: Mapping[str, int] = DUE_DAYS, max_files_per_trigger: int = 1, once: bool = True,
+    due_days: Mapping[str, int] = DUE_DAYS, max_files_per_trigger: int | None = None, once: bool = True,
 ) -> DataFrame | None:
     """Watch deliveries at ``source``.  With ``once`` all that is there now is
     read and the settled silences are returned; otherwise the stream keeps running."""

@@ -90,3 +90,12 @@ def test_stream_resumes_with_new_files(spark, catalog, scratch):
         part.coalesce(1).write.mode("append").parquet(source)
         found = watch_overdue_series(spark, source, catalog, entities, state)
     assert {tuple(r) for r in found.collect()} == expected(rows)
+
+
+def test_many_small_files_share_a_batch(spark, catalog, scratch):
+    rows, source, state = deliveries(), str(scratch / "overdue-small"), scratch / "overdue-small-state"
+    entities = spark.createDataFrame([(1,), (2,), (3,)], "entity_id long")
+    spark.createDataFrame(rows, OBSERVATIONS_SCHEMA).repartition(5).write.parquet(source)
+    found = watch_overdue_series(spark, source, catalog, entities, str(state))
+    assert {tuple(r) for r in found.collect()} == expected(rows)
+    assert len(list(state.glob("commits/batch=*"))) == 1
