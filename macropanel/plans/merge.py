@@ -6,10 +6,11 @@ batch into the stored table gives the same table as a full rebuild, in any
 order of batches, and re-applying a batch changes nothing.
 
 Stored tables are parquet datasets partitioned by ``series_code`` and the year
-of the key's date.  A batch writes the partitions it touches anew, as the next
-version beside the earlier ones: feed deliveries describe recent dates, so a
-monthly batch rewrites a few years of each series, never the whole history.
-Readers take each partition from its newest complete version.  Nothing is
+of the key's date.  A batch is written as the next version beside the earlier
+ones.  Of the current values it adds only its own winners, and readers choose
+among all complete versions, so that merging costs as much as the batch holds,
+however much is stored.  Of the quarters it writes the partitions it touches
+anew, and readers take each from its newest complete version.  Nothing is
 replaced in place, so a batch stopped halfway changes nothing and is applied
 again by the next run.
 """
@@ -41,26 +42,34 @@ def _versions(spark: SparkSession, path: str, complete: bool) -> list[int]:
     return [int(folder.getName().removeprefix("version=")) for folder in folders]
 
 
-def read_newest(spark: SparkSession, path: str, partitions: Iterable[str]) -> DataFrame | None:
-    """The stored table, each partition from its newest complete version; None when nothing was written yet."""
+def read_versions(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows of all complete versions, with their ``version``; None when nothing was written yet."""
     complete = [f"{path}/version={n}" for n in _versions(spark, path, complete=True)]
     if not complete:
         return None
     try:
-        stored = spark.read.option("basePath", path).parquet(*complete)
+        return spark.read.option("basePath", path).parquet(*complete)
     except AnalysisException as err:
         if "UNABLE_TO_INFER_SCHEMA" in str(err):  # only batches without rows so far
             return None
         raise
+
+
+def read_newest(spark: SparkSession, path: str, partitions: Iterable[str]) -> DataFrame | None:
+    """The stored table, each partition from its newest complete version; None when nothing was written yet."""
+    stored = read_versions(spark, path)
+    if stored is None:
+        return None
     # At most one row per series and year.
     newest = stored.groupBy(*partitions).agg(F.max("version").alias("version"))
     return stored.join(F.broadcast(newest), [*partitions, "version"], "left_semi").drop("version")
 
 
-def write_version(df: DataFrame, path: str, partitions: Iterable[str]) -> None:
-    """Write the partitions in ``df`` as the next version; others keep theirs."""
+def write_version(df: DataFrame, path: str, partitions: Iterable[str], dealt: bool = False) -> int:
+    """Write ``df`` as the next version and return its number; ``dealt`` rows already lie together by partition."""
     number = 1 + max(_versions(df.sparkSession, path, complete=False), default=0)
-    df.repartition(*partitions).write.partitionBy(*partitions).parquet(f"{path}/version={number}")
+    (df if dealt else df.repartition(*partitions)).write.partitionBy(*partitions).parquet(f"{path}/version={number}")
+    return number
 
 
 def _touched_filter(stored: DataFrame, touched: DataFrame, cols: Iterable[str]) -> DataFrame:
@@ -80,18 +89,11 @@ def upsert_current(spark: SparkSession, current_path: str, delivered: DataFrame)
     Returns the batch's winning rows, for callers that revise aggregates of
     the keys it touched.
     """
-    batch = latest_values(delivered.select(*CURRENT_COLUMNS)).withColumn("obs_year", F.year("obs_date"))
-    stored = read_newest(spark, current_path, CURRENT_PARTITIONS)
-    if stored is None:
-        merged = batch
-    else:
-        touched = batch.select(*CURRENT_PARTITIONS).distinct()
-        old = _touched_filter(stored, touched, CURRENT_PARTITIONS).select(*CURRENT_COLUMNS)
-        merged = latest_values(old.unionByName(batch.select(*CURRENT_COLUMNS))).withColumn(
-            "obs_year", F.year("obs_date")
-        )
-    write_version(merged, current_path, CURRENT_PARTITIONS)
-    return batch
+    # The one shuffle serves both the choice and the files.
+    rows = delivered.select(*CURRENT_COLUMNS, F.year("obs_date").alias("obs_year")).repartition(*CURRENT_PARTITIONS)
+    winners = latest_values(rows, "obs_year")
+    number = write_version(winners, current_path, CURRENT_PARTITIONS, dealt=True)
+    return spark.read.schema(winners.schema).parquet(f"{current_path}/version={number}")
 
 
 def upsert_quarters(
@@ -106,11 +108,13 @@ def upsert_quarters(
     """
     keys = batch.select("entity_id", "series_code", date_period(F.col("obs_date")).alias("period")).distinct()
     years = batch.select("series_code", "obs_year").distinct()
-    current = _touched_filter(read_newest(spark, current_path, CURRENT_PARTITIONS), years, CURRENT_PARTITIONS)
-    rows = current.withColumn("period", date_period(F.col("obs_date"))).join(
+    stored = read_versions(spark, current_path)
+    if stored is None:  # no valid row so far
+        return
+    rows = _touched_filter(stored, years, CURRENT_PARTITIONS).withColumn("period", date_period(F.col("obs_date"))).join(
         keys, ["entity_id", "series_code", "period"], "left_semi"
     )
-    fresh = resample_quarterly(rows.select(*CURRENT_COLUMNS), catalog)
+    fresh = resample_quarterly(latest_values(rows), catalog)
     fresh = fresh.withColumn("year", (F.col("period") / 4).cast("int"))
     stored = read_newest(spark, quarterly_path, QUARTERLY_PARTITIONS)
     if stored is None:
@@ -125,8 +129,8 @@ def upsert_quarters(
 
 
 def read_current(spark: SparkSession, current_path: str) -> DataFrame | None:
-    stored = read_newest(spark, current_path, CURRENT_PARTITIONS)
-    return None if stored is None else stored.select(*CURRENT_COLUMNS)
+    stored = read_versions(spark, current_path)
+    return None if stored is None else latest_values(stored)
 
 
 def read_quarterly(spark: SparkSession, quarterly_path: str) -> DataFrame | None:

@@ -112,6 +112,16 @@ def test_many_small_files_share_a_batch(spark, inputs, scratch):
     assert len(list(state.glob("current/version=*"))) == 1
 
 
+def test_merging_a_batch_writes_no_more_than_the_batch(spark, inputs, scratch):
+    obs, cat, ent = inputs
+    valid, path = O.valid_observations(obs, cat, ent), str(scratch / "merge_small")
+    MG.upsert_current(spark, path, valid)
+    one = valid.orderBy(F.desc("loaded_at"), F.desc("obs_id")).limit(1)
+    assert rows_of(MG.upsert_current(spark, path, one)) == rows_of(one)
+    assert spark.read.parquet(f"{path}/version=2").count() == 1
+    assert rows_of(MG.read_current(spark, path)) == rows_of(O.current_values(valid))
+
+
 def test_quarters_are_revised_once_for_many_small_files(spark, inputs, scratch):
     obs, cat, ent = inputs
     landing, state = str(scratch / "landing_quarters"), scratch / "stream_quarters"
