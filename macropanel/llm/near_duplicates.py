@@ -1,21 +1,18 @@
 """Similarity join of documents on the Jaccard similarity of their word n-grams.
 
-Similar sets must share some of their first n-grams in any common order.  Here
-rare n-grams come first and are indexed one by one.  A document with too few of
-them also indexes frequent ones, but as combinations of two neighbours in that
-order, from a prefix that is long enough for similar sets to share one.  A
-passage that thousands of documents hold thus makes no candidates among them.
-
-With similarity t = 4/5, a set x compared with sets y no larger than itself
-("probe") misses at most n - ceil(4n/5) n-grams, and twice its misses plus those
-of y are at most 2n/5; compared with sets no smaller ("index") the bounds are
-n - ceil(8n/9) and n/3.  A missing n-gram of x breaks two neighbour pairs, one
-of y breaks one.
+Sets x and y with similarity 4/5 or more differ in at most (|x| + |y|) / 9
+n-grams, which is a quarter of the smaller.  Hashes deal the n-grams of each set
+into more buckets than that, so one bucket at least holds the same in both, and
+what a bucket holds is what a set is found by.  A bucket has two or three n-grams,
+and those with rare ones are taken first: texts that merely share a passage seldom
+agree in a whole one, and a passage of thousands of texts makes no candidates.
 
 Documents with equal sets count as one.  Each first meets the partner with which
-it shares most signatures, then twice one of another group.  By then most
-groups are whole, and all candidates between different groups are compared, so
-that groups of thousands of copies don't cost all their pairs.
+it shares most buckets, then twice one of another group.  By then most groups
+are whole, and all candidates between different groups are compared, so that
+groups of thousands of copies don't cost all their pairs.  Texts that were
+edited too much to be similar to anything hold many n-grams that no other
+candidate has; they leave the large groups before any pairs are made.
 """
 
 from __future__ import annotations
@@ -38,6 +35,8 @@ SHINGLE = 5
 COUNTER_BITS = 20
 COUNTER_SLICES = 16
 FREQUENT = 4
+#: Documents that share a bucket's content with this many others are first searched for n-grams of their own; it changes the cost, not the result.
+LARGE = 50
 #: Rounds of joining groups before all candidates left are compared; it changes the cost, not the result.
 MERGES = 2
 
@@ -69,24 +68,43 @@ def _counter(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
 
 
-def signatures(bounds: np.ndarray, hashes: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(document, signature, indexes): what each set is found by; those without ``indexes`` only probe."""
+def signatures(bounds: np.ndarray, hashes: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(set, signature): similar sets of more than three n-grams share at least one signature.
+
+    Sets of 2**j to 2**(j + 1) - 1 n-grams use the same buckets; those that a
+    smaller set may be similar to use its buckets too.  In a common order, those
+    with most n-grams that aren't ``frequent`` first, only buckets that differ can
+    come before the first equal one, so a set needs no more than one bucket above
+    the most that may differ.  A set with too few filled buckets is also found by
+    single n-grams.
+    """
     sizes = np.diff(bounds)
-    of = np.repeat(np.arange(len(sizes)), sizes)
-    order = np.lexsort((hashes, frequent, of))
-    hashes, frequent = hashes[order], frequent[order]
-    rank = np.arange(len(of)) - bounds[of]
-    rare = np.bincount(of, ~frequent, len(sizes)).astype(np.int64)
-    single, pair = [], []
-    for miss, broken in ((sizes - (4 * sizes + 4) // 5, 2 * sizes // 5), (sizes - (8 * sizes + 8) // 9, sizes // 3)):
-        enough = rare > miss
-        single.append(~frequent & (rank <= miss[of]))
-        last = np.where(enough, 0, rare + broken - 2 * rare + 2)
-        pair.append(frequent & (rank > rare[of]) & (rank < last[of]))
-    pair_hash = np.zeros(len(hashes), np.uint64)
-    pair_hash[1:] = mix(hashes[1:] * np.uint64(BASE) + mix(hashes[:-1]))
-    emit, indexes = single[0] | pair[0], single[1] | pair[1]
-    return of[emit], np.where(pair[0], pair_hash, hashes)[emit], indexes[emit]
+    level = np.frexp(sizes)[1] - 1
+    lower = np.frexp((4 * sizes + 4) // 5)[1] - 1
+    own, more = np.flatnonzero(sizes > 3), np.flatnonzero((sizes > 4) & (lower < level))
+    of, level = np.concatenate([own, more]), np.concatenate([level[own], lower[more]])
+    differ = np.concatenate([sizes[own] // 4, 2 * sizes[more] // 9])
+    count = sizes[of]
+    turn = np.repeat(np.arange(len(of)), count)
+    at = np.arange(len(turn)) + np.repeat(bounds[of] - np.cumsum(count) + count, count)
+    grams, frequent = hashes[at], frequent[at]
+    buckets = ((2 << level) // 3 + 1).astype(np.uint64)
+    bucket = (grams >> np.uint64(32)) * buckets[turn] >> np.uint64(32)  # ascending in a set, as its hashes are
+    first = np.flatnonzero(np.diff(turn, prepend=-1).astype(bool) | np.diff(bucket, prepend=np.uint64(0)).astype(bool))
+    if not len(first):
+        return of, hashes[:0]
+    held, holder = np.diff(first, append=len(turn)), turn[first]
+    seed = mix(level.astype(np.uint64) + np.uint64(BASE))
+    content = mix(np.add.reduceat(mix(grams), first) + seed[holder])
+    filled = np.bincount(holder, minlength=len(of))
+    rare = np.add.reduceat((~frequent).astype(np.int64), first)
+    order = np.lexsort((bucket[first], -held, -rare, holder))
+    chosen = order[np.arange(len(order)) - (np.cumsum(filled) - filled)[holder] <= differ[holder]]
+    single = np.flatnonzero((filled <= differ)[turn])
+    single = single[np.lexsort((grams[single], frequent[single], turn[single]))]
+    place = np.arange(len(single)) - np.searchsorted(turn[single], turn[single])
+    single = single[place <= differ[turn[single]]]
+    return np.concatenate([of[holder[chosen]], of[turn[single]]]), np.concatenate([content[chosen], mix(grams[single] ^ seed[turn[single]])])
 
 
 def profiles(bounds: np.ndarray, hashes: np.ndarray) -> list[bytes | None]:
@@ -123,13 +141,9 @@ def possible_pairs(pairs: DataFrame, profile: DataFrame) -> DataFrame:
             .mapInArrow(compare, "a long, b long, count long"))
 
 
-def similar_pairs(pairs: DataFrame, given: DataFrame, scratch: Scratch, name: str) -> DataFrame:
-    """(a, b, near) for the written table ``pairs``: whether the sets overlap in four fifths of their union,
-    that is in at least 4/9 of their sizes' sum.
-
-    Only the documents in ``pairs`` have their sets built and moved.
-    """
-    wanted = HashFilter(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct().select(F.xxhash64("doc")))
+def sets_of(docs: DataFrame, given: DataFrame) -> DataFrame:
+    """(doc, grams): the n-gram sets of the documents in ``docs`` (column doc), and of a few others that a filter lets through."""
+    wanted = HashFilter(docs.distinct().select(F.xxhash64("doc")))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,7 +153,16 @@ def similar_pairs(pairs: DataFrame, given: DataFrame, scratch: Scratch, name: st
                 grams = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(hashes.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([part.column("doc"), grams], ["doc", "grams"])
 
-    sets = scratch.keep(given.mapInArrow(collect, "doc long, grams array<long>"), f"{name}_sets")
+    return given.mapInArrow(collect, "doc long, grams array<long>")
+
+
+def similar_pairs(pairs: DataFrame, given: DataFrame, scratch: Scratch, name: str) -> DataFrame:
+    """(a, b, near) for the written table ``pairs``: whether the sets overlap in four fifths of their union,
+    that is in at least 4/9 of their sizes' sum.
+
+    Only the documents in ``pairs`` have their sets built and moved.
+    """
+    sets = scratch.keep(sets_of(pairs.select(F.explode(F.array("a", "b")).alias("doc")), given), f"{name}_sets")
     compared = (pairs.join(sets.select(F.col("doc").alias("a"), F.col("grams").alias("one")), "a")
                 .join(sets.select(F.col("doc").alias("b"), F.col("grams").alias("two")), "b")
                 .select("a", "b", F.expr("9 * size(array_intersect(one, two)) >= 4 * (size(one) + size(two))").alias("near")))
@@ -148,6 +171,22 @@ def similar_pairs(pairs: DataFrame, given: DataFrame, scratch: Scratch, name: st
     return compared
 
 
+def without_loners(found: DataFrame, given: DataFrame, scratch: Scratch) -> DataFrame:
+    """(sig, doc, n, common) of the written table ``found`` (sig, doc, n, members), where ``common`` is the most
+    n-grams that the document can share with another one of that signature.
+
+    In signatures of many members only n-grams that two of their documents hold
+    count, and documents with less than four fifths of such n-grams are left out.
+    """
+    large = f"members > {LARGE}"
+    crowd = scratch.keep(found.filter(large).select("doc").distinct(), "crowd")
+    grams = sets_of(crowd, given).join(crowd, "doc", "left_semi").select("doc", F.explode("grams").alias("gram"))
+    common = (grams.groupBy("gram").agg(F.min("doc").alias("one"), F.max("doc").alias("two")).filter("one < two").select("gram"))
+    common = grams.join(common, "gram", "left_semi").distinct().groupBy("doc").agg(F.count(F.lit(1)).cast("int").alias("common"))
+    few = found.filter(large).join(scratch.keep(common, "common"), "doc").filter("5 * common >= 4 * n")
+    return found.filter(f"not {large}").withColumn("common", F.col("n")).unionByName(few).select("sig", "doc", "n", "common")
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per input row: id, ``n_shingles`` and ``component_id``, the smallest id reachable over links.
 
@@ -202,29 +241,23 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
             batch = batch.filter(pa.array(first.may_hold(batch.column("key").to_numpy())))
             for part in slices(batch):
                 bounds, hashes = shingle_sets(part.column("text"))
-                of, found, indexes = signatures(bounds, hashes, crowded.value[_counter(hashes)])
-                sizes = np.diff(bounds)
-                some = sizes[of] > 3  # smaller sets are similar only if equal
-                of = of[some]
-                yield pa.RecordBatch.from_arrays([pa.array(found[some].view(np.int64)), part.column("doc").take(pa.array(of)),
-                                                  pa.array(sizes[of].astype(np.int32)), pa.array(indexes[some])], ["sig", "doc", "n", "indexes"])
-
-    by_size = Window.partitionBy("sig").orderBy("n", "doc")
-    held = F.when(F.col("indexes"), F.struct("n", "doc"))
-    shared = (given.mapInArrow(index, "sig long, doc long, n int, indexes boolean")
-              .select("*", F.lag("doc").over(by_size).alias("before"), F.lead("doc").over(by_size).alias("after"),
-                      F.last(held, ignorenulls=True).over(by_size.rowsBetween(Window.unboundedPreceding, -1)).alias("partner"))
-              .filter("before is not null or after is not null").drop("before", "after"))
-    shared = scratch.keep(shared, "shared")
+                of, found = signatures(bounds, hashes, crowded.value[_counter(hashes)])
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), part.column("doc").take(pa.array(of)), pa.array(np.diff(bounds)[of].astype(np.int32))], ["sig", "doc", "n"])
+
+    by_size, of_sig = Window.partitionBy("sig").orderBy("n", "doc"), Window.partitionBy("sig")
+    shared = (given.mapInArrow(index, "sig long, doc long, n int")
+              .select("*", F.count(F.lit(1)).over(of_sig).alias("members")).filter("members > 1"))
+    shared = without_loners(scratch.keep(shared, "found"), given, scratch)
+    shared = scratch.keep(shared.withColumn("partner", F.lag(F.struct("n", "doc")).over(by_size)), "shared")
+    scratch.drop("found")
     fits = "5 * partner.n >= 4 * n and partner.doc <> doc"
     profile = summary.filter("slice is null").select("doc", "n", "profile")
     met = shared.filter(fits).groupBy(F.col("doc").alias("a"), F.col("partner.doc").alias("b")).count()
     best = possible_pairs(met, profile).groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
     compared = similar_pairs(scratch.keep(best, "best"), given, scratch, "compared")
-    of_sig = Window.partitionBy("sig")
     for turn in range(MERGES + 1):
         groups = connected_components(compared.filter("near"), scratch, f"groups_{turn}")
-        grouped = (shared.select("sig", "doc", "n", "indexes").join(groups.withColumnRenamed("node", "doc"), "doc", "left")
+        grouped = (shared.select("sig", "doc", "n", "common").join(groups.withColumnRenamed("node", "doc"), "doc", "left")
                    .withColumn("component", F.coalesce("component", "doc")))
         member = F.struct("component", F.xxhash64("doc", "sig").alias("at"), "doc")
         mixed = scratch.keep(grouped.withColumn("low", F.min(member).over(of_sig)).withColumn("high", F.max("component").over(of_sig))
@@ -238,8 +271,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         compared = compared.union(more)
         scratch.drop(f"mixed_{turn}", f"best_{turn}")
     mixed = mixed.drop("low")
-    others = mixed.filter("indexes").select("sig", F.col("doc").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
-    left = (mixed.join(others, "sig").filter("component <> other and m <= n and 5 * m >= 4 * n").groupBy(F.col("doc").alias("a"), "b").count()
+    others = mixed.select("sig", F.col("doc").alias("b"), F.col("n").alias("m"), F.col("common").alias("most"), F.col("component").alias("other"))
+    left = (mixed.join(others, "sig").filter("component <> other and (m < n or m = n and b < doc) and 9 * least(common, most) >= 4 * (n + m)").groupBy(F.col("doc").alias("a"), "b").count()
             .join(compared.select("a", "b"), ["a", "b"], "left_anti"))
     later = similar_pairs(scratch.keep(possible_pairs(left, profile).select("a", "b"), "left"), given, scratch, "later")
     component = connected_components(compared.union(later).filter("near"), scratch)

@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+
+from macropanel.llm import near_duplicates as ND
 from macropanel.llm.near_duplicates import distinct_documents, near_duplicates
 from macropanel.llm.repeats import remove_repeats
 
@@ -58,6 +61,39 @@ def test_components_equal_brute_force(documents):
     assert {r.doc_id for r in kept.collect()} == {i for i in got if got[i].component_id == i}
 
 
+def signatures_of(sets: list, frequent: np.ndarray) -> list:
+    found, hashes = [set() for _ in sets], np.concatenate([np.sort(s) for s in sets])
+    of, signature = ND.signatures(np.cumsum([0] + [len(s) for s in sets]), hashes, np.isin(hashes, frequent))
+    for i, value in zip(of.tolist(), signature.tolist()):
+        found[i].add(value)
+    return found
+
+
+def test_similar_sets_share_a_signature():
+    rng = np.random.default_rng(3)
+    fresh = lambda n: rng.integers(0, 1 << 64, n, np.uint64)
+    pairs = []
+    for size in [*range(4, 80), 127, 128, 159, 160, 300, 1030] * 6:  # as different as similar sets can be
+        one = fresh(size)
+        gone = int(rng.integers(0, size // 5 + 1))
+        new = max(5 * (size - gone) // 4 - size, 0)
+        pairs += [one, np.concatenate([rng.permutation(one)[gone:], fresh(new)])]
+    found = signatures_of(pairs, np.concatenate(pairs[::8]))
+    assert all(found[i] & found[i + 1] for i in range(0, len(found), 2))
+
+
+def test_a_frequent_half_makes_few_candidates():
+    rng = np.random.default_rng(4)
+    passage = rng.integers(0, 1 << 64, 150, np.uint64)
+    found = signatures_of([np.concatenate([passage, rng.integers(0, 1 << 64, 150, np.uint64)]) for _ in range(60)], passage)
+    assert sum(bool(found[i] & found[j]) for i in range(60) for j in range(i)) < 60
+
+
+def test_large_groups_equal_brute_force(documents, monkeypatch):
+    monkeypatch.setattr(ND, "LARGE", 3)
+    test_components_equal_brute_force(documents)
+
+
 def test_removed_words_equal_brute_force(documents):
     texts = corpus(2)
     words = [WORD.findall(t or "") for t in texts]
