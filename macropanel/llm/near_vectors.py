Near-duplicate vectors: tell tree nodes apart by matrix product

Symptom: near_duplicate_embeddings spent most of its CPU time in Python, comparing pairs of tree nodes one by one.
Evidence: On 51,282 vectors Python took 2272 CPU seconds a GB. Top nodes of radius 1 reach each other anywhere on the unit sphere, so the walk went through nearly all their children pair by pair.
Fix: Trees start at radius 0.5, and one matrix product per pair of blocks finds the top nodes that are near enough. Links and groups stay the same.
Effect: at 0.6 GB of input CPU 503 -> 335 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.15 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 19998 -> 3252 s, shuffle 1.28 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 11.42 -> 11.41 GB, longest task 418 -> 39 s, peak JVM execution memory of a task 107 -> 107 MB; with hot keys, at 0.6 GB of input CPU 395 -> 310 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -25,7 +25,8 @@ from macropanel.session import Scratch
 from macropanel.sources.tables import read_table
 
 BLOCK_ROWS = 4096
-RADII = (1.0, 0.5, 0.25, 0.125)
+# Wider nodes tell nothing apart: two of radius 1 reach each other anywhere on the unit sphere.
+RADII = (0.5, 0.25, 0.125)
 SLACK = 1e-7
 PAIRS = 1 << 16
 MOST_EDGES = 1 << 20
@@ -103,13 +104,18 @@ class Links:
         self.total = [np.concatenate(([0], np.cumsum(side["weights"]))) for side in (a, b)]
 
     def walk(self) -> None:
-        """From the pairs of top nodes down."""
+        """From the pairs of top nodes down.
+
+        One matrix product finds the top nodes that are near enough.  Centres x
+        and y are at most r + s apart where x·y + r²/2 + rs + s²/2 >= 1.
+        """
         a, b = self.a, self.b
         ca, cb = a["nodes"][:a["top"]], b["nodes"][:b["top"]]
+        r, s = ca["reach"], cb["reach"] + self.limit + SLACK
+        left = np.column_stack([a["vectors"][ca["centre"]], r * r / 2, r, np.ones(len(r))])
+        right = np.column_stack([b["vectors"][cb["centre"]], np.ones(len(s)), s, s * s / 2]).T
         for at in range(0, len(ca), 512):
-            part = ca[at:at + 512]
-            gap = np.sqrt(np.maximum(2 - 2 * (a["vectors"][part["centre"]] @ b["vectors"][cb["centre"]].T), 0))
-            i, j = np.nonzero(gap <= part["reach"][:, None] + cb["reach"] + self.limit + SLACK)
+            i, j = np.divmod(np.flatnonzero(left[at:at + 512] @ right >= 1), len(cb))
             todo = [(i + at, j)]
             while todo:
                 i, j = todo.pop()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from macropanel.llm.near_vectors import block_pairs, near_duplicate_vectors
+from macropanel.llm.near_vectors import Links, block_pairs, cover_tree, near_duplicate_vectors
 from macropanel.llm.top_products import top_products
 
 
@@ -40,6 +40,21 @@ def test_near_duplicates_equal_brute_force(spark):
         assert (got[i].n_links, got[i].component_id, got[i].kept) == (len(near.get(i, ())), min(reached), min(reached) == i), i
 
 
+def test_loosely_related_vectors_are_not_compared_pair_by_pair(monkeypatch):
+    vectors = np.random.default_rng(5).normal(size=(600, 64)) + 1.3  # cosines around 0.6
+    vectors[7] = vectors[3] * 2
+    units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    place, nodes, top = cover_tree(units)
+    tree = {"ids": place, "weights": np.ones(600), "vectors": units[place], "nodes": nodes, "top": top}
+    looked_at = []
+    step = Links._step
+    monkeypatch.setattr(Links, "_step", lambda links, i, j: looked_at.append(len(i)) or step(links, i, j))
+    links = Links(tree, tree, 0.9)
+    links.walk()
+    assert links.weight[0].tolist() == (units[place] @ units[place].T >= 0.9).sum(1).tolist()
+    assert sum(looked_at) < 2 * len(units)
+
+
 def test_top_products_equal_brute_force(spark):
     data, vectors = table(spark)
     whole = {i: np.floor(256 * np.array(v, "f8")).astype(np.int64) for i, v, _ in data if good(v)}
