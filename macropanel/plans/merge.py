Quarterly stream: resample a batch's own rows, and only once

Symptom: stream_quarterly_resample read its input about four times and shuffled it twice.
Evidence: Over 443,625 valid current rows (0.01 GB) it read 1,823,627 rows. After merging a batch it looked up the batch's rows again in the stored table, chose their winners anew and, once quarters were stored, resampled them a second time to find the years to rewrite.
Fix: The batch's winners are used as they are. Only earlier versions are searched for other rows of the same quarters, and the years to rewrite come from the batch.
Effect: at 1 GB of input CPU 1818 -> 1624 s, shuffle 8.37 -> 5.48 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 3.20 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 505 -> 370 MB; at 6 GB of input CPU 7836 -> 5397 s, shuffle 50.86 -> 32.80 GB, spill 3.16 -> 0.00 GB, read 24.23 -> 22.57 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 1455 -> 705 MB; with hot keys, at 1 GB of input CPU 2256 -> 1539 s, shuffle 8.21 -> 5.35 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 3.20 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 471 -> 371 MB.

@@ -42,9 +42,10 @@ def _versions(spark: SparkSession, path: str, complete: bool) -> list[int]:
     return [int(folder.getName().removeprefix("version=")) for folder in folders]
 
 
-def read_versions(spark: SparkSession, path: str) -> DataFrame | None:
-    """The rows of all complete versions, with their ``version``; None when nothing was written yet."""
-    complete = [f"{path}/version={n}" for n in _versions(spark, path, complete=True)]
+def read_versions(spark: SparkSession, path: str, but_newest: bool = False) -> DataFrame | None:
+    """The rows of all complete versions, or of those before the newest, with their ``version``; None when nothing was written yet."""
+    numbers = sorted(_versions(spark, path, complete=True))
+    complete = [f"{path}/version={n}" for n in (numbers[:-1] if but_newest else numbers)]
     if not complete:
         return None
     try:
@@ -102,25 +103,24 @@ def upsert_quarters(
     """Recompute the quarters a batch touched from the current table and
     replace them in the quarterly table.
 
-    A quarter's value depends only on the current rows of that quarter, so
+    ``batch`` is what ``upsert_current`` returned for the newest version.  A
+    quarter's value depends only on the current rows of that quarter, so
     recomputing touched quarters keeps the table equal to a full resample,
-    however late a row arrives.
+    however late a row arrives.  Only earlier versions are searched for the
+    other rows of those quarters.
     """
     keys = batch.select("entity_id", "series_code", date_period(F.col("obs_date")).alias("period")).distinct()
     years = batch.select("series_code", "obs_year").distinct()
-    stored = read_versions(spark, current_path)
-    if stored is None:  # no valid row so far
-        return
-    rows = _touched_filter(stored, years, CURRENT_PARTITIONS).withColumn("period", date_period(F.col("obs_date"))).join(
-        keys, ["entity_id", "series_code", "period"], "left_semi"
-    )
-    fresh = resample_quarterly(latest_values(rows), catalog)
-    fresh = fresh.withColumn("year", (F.col("period") / 4).cast("int"))
-    stored = read_newest(spark, quarterly_path, QUARTERLY_PARTITIONS)
-    if stored is None:
-        merged = fresh
-    else:
-        touched = fresh.select(*QUARTERLY_PARTITIONS).distinct()
+    current, earlier = batch, read_versions(spark, current_path, but_newest=True)
+    if earlier is not None:
+        rows = _touched_filter(earlier, years, CURRENT_PARTITIONS).withColumn("period", date_period(F.col("obs_date"))).join(
+            keys, ["entity_id", "series_code", "period"], "left_semi"
+        )
+        current = latest_values(batch.select(*CURRENT_COLUMNS).unionByName(rows.select(*CURRENT_COLUMNS)))
+    fresh = resample_quarterly(current, catalog).withColumn("year", (F.col("period") / 4).cast("int"))
+    merged, stored = fresh, read_newest(spark, quarterly_path, QUARTERLY_PARTITIONS)
+    if stored is not None:
+        touched = years.withColumnRenamed("obs_year", "year")
         old = _touched_filter(stored, touched, QUARTERLY_PARTITIONS).join(
             keys, ["entity_id", "series_code", "period"], "left_anti"
         )

@@ -128,3 +128,22 @@ def test_quarters_are_revised_once_for_many_small_files(spark, inputs, scratch):
     obs.repartition(5).write.parquet(landing)
     ST.stream_quarterly_values(spark, landing, cat, ent, str(state))
     assert len(list(state.glob("quarterly/version=*"))) == 1
+
+
+def test_a_batch_is_resampled_once(spark, inputs, scratch, monkeypatch):
+    obs, cat, ent = inputs
+    valid, current, quarterly = O.valid_observations(obs, cat, ent), str(scratch / "once/current"), str(scratch / "once/quarterly")
+    plans, write = [], MG.write_version
+
+    def noted(df, path, *args, **kwargs):
+        if path == quarterly:
+            plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return write(df, path, *args, **kwargs)
+
+    monkeypatch.setattr(MG, "write_version", noted)
+    for batch in (valid.filter("obs_id % 3 > 0"), valid.filter("obs_id % 3 = 0"), valid.limit(0)):
+        MG.upsert_quarters(spark, current, quarterly, MG.upsert_current(spark, current, batch), cat)
+    cols = ("entity_id", "series_code", "period", "value", "n_obs")
+    assert rows_of(MG.read_quarterly(spark, quarterly), cols) == rows_of(O.resample_by_catalog(obs, cat, ent), cols)
+    assert plans[0].count("Relation [") - plans[0].count("LocalRelation [") == 1  # the first batch is all there is
+    assert plans[1].count("AS n_obs") == 1
